@@ -54,3 +54,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output beside the checkpoints."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers, as
+    ``spark-submit --py-files`` would: zip it once per application and add
+    it with ``addPyFile``.  Needed only by jobs that run Python functions
+    on executors (archive unpacking, the stateful feed operators)."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="mailstats-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "mailstats"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
