@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailstats.functions import text as T
 from mailstats.operators import recipients as R
-from mailstats.session import checkpoint_dir
+from mailstats.session import materialize
 
 
 def sender_recipient_edges(messages: DataFrame) -> DataFrame:
@@ -54,8 +54,7 @@ def co_recipient_pairs(messages: DataFrame, min_messages: int = 2) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import classify as K
+from mailstats.operators import duplicates as D
 from mailstats.plans.tables import messages, read_table
 from mailstats.session import run_folder
 
@@ -36,3 +37,8 @@ def personal_mail_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = messages(spark, tables_dir)
     trained = K.train_personal_classifier(msgs, read_table(spark, tables_dir, "message_tags"))
     return K.personal_share(K.score_messages(trained.model, msgs, keep=["mailbox"]))
+
+
+def near_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of messages whose word sets are nearly the same."""
+    return D.near_duplicate_messages(messages(spark, tables_dir))
