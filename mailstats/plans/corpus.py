@@ -17,6 +17,7 @@ from mailstats.operators import words as W
 from mailstats.plans.tables import message_files, messages, read_table
 from mailstats.session import run_folder
 from mailstats.sources import files as S
+from mailstats.sources import incremental as I
 
 # Largest output file the writers produce for one mailbox; a hot mailbox is
 # split over several files instead of one huge one.
@@ -206,3 +207,12 @@ def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
      .orderBy("part", "position").select("line")
      .coalesce(1).write.mode("overwrite").text(f"{out_path}/report"))
     return ranking.select("position", "address", "score")
+
+
+def resume_corpus_scan(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the incremental messages table at ``table_dir`` up to date with
+    the file table and return it.  Safe to stop and start again at any
+    moment; a rerun reads only files not yet committed."""
+    table_dir = table_dir or run_folder(spark, "messages_incremental")
+    I.run_increment(spark, message_files(spark, tables_dir), table_dir)
+    return I.read_table(spark, table_dir)
