@@ -75,6 +75,20 @@ def recipient_entry_array(text: Column, fields=P.RECIPIENT_FIELDS) -> Column:
     return F.concat(*[field_entries(text, name, prefix) for name, prefix, _ in fields])
 
 
+def field_lines(text: Column, fields=P.RECIPIENT_FIELDS) -> Column:
+    """Array of struct(field, line): each list field's first line with the
+    prefix removed ('' when missing).  No lambdas, so it stays in generated
+    code; ``split`` and ``posexplode`` then turn lines into entries."""
+    return F.array(*[
+        F.struct(F.lit(name).alias("field"),
+                 F.coalesce(first_line_after(text, prefix), F.lit("")).alias("line"))
+        for name, prefix, _ in fields])
+
+
+def split_entries(line: Column) -> Column:
+    return F.split(line, P.java_quote(P.ENTRY_SEPARATOR))
+
+
 def is_valid_address(entry: Column) -> Column:
     return entry.rlike(P.ADDRESS)
 
@@ -149,7 +163,8 @@ def sender_of(text: Column) -> Column:
     """Sender address from the first 'From: ' line: the text between the
     first '<' and the next '>', else the trimmed rest; NULL when missing
     or empty."""
-    rest = first_line_after(text, P.FROM_PREFIX)
+    pattern = r"(?:\A|\n)" + P.java_quote(P.FROM_PREFIX) + r"([^\n]*)"
+    rest = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
     bracketed = F.regexp_extract(rest, r"<([^>]*)>", 1)
     has_brackets = rest.rlike(r"<[^>]*>")
     trimmed = F.regexp_replace(rest, r"\A[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")

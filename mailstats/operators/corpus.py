@@ -15,25 +15,23 @@ def folder_message_counts(messages: DataFrame) -> DataFrame:
 
 def message_summary(messages: DataFrame) -> DataFrame:
     """Per message: path, average word length and a map from address to
-    its summed weight.  The map is built from the message's own entry array
-    with higher-order functions, so there is no shuffle and no join back."""
+    its summed weight (empty when it has no valid entries).
+
+    Scores are summed per (message, address) and gathered per message into
+    a map sorted by address; a message's map is bounded by its own list
+    length.  The narrow per-message columns are joined back by msg_id."""
     body = T.strip_headers(F.col("text"))
-    entries = T.recipient_entry_array(F.col("text"))
-    valid = F.filter(entries, lambda e: T.is_valid_address(e["entry"]))
-    weighted = F.transform(valid, lambda e: F.struct(
-        T.address_of(e["entry"]).alias("address"), T.field_weight(e["field"]).alias("weight")))
-    addresses = F.array_sort(F.array_distinct(F.transform(weighted, lambda w: w["address"])))
-    scores = F.map_from_arrays(
-        addresses,
-        F.transform(addresses, lambda a: F.aggregate(
-            F.filter(weighted, lambda w: w["address"] == a), F.lit(0.0),
-            lambda acc, w: acc + w["weight"])),
-    )
-    return messages.select(
+    base = messages.select(
         "msg_id", "path",
-        T.safe_ratio(T.letter_char_count(body), T.letter_token_count(body)).alias("avg_word_length"),
-        scores.alias("scores"),
+        T.safe_ratio(T.letter_char_count(body), T.letter_token_count(body)).alias("avg_word_length"))
+    maps = (
+        R.message_recipient_scores(R.all_recipients(messages))
+        .groupBy("msg_id")
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("address", "score")))).alias("scores"))
     )
+    empty = F.create_map().cast("map<string,double>")
+    return base.join(maps, "msg_id", "left").select(
+        "msg_id", "path", "avg_word_length", F.coalesce(F.col("scores"), empty).alias("scores"))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ out.  Similarity is the Jaccard index of two sets.
 
 1. Messages with identical sets are collapsed to one set row (a hash
    aggregate with a partial step, so a large group of copies folds map-side).
-2. Each distinct set gets ``bands * rows`` min-hashes, computed with native
-   array functions.  Two sets become candidates when all ``rows`` hashes of
+2. Each distinct set gets ``bands * rows`` min-hashes, computed as one
+   code-generated aggregate over its exploded tokens.  Two sets become candidates when all ``rows`` hashes of
    some band agree; with 10 bands of 5 rows a pair with Jaccard 0.9 is a
    candidate with probability above 0.9998, one with 0.5 with about 0.27.
 3. Candidates are verified with the exact Jaccard index and kept at or
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailstats.functions import patterns as P
 from mailstats.functions import text as T
 from mailstats.session import materialize
 
@@ -31,24 +32,32 @@ MIN_SIMILARITY = 0.8
 
 
 def token_sets(messages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
-    tokens = T.letter_tokens(T.strip_headers(F.col("text")))
-    distinct = F.array_sort(F.array_distinct(F.filter(F.transform(tokens, F.lower), lambda t: t != "")))
+    """Sorted distinct non-empty letter tokens, ASCII-lower-cased.  Every
+    separator run becomes one space first, so only ASCII letters and
+    ``{ | } ?`` remain and ``lower`` is exactly ASCII lower-casing; the rest
+    are native array functions."""
+    body = T.strip_headers(F.col("text"))
+    words = F.split(F.lower(F.regexp_replace(body, P.TOKEN_SEPARATOR, " ")), " ")
+    distinct = F.array_sort(F.array_distinct(F.array_remove(words, "")))
     return messages.select("msg_id", distinct.alias("tokens")).where(F.size("tokens") >= min_tokens)
 
 
-def minhash_signature(tokens, n_hashes: int):
-    """``n_hashes`` min-hashes of a token array, one seeded hash each."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda i: F.array_min(F.transform(tokens, lambda t: F.xxhash64(i, t))))
+def minhash_buckets(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(set_key, band, bucket) for every band of every set.
 
-
-def band_keys(signature, bands: int, rows: int):
-    """One (band, bucket) struct per band: a hash of the band's min-hashes."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.struct(j.alias("band"),
-                           F.xxhash64(j, F.slice(signature, j * rows + 1, rows)).alias("bucket")))
+    Tokens are exploded and each of the ``bands * rows`` seeded hashes is a
+    plain column, so the minima are one code-generated hash aggregate whose
+    partial step runs before the shuffle (a set's tokens sit in one task, so
+    each set leaves its task as a single row)."""
+    n = bands * rows
+    exploded = sets.select("set_key", F.explode("tokens").alias("t"))
+    minima = exploded.groupBy("set_key").agg(
+        *[F.min(F.xxhash64(F.lit(i), F.col("t"))).alias(f"h{i}") for i in range(n)])
+    keys = F.array(*[
+        F.struct(F.lit(j).alias("band"),
+                 F.xxhash64(F.lit(j), *[F.col(f"h{j * rows + r}") for r in range(rows)]).alias("bucket"))
+        for j in range(bands)])
+    return minima.select("set_key", F.inline(keys))
 
 
 def jaccard(a, b):
@@ -63,8 +72,7 @@ def near_duplicate_messages(messages: DataFrame, bands: int = BANDS, rows: int =
     members = sets.select("set_key", "msg_id")
     distinct_sets = sets.groupBy("set_key").agg(F.any_value("tokens").alias("tokens"))
 
-    buckets = distinct_sets.select(
-        "set_key", F.inline(band_keys(minhash_signature(F.col("tokens"), bands * rows), bands, rows)))
+    buckets = minhash_buckets(distinct_sets, bands, rows)
     a = buckets.alias("a")
     b = buckets.alias("b")
     candidates = (

@@ -22,22 +22,31 @@ from mailstats.functions import patterns as P
 from mailstats.functions import text as T
 
 
+def entry_rows(messages: DataFrame, fields=P.RECIPIENT_FIELDS,
+               keep: list[str] | None = None) -> DataFrame:
+    """Every non-empty raw entry: (msg_id, *keep, field, pos, entry).  Two
+    chained generators (one row per field line, then one per piece), all in
+    generated code; both fields come from a single scan."""
+    keep = keep or []
+    lines = messages.select("msg_id", *keep, F.inline(T.field_lines(F.col("text"), fields)))
+    pieces = lines.select("msg_id", *keep, "field",
+                          F.posexplode(T.split_entries(F.col("line"))).alias("pos", "entry"))
+    return pieces.where(F.col("entry") != "")
+
+
 def recipient_entries(messages: DataFrame, fields=P.RECIPIENT_FIELDS) -> DataFrame:
     """Every raw To and CC entry: (msg_id, field, pos, entry, valid)."""
-    return (
-        messages.select("msg_id", F.inline(T.recipient_entry_array(F.col("text"), fields)))
-        .withColumn("valid", T.is_valid_address(F.col("entry")))
-    )
+    return entry_rows(messages, fields).withColumn("valid", T.is_valid_address(F.col("entry")))
 
 
 def all_recipients(messages: DataFrame, fields=P.RECIPIENT_FIELDS,
                    keep: list[str] | None = None) -> DataFrame:
     """Weighted recipient rows (msg_id, field, pos, address, weight) of valid
     entries, repeats kept.  ``keep`` carries extra message columns along."""
-    extra = [F.col(c) for c in (keep or [])]
-    entries = messages.select("msg_id", *extra, F.inline(T.recipient_entry_array(F.col("text"), fields)))
+    keep = keep or []
+    entries = entry_rows(messages, fields, keep)
     return entries.where(T.is_valid_address(F.col("entry"))).select(
-        "msg_id", *extra, "field", "pos",
+        "msg_id", *keep, "field", "pos",
         T.address_of(F.col("entry")).alias("address"),
         T.field_weight(F.col("field"), fields).alias("weight"),
     )

@@ -35,13 +35,21 @@ def strip_quoted_headers(messages: DataFrame) -> DataFrame:
         "msg_id", T.strip_quoted_headers(T.strip_headers(F.col("text"))).alias("stripped"))
 
 
-def letter_tokens(messages: DataFrame) -> DataFrame:
-    """One row per letter token: (msg_id, pos, token, length)."""
-    return (
-        messages.select("msg_id", F.posexplode(T.letter_tokens(T.strip_headers(F.col("text"))))
-                        .alias("pos", "token"))
-        .withColumn("length", F.length("token"))
-    )
+def letter_tokens(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per letter token: (msg_id, pos, token, length).
+
+    A plain ``posexplode`` of the split body followed by a row filter, all
+    code-generated: empty pieces survive only as the leading token of a body
+    that starts with a separator and has a word, or as the single token of
+    an empty body; trailing empty pieces are dropped."""
+    pieces = messages.select(
+        "msg_id", *(keep or []), T.strip_headers(F.col("text")).alias("_body")
+    ).select("msg_id", *(keep or []), "_body", F.posexplode(F.split("_body", P.TOKEN_SEPARATOR)).alias("pos", "token"))
+    has_word = F.col("_body").rlike(P.TOKEN_CHAR)
+    keep_row = (F.col("token") != "") | (
+        (F.col("pos") == 0) & ((F.col("_body") == "") | has_word))
+    return pieces.where(keep_row).select(
+        "msg_id", *(keep or []), "pos", "token", F.length("token").alias("length"))
 
 
 def whitespace_tokens(messages: DataFrame) -> DataFrame:
@@ -109,16 +117,10 @@ def word_char_totals(tokens: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("length").cast("long").alias("chars"))
 
 
-def word_length_histogram(messages: DataFrame) -> DataFrame:
-    """Tokens per length.  Only token lengths are generated, and the
-    partial aggregate folds them to (length, count) pairs before the
-    shuffle."""
-    body = T.strip_headers(F.col("text"))
-    lengths = F.transform(T.letter_tokens(body), lambda t: F.length(t))
-    return (
-        messages.select(F.explode(lengths).alias("length"))
-        .groupBy("length").agg(F.count(F.lit(1)).alias("n_tokens"))
-    )
+def word_length_histogram(tokens: DataFrame) -> DataFrame:
+    """Tokens per length; the partial aggregate folds token rows to
+    (length, count) pairs before the shuffle."""
+    return tokens.groupBy("length").agg(F.count(F.lit(1)).alias("n_tokens"))
 
 
 def word_frequencies(tokens: DataFrame, k: int = 1000) -> DataFrame:

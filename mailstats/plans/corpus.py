@@ -34,7 +34,10 @@ def write_messages(msgs: DataFrame, out_path: str) -> DataFrame:
      .partitionBy("mailbox")
      .parquet(out_path))
     spark = msgs.sparkSession
-    return spark.read.parquet(out_path).select(*S.MESSAGE_COLUMNS)
+    # Files in the corpus root have mailbox '', which a partitioned write
+    # stores as the null partition; a mailbox is never null, so map it back.
+    written = spark.read.parquet(out_path).withColumn("mailbox", F.coalesce("mailbox", F.lit("")))
+    return written.select(*S.MESSAGE_COLUMNS)
 
 
 def build_messages(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

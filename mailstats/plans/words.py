@@ -84,7 +84,7 @@ def word_frequencies(spark: SparkSession, tables_dir: str, k: int = 1000) -> Dat
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.word_length_histogram(messages(spark, tables_dir))
+    return W.word_length_histogram(W.letter_tokens(messages(spark, tables_dir)))
 
 
 def quoted_text_share(spark: SparkSession, tables_dir: str) -> DataFrame:
