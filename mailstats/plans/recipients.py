@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailstats.operators import recipients as R
 from mailstats.operators.joins import join_checked
-from mailstats.plans.tables import messages, read_table
+from mailstats.plans.tables import MESSAGE_VIEWS_SQL, entries_sql, messages, ranked_sql, read_table
 from mailstats.sources.files import scan_lines
 
 
@@ -107,3 +107,58 @@ def approx_top_recipients(spark: SparkSession, tables_dir: str, k: int = 100) ->
     the partial step already collapses hot addresses map-side."""
     ranked = R.top_recipients(R.all_recipients(messages(spark, tables_dir)), k)
     return ranked.select("position", "address", F.col("score").alias("score_estimate"))
+
+
+# DuckDB statements of the same results (see MESSAGE_VIEWS_SQL).
+RECIPIENT_ENTRIES_SQL = MESSAGE_VIEWS_SQL + "SELECT msg_id, field, pos, entry, valid FROM entries"
+ALL_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + "SELECT msg_id, field, pos, address, weight FROM recipients"
+MESSAGE_RECIPIENT_SCORES_SQL = MESSAGE_VIEWS_SQL + (
+    "SELECT msg_id, address, sum(weight) AS score FROM recipients GROUP BY msg_id, address")
+RECIPIENT_SCORES_SQL = MESSAGE_VIEWS_SQL + "SELECT address, score, n_messages FROM scores"
+DISTINCT_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + "SELECT count(*) AS n_addresses FROM scores"
+APPROX_DISTINCT_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + "SELECT count(*) AS n_addresses_estimate FROM scores"
+TOP_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + ranked_sql("scores", "score", "address", 100)
+APPROX_TOP_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + (
+    "SELECT position, address, score AS score_estimate FROM ("
+    + ranked_sql("scores", "score", "address", 100) + ")")
+TOP_RECIPIENTS_LINE_MODE_SQL = MESSAGE_VIEWS_SQL + f""", lines AS (
+  SELECT msg_id, unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line
+  FROM messages WHERE text <> ''
+), line_entries AS ({entries_sql("lines", "msg_id", "line")}
+), line_scores AS (
+  SELECT replace(entry, ',', '') AS address,
+         sum(CASE WHEN field = 'to' THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.5 AS DOUBLE) END) AS score
+  FROM line_entries WHERE valid GROUP BY 1
+)
+{ranked_sql("line_scores", "score", "address", 100)}"""
+TO_CC_OVERLAP_SQL = MESSAGE_VIEWS_SQL + """
+SELECT msg_id, address, count(*) FILTER (WHERE field = 'to') AS to_count,
+       count(*) FILTER (WHERE field = 'cc') AS cc_count
+FROM recipients GROUP BY msg_id, address
+HAVING count(*) FILTER (WHERE field = 'to') > 0 AND count(*) FILTER (WHERE field = 'cc') > 0"""
+CC_ONLY_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + """
+SELECT address, count(*) FILTER (WHERE field = 'cc') AS cc_count FROM recipients GROUP BY address
+HAVING count(*) FILTER (WHERE field = 'to') = 0"""
+INVALID_RECIPIENT_ENTRIES_SQL = MESSAGE_VIEWS_SQL + """
+SELECT field, entry, count(*) AS n, count(DISTINCT msg_id) AS n_messages
+FROM entries WHERE NOT valid GROUP BY field, entry"""
+RECIPIENTS_PER_MESSAGE_SQL = MESSAGE_VIEWS_SQL + """
+SELECT m.msg_id, coalesce(c.n_to, 0) AS n_to, coalesce(c.n_cc, 0) AS n_cc, coalesce(c.n_invalid, 0) AS n_invalid
+FROM messages m LEFT JOIN (
+  SELECT msg_id, count(*) FILTER (WHERE valid AND field = 'to') AS n_to,
+         count(*) FILTER (WHERE valid AND field = 'cc') AS n_cc, count(*) FILTER (WHERE NOT valid) AS n_invalid
+  FROM entries GROUP BY msg_id) c ON m.msg_id = c.msg_id"""
+RECIPIENT_MAILBOX_REACH_SQL = MESSAGE_VIEWS_SQL + """
+SELECT address, count(DISTINCT mailbox) AS n_mailboxes, count(DISTINCT msg_id) AS n_messages, sum(weight) AS score
+FROM recipients GROUP BY address"""
+ADDRESS_VARIANTS_SQL = MESSAGE_VIEWS_SQL + """
+SELECT lower(replace(replace(address, '<', ''), '>', '')) AS canonical, count(*) AS n_variants,
+       list_sort(list(address)) AS variants, sum(score) AS score
+FROM scores GROUP BY 1 HAVING count(*) >= 2"""
+TOP_RECIPIENTS_BY_MAILBOX_SQL = MESSAGE_VIEWS_SQL + ", box_scores AS (SELECT mailbox, address, sum(weight) AS score FROM recipients GROUP BY 1, 2)\n" + ranked_sql(
+    "box_scores", "score", "address", 10, position="rank", partition="mailbox")
+DEPARTMENT_TOP_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + """, dept_scores AS (
+  SELECT lower(regexp_replace(b.department, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS department,
+         r.address, sum(r.weight) AS score
+  FROM recipients r JOIN mailboxes b ON r.mailbox = b.folder GROUP BY 1, 2)
+""" + ranked_sql("dept_scores", "score", "address", 5, position="rank", partition="department")
