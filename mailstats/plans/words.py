@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailstats.functions import patterns as P
 from mailstats.operators import words as W
-from mailstats.plans.tables import messages
+from mailstats.plans.tables import MESSAGE_VIEWS_SQL, SQL_DOT, SQL_TOKEN_CHAR, SQL_WS, messages
 from mailstats.sources.files import scan_lines as _scan_lines
 
 
@@ -98,3 +98,103 @@ def word_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan_lines(messages(spark, tables_dir))
+
+
+# DuckDB statements of the same results (see MESSAGE_VIEWS_SQL).
+_TOKEN_LISTS_SQL = f""", token_lists AS (
+  SELECT msg_id, mailbox, CASE
+    WHEN body = '' THEN ['']
+    WHEN NOT regexp_matches(body, '{SQL_TOKEN_CHAR}') THEN CAST([] AS VARCHAR[])
+    WHEN regexp_matches(body, '^[^A-Za-z{{|}}?]') THEN list_prepend('', regexp_extract_all(body, '{SQL_TOKEN_CHAR}+'))
+    ELSE regexp_extract_all(body, '{SQL_TOKEN_CHAR}+') END AS toks
+  FROM bodies
+), tokens AS (
+  SELECT msg_id, mailbox, CAST(t.pos AS INTEGER) AS pos, t.token AS token, CAST(length(t.token) AS INTEGER) AS length
+  FROM (SELECT msg_id, mailbox, unnest(list_transform(toks, lambda x, i: {{'pos': i - 1, 'token': x}})) AS t
+        FROM token_lists)
+)
+"""
+_WORD_SQL = f"{SQL_DOT}?{SQL_TOKEN_CHAR}+{SQL_DOT}?"
+_HYPHENATED_WORD_SQL = f"{SQL_DOT}?[A-Za-z]+(?:-[A-Za-z]+)*{SQL_DOT}?"
+
+
+def _word_count_sql(col: str, word: str = _WORD_SQL) -> str:
+    return (f"CAST(len(list_filter(regexp_split_to_array({col}, '{SQL_WS}+'), "
+            f"lambda p: regexp_full_match(p, '{word}'))) AS BIGINT)")
+
+
+_RATIO = "CAST(n_chars AS DOUBLE) / NULLIF(n_tokens, 0)"
+
+STRIP_HEADERS_SQL = MESSAGE_VIEWS_SQL + "SELECT msg_id, body FROM bodies"
+STRIP_QUOTED_HEADERS_SQL = MESSAGE_VIEWS_SQL + "SELECT msg_id, stripped FROM stripped"
+LETTER_TOKENS_SQL = MESSAGE_VIEWS_SQL + _TOKEN_LISTS_SQL + "SELECT msg_id, pos, token, length FROM tokens"
+WHITESPACE_TOKENS_SQL = MESSAGE_VIEWS_SQL + f"""
+SELECT msg_id, CAST(t.pos AS INTEGER) AS pos, t.token AS token FROM (
+  SELECT msg_id, unnest(list_transform(list_filter(regexp_split_to_array(body, '{SQL_WS}+'), lambda x: x <> ''),
+                                       lambda x, i: {{'pos': i - 1, 'token': x}})) AS t FROM bodies)"""
+WORD_CHAR_TOTALS_SQL = MESSAGE_VIEWS_SQL + _TOKEN_LISTS_SQL + (
+    "SELECT token, count(*) AS n, CAST(sum(length) AS BIGINT) AS chars FROM tokens GROUP BY token")
+TOKEN_TOTALS_SQL = MESSAGE_VIEWS_SQL + (
+    "SELECT CAST(coalesce(sum(n_chars), 0) AS BIGINT) AS n_chars, "
+    "CAST(coalesce(sum(n_tokens), 0) AS BIGINT) AS n_tokens FROM token_counts")
+POOLED_WORD_LENGTH_SQL = MESSAGE_VIEWS_SQL + (
+    "SELECT CAST(sum(n_chars) AS DOUBLE) / NULLIF(sum(n_tokens), 0) AS pooled_word_length FROM token_counts")
+MESSAGE_WORD_LENGTH_SQL = MESSAGE_VIEWS_SQL + (
+    f"SELECT msg_id, n_chars, n_tokens, {_RATIO} AS avg_word_length FROM token_counts")
+CORPUS_WORD_LENGTH_SQL = MESSAGE_VIEWS_SQL + (
+    f"SELECT count(*) AS n_messages, avg(coalesce({_RATIO}, 0.0)) AS mean_word_length FROM token_counts")
+CORPUS_WORD_LENGTH_LINE_MODE_SQL = MESSAGE_VIEWS_SQL + f""", lines AS (
+  SELECT msg_id, unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line
+  FROM messages WHERE text <> ''
+), line_bodies AS (
+  SELECT msg_id, regexp_replace(line, '^(?s:.*?){SQL_WS}X-ZLID: {SQL_DOT}*{SQL_WS}*', '') AS body FROM lines
+), per_message AS (
+  SELECT m.msg_id, sum(length(regexp_replace(l.body, '[^A-Za-z{{|}}?]', '', 'g'))) AS n_chars,
+         sum(CASE WHEN l.body = '' THEN 1
+                  ELSE len(regexp_extract_all(l.body, '{SQL_TOKEN_CHAR}+'))
+                       + CASE WHEN regexp_matches(l.body, '^[^A-Za-z{{|}}?]')
+                               AND regexp_matches(l.body, '{SQL_TOKEN_CHAR}') THEN 1 ELSE 0 END END) AS n_tokens
+  FROM messages m LEFT JOIN line_bodies l ON m.msg_id = l.msg_id GROUP BY m.msg_id
+)
+SELECT count(*) AS n_messages, CAST(coalesce(sum(n_chars), 0) AS BIGINT) AS n_chars,
+       CAST(coalesce(sum(n_tokens), 0) AS BIGINT) AS n_tokens,
+       CAST(sum(n_chars) AS DOUBLE) / NULLIF(sum(n_tokens), 0) AS pooled_word_length,
+       avg(coalesce(CAST(n_chars AS DOUBLE) / NULLIF(n_tokens, 0), 0.0)) AS mean_word_length
+FROM per_message"""
+WORDS_ONLY_WORD_LENGTH_SQL = MESSAGE_VIEWS_SQL + f""", kept AS (
+  SELECT msg_id, n_chars, CAST(len(regexp_extract_all(body, '{SQL_TOKEN_CHAR}+')) AS BIGINT) AS n_words
+  FROM token_counts
+)
+SELECT CAST(coalesce(sum(n_words), 0) AS BIGINT) AS n_tokens, CAST(coalesce(sum(n_chars), 0) AS BIGINT) AS n_chars,
+       CAST(sum(n_chars) AS DOUBLE) / NULLIF(sum(n_words), 0) AS pooled_word_length,
+       avg(coalesce(CAST(n_chars AS DOUBLE) / NULLIF(n_words, 0), 0.0)) AS mean_word_length
+FROM kept"""
+MESSAGE_WORD_COUNTS_SQL = MESSAGE_VIEWS_SQL + f"SELECT msg_id, {_word_count_sql('text')} AS n_words FROM messages"
+HYPHENATED_WORD_COUNTS_SQL = MESSAGE_VIEWS_SQL + (
+    f"SELECT msg_id, {_word_count_sql('stripped', _HYPHENATED_WORD_SQL)} AS n_words FROM stripped")
+AVG_WORDS_PER_MESSAGE_SQL = MESSAGE_VIEWS_SQL + f"""
+SELECT count(*) AS n_messages, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_words,
+       CAST(sum(n) AS DOUBLE) / NULLIF(count(*), 0) AS avg_words
+FROM (SELECT {_word_count_sql('stripped')} AS n FROM stripped)"""
+LONGEST_MESSAGES_SQL = MESSAGE_VIEWS_SQL + f"""
+SELECT rank, msg_id, mailbox, path, n_words FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n_words DESC, msg_id) AS INTEGER) AS rank, msg_id, mailbox, path, n_words
+  FROM (SELECT msg_id, mailbox, path, {_word_count_sql('stripped')} AS n_words FROM stripped))
+WHERE rank <= 100"""
+WORD_FREQUENCIES_SQL = MESSAGE_VIEWS_SQL + _TOKEN_LISTS_SQL + """
+SELECT rank, token, n, n_messages FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, token, n, n_messages
+  FROM (SELECT token, count(*) AS n, count(DISTINCT msg_id) AS n_messages FROM tokens
+        WHERE token <> '' GROUP BY token))
+WHERE rank <= 1000"""
+WORD_LENGTH_HISTOGRAM_SQL = MESSAGE_VIEWS_SQL + _TOKEN_LISTS_SQL + (
+    "SELECT length, count(*) AS n_tokens FROM tokens GROUP BY length")
+QUOTED_TEXT_SHARE_SQL = MESSAGE_VIEWS_SQL + """
+SELECT mailbox, CAST(sum(length(body)) AS BIGINT) AS body_chars, CAST(sum(length(stripped)) AS BIGINT) AS kept_chars,
+       1.0 - CAST(sum(length(stripped)) AS DOUBLE) / NULLIF(sum(length(body)), 0) AS share
+FROM stripped GROUP BY mailbox"""
+SCAN_LINES_SQL = MESSAGE_VIEWS_SQL + """
+SELECT msg_id, CAST(l.line_no AS INTEGER) AS line_no, l.line AS line FROM (
+  SELECT msg_id, unnest(list_transform(string_split(regexp_replace(text, '\\n$', ''), chr(10)),
+                                       lambda x, i: {'line_no': i - 1, 'line': x})) AS l
+  FROM messages WHERE text <> '')"""
