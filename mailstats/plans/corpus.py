@@ -14,7 +14,7 @@ from mailstats.functions import text as T
 from mailstats.operators import corpus as C
 from mailstats.operators import recipients as R
 from mailstats.operators import words as W
-from mailstats.plans.tables import message_files, messages, read_table
+from mailstats.plans.tables import MESSAGE_VIEWS_SQL, message_files, messages, ranked_sql, read_table
 from mailstats.session import run_folder
 from mailstats.sources import files as S
 from mailstats.sources import incremental as I
@@ -219,3 +219,45 @@ def resume_corpus_scan(spark: SparkSession, tables_dir: str, table_dir: str | No
     table_dir = table_dir or run_folder(spark, "messages_incremental")
     I.run_increment(spark, message_files(spark, tables_dir), table_dir)
     return I.read_table(spark, table_dir)
+
+
+# DuckDB statements of the same results (see MESSAGE_VIEWS_SQL).
+BUILD_MESSAGES_SQL = MESSAGE_VIEWS_SQL + "SELECT msg_id, mailbox, path, modified, text FROM messages"
+RESUME_CORPUS_SCAN_SQL = BUILD_MESSAGES_SQL
+REJECTED_FILES_SQL = """
+SELECT file_id, path, length, reason FROM (
+  SELECT file_id, path, length, CASE
+    WHEN row_number() OVER (PARTITION BY path ORDER BY modified DESC, file_id DESC) > 1 THEN 'superseded'
+    WHEN NOT (suffix(path, '.txt') OR suffix(path, '.eml')) THEN 'extension'
+    WHEN regexp_matches(path, '(^|/)[_.]') THEN 'hidden'
+    WHEN length = 0 THEN 'empty'
+    WHEN length > 100000 THEN 'oversize' END AS reason
+  FROM message_files)
+WHERE reason IS NOT NULL"""
+UPSERT_MESSAGE_VERSIONS_SQL = """
+SELECT path, v.file_id AS file_id, v.modified AS modified, v.length AS length, n_versions FROM (
+  SELECT path, arg_max({'file_id': file_id, 'modified': modified, 'length': length}, (modified, file_id)) AS v,
+         count(*) AS n_versions
+  FROM message_files GROUP BY path)"""
+SCAN_PATHS_SQL = MESSAGE_VIEWS_SQL.replace(
+    "WHERE (suffix(path, '.txt') OR suffix(path, '.eml'))",
+    "WHERE ((suffix(path, '.txt') OR suffix(path, '.eml'))"
+    " AND EXISTS (SELECT 1 FROM mailboxes b WHERE starts_with(path, b.folder || '/'))"
+    " OR strpos(path, '/') = 0 AND (suffix(lower(path), '.txt') OR suffix(lower(path), '.eml')))",
+) + "SELECT msg_id, mailbox, path, text FROM messages"
+MESSAGES_FROM_TABLE_SQL = """
+SELECT delivery_id AS msg_id, regexp_replace(coalesce(raw, ''), '\\r\\n?', chr(10), 'g') AS text FROM message_feed"""
+FOLDER_MESSAGE_COUNTS_SQL = MESSAGE_VIEWS_SQL + "SELECT mailbox, count(*) AS n_messages FROM messages GROUP BY mailbox"
+DUPLICATE_MESSAGES_SQL = MESSAGE_VIEWS_SQL + """
+SELECT min(msg_id) AS first_msg_id, count(*) AS n_copies, count(DISTINCT mailbox) AS n_mailboxes
+FROM messages GROUP BY text HAVING count(*) >= 2"""
+MAILBOX_PROFILE_SQL = MESSAGE_VIEWS_SQL + """
+SELECT b.mailbox_id, b.folder, b.custodian, b.department, coalesce(s.n_messages, 0) AS n_messages,
+       coalesce(r.n_recipients, 0) AS n_recipients,
+       CAST(s.n_chars AS DOUBLE) / NULLIF(s.n_tokens, 0) AS pooled_word_length
+FROM mailboxes b
+LEFT JOIN (SELECT mailbox, count(*) AS n_messages, sum(n_chars) AS n_chars, sum(n_tokens) AS n_tokens
+           FROM token_counts GROUP BY mailbox) s ON s.mailbox = b.folder
+LEFT JOIN (SELECT mailbox, count(DISTINCT address) AS n_recipients FROM recipients GROUP BY mailbox) r
+       ON r.mailbox = b.folder"""
+CORPUS_REPORT_SQL = MESSAGE_VIEWS_SQL + ranked_sql("scores", "score", "address", 100)
