@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import graph as G
-from mailstats.plans.tables import messages
+from mailstats.plans.tables import MESSAGE_VIEWS_SQL, SQL_WS, messages
 
 
 def sender_recipient_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,3 +24,31 @@ def recipient_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = G.sender_recipient_edges(messages(spark, tables_dir))
     return G.pagerank(edges, "sender", "address", "weight")
+
+
+# DuckDB statements of the same results (see MESSAGE_VIEWS_SQL).
+_EDGES_SQL = MESSAGE_VIEWS_SQL + f""", from_lines AS (
+  SELECT msg_id, regexp_extract(text, '(?:^|\\n)From: ([^\\n]*)', 1) AS rest FROM messages
+  WHERE regexp_matches(text, '(?:^|\\n)From: ')
+), senders AS (
+  SELECT msg_id, CASE WHEN regexp_matches(rest, '<[^>]*>') THEN regexp_extract(rest, '<([^>]*)>', 1)
+                      ELSE regexp_replace(rest, '^{SQL_WS}+|{SQL_WS}+$', '', 'g') END AS sender
+  FROM from_lines
+), edges AS (
+  SELECT s.sender, r.address, sum(r.weight) AS weight, count(DISTINCT r.msg_id) AS n_messages
+  FROM recipients r JOIN senders s ON r.msg_id = s.msg_id WHERE s.sender <> '' GROUP BY 1, 2
+)
+"""
+SENDER_RECIPIENT_EDGES_SQL = _EDGES_SQL + "SELECT sender, address, weight, n_messages FROM edges"
+CO_RECIPIENT_PAIRS_SQL = MESSAGE_VIEWS_SQL + """, listed AS (SELECT DISTINCT msg_id, address FROM recipients)
+SELECT a.address AS address_a, b.address AS address_b, count(*) AS n_messages
+FROM listed a JOIN listed b ON a.msg_id = b.msg_id AND a.address < b.address
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+RECIPIENT_COMPONENTS_SQL = "WITH RECURSIVE" + _EDGES_SQL.replace("WITH newest AS", " newest AS", 1) + """,
+links AS (SELECT sender AS a, address AS b FROM edges UNION SELECT address, sender FROM edges),
+reach(node, other) AS (
+  SELECT a, a FROM links
+  UNION
+  SELECT r.node, l.b FROM reach r JOIN links l ON r.other = l.a
+), labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM labels"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailstats.functions import text as T
 from mailstats.operators.recipients import ranked
-from mailstats.plans.tables import table_path
+from mailstats.plans.tables import SQL_DOT, SQL_TOKEN_CHAR, SQL_WS, entries_sql, ranked_sql, table_path
 from mailstats.session import run_folder
 from mailstats.streaming import feed as S
 
@@ -98,3 +98,52 @@ def stream_daily_recipient_scores(spark: SparkSession, tables_dir: str) -> DataF
     S.run_aggregate(S.running_daily_scores(S.read_changes(spark, changes)), out_dir, "daily", mode="update")
     final = S.latest_updates(spark, out_dir, "daily", ["day", "address"])
     return final.where(F.col("n") > 0).select("day", "address", "score")
+
+
+# DuckDB statements of the same results over the whole feed, as a batch.
+_KEPT_FEED_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY message_key, CASE WHEN message_key IS NULL THEN delivery_id END
+      ORDER BY received_at, delivery_id) AS keep_rank
+    FROM message_feed) WHERE keep_rank = 1
+), kept_text AS (
+  SELECT *, regexp_replace(coalesce(raw, ''), '\\r\\n?', chr(10), 'g') AS text,
+         sent_at IS NULL OR epoch_us(received_at) - epoch_us(sent_at) > CAST({S.LATE_AFTER_SECONDS} AS BIGINT) * 1000000 AS late
+  FROM kept
+), feed_entries AS ({entries_sql("kept_text", "delivery_id", "text", ", late, sent_at")}
+), feed_recipients AS (
+  SELECT delivery_id, late, sent_at, replace(entry, ',', '') AS address,
+         CASE WHEN field = 'to' THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.5 AS DOUBLE) END AS weight
+  FROM feed_entries WHERE valid
+), feed_bodies AS (
+  SELECT delivery_id, regexp_replace(text, '^(?s:.*?){SQL_WS}X-ZLID: {SQL_DOT}*{SQL_WS}*', '') AS body FROM kept_text
+), feed_counts AS (
+  SELECT length(regexp_replace(body, '[^A-Za-z{{|}}?]', '', 'g')) AS n_chars,
+         CASE WHEN body = '' THEN 1
+              ELSE len(regexp_extract_all(body, '{SQL_TOKEN_CHAR}+'))
+                   + CASE WHEN regexp_matches(body, '^[^A-Za-z{{|}}?]') AND regexp_matches(body, '{SQL_TOKEN_CHAR}')
+                          THEN 1 ELSE 0 END END AS n_tokens
+  FROM feed_bodies
+), feed_scores AS (SELECT address, sum(weight) AS score FROM feed_recipients GROUP BY address)
+"""
+FEED_INGEST_SQL = _KEPT_FEED_SQL + (
+    "SELECT delivery_id, mailbox, message_key, sent_at, received_at, text FROM kept_text")
+LATE_DELIVERIES_SQL = _KEPT_FEED_SQL + """
+SELECT delivery_id, mailbox, sent_at, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM kept_text WHERE late"""
+STREAM_TOP_RECIPIENTS_SQL = _KEPT_FEED_SQL + ranked_sql("feed_scores", "score", "address", 100)
+STREAM_WORD_LENGTH_SQL = _KEPT_FEED_SQL + """
+SELECT count(*) AS n_messages, CAST(coalesce(sum(n_chars), 0) AS BIGINT) AS n_chars,
+       CAST(coalesce(sum(n_tokens), 0) AS BIGINT) AS n_tokens,
+       CAST(sum(n_chars) AS DOUBLE) / NULLIF(sum(n_tokens), 0) AS pooled_word_length,
+       avg(coalesce(CAST(n_chars AS DOUBLE) / NULLIF(n_tokens, 0), 0.0)) AS mean_word_length
+FROM feed_counts"""
+STREAM_MAILBOX_VOLUME_SQL = _KEPT_FEED_SQL + """
+SELECT mailbox, date_trunc('hour', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS n_messages
+FROM kept_text GROUP BY 1, 2"""
+STREAM_DAILY_RECIPIENT_SCORES_SQL = _KEPT_FEED_SQL + """
+SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day, address, sum(weight) AS score
+FROM feed_recipients WHERE NOT late GROUP BY 1, 2"""
