@@ -15,6 +15,8 @@ broadcast (checked by count, see :func:`mailstats.operators.joins.join_checked`)
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,25 @@ from mailstats.operators.joins import join_checked
 MESSAGE_COLUMNS = ["msg_id", "mailbox", "path", "modified", "text"]
 
 
+def version_key(modified="modified", file_id="file_id"):
+    """One order-preserving number for (modified, file_id): microseconds
+    times 2^64 plus file_id shifted to be non-negative, as decimal(38,0).
+    A plain ``max`` over it is a hash aggregate with a fixed-width buffer,
+    where a ``max`` over a struct would sort."""
+    micros = F.unix_micros(F.col(modified)).cast("decimal(38,0)")
+    shifted = F.col(file_id).cast("decimal(38,0)") + F.lit(Decimal(2 ** 63)).cast("decimal(38,0)")
+    return (micros * F.lit(Decimal(2 ** 64)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
 def _multi_version_paths(meta: DataFrame) -> DataFrame:
-    """Paths listed more than once, with the file_id of their newest row.
-    A partial-then-final hash aggregate, so a path with very many versions
-    never lands whole in one task."""
+    """Paths listed more than once, with the version key of their newest
+    row.  A partial-then-final hash aggregate, so a path with very many
+    versions never lands whole in one task."""
     return (
         meta.groupBy("path")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("modified", "file_id")).alias("newest"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(version_key()).alias("newest_key"))
         .where(F.col("n") > 1)
-        .select("path", F.col("newest.file_id").alias("newest_id"))
+        .select("path", "newest_key")
     )
 
 
@@ -43,7 +55,7 @@ def superseded_ids(files: DataFrame) -> DataFrame:
     paths with several versions is joined back."""
     meta = files.select("file_id", "path", "modified")
     multi = _multi_version_paths(meta)
-    return meta.join(multi, "path").where(F.col("file_id") != F.col("newest_id")).select("file_id")
+    return meta.join(multi, "path").where(version_key() < F.col("newest_key")).select("file_id")
 
 
 def with_superseded_flag(files: DataFrame) -> DataFrame:
@@ -52,7 +64,7 @@ def with_superseded_flag(files: DataFrame) -> DataFrame:
     multi = _multi_version_paths(meta.select("file_id", "path", "modified"))
     return meta.join(multi, "path", "left").select(
         "file_id", "path", "modified", "length",
-        (F.col("newest_id").isNotNull() & (F.col("file_id") != F.col("newest_id"))).alias("superseded"),
+        F.coalesce(version_key() < F.col("newest_key"), F.lit(False)).alias("superseded"),
     )
 
 
