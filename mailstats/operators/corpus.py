@@ -58,21 +58,27 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 def mailbox_profile(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     """Per registered mailbox: register columns, message count, distinct
-    recipients and pooled word length over its messages.  Aggregates are
-    computed per mailbox first (one row per folder), so the final join is
-    between two small tables."""
+    recipients and pooled word length over its messages.
+
+    One scan: each message carries its token figures and its distinct
+    valid addresses; an outer explode keeps messages without recipients,
+    and the figures count only on a message's first row.  Aggregating by
+    (mailbox, address) and then by mailbox gives all three per-mailbox
+    values, so the final join is between two small tables."""
     body = T.strip_headers(F.col("text"))
-    per_box = messages.groupBy("mailbox").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.sum(T.letter_char_count(body)).alias("n_chars"),
-        F.sum(T.letter_token_count(body)).alias("n_tokens"),
-    )
-    recips = (
-        R.all_recipients(messages, keep=["mailbox"])
-        .groupBy("mailbox", "address").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_recipients"))
-    )
-    stats = per_box.join(recips, "mailbox", "left")
+    addresses = F.array_distinct(F.transform(
+        F.filter(T.recipient_entry_array(F.col("text")), lambda e: T.is_valid_address(e["entry"])),
+        lambda e: T.address_of(e["entry"])))
+    rows = messages.select(
+        "mailbox", T.letter_char_count(body).alias("c"), T.letter_token_count(body).alias("t"),
+        F.posexplode_outer(addresses).alias("pos", "address"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_address = rows.groupBy("mailbox", "address").agg(
+        F.sum(F.when(first, F.col("c"))).alias("c"), F.sum(F.when(first, F.col("t"))).alias("t"),
+        F.count(F.when(first, 1)).alias("m"))
+    stats = per_address.groupBy("mailbox").agg(
+        F.sum("m").alias("n_messages"), F.count("address").alias("n_recipients"),
+        F.sum("c").alias("n_chars"), F.sum("t").alias("n_tokens"))
     return mailboxes.select(
         "mailbox_id", "folder", "custodian", "department"
     ).join(stats, mailboxes["folder"] == stats["mailbox"], "left").select(

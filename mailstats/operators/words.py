@@ -103,11 +103,13 @@ def corpus_word_length(per_message: DataFrame) -> DataFrame:
 
 def line_mode_word_length(lines: DataFrame) -> DataFrame:
     """Per message, each line stripped and tokenised as if it were a whole
-    message, sums taken over its lines."""
+    message, sums taken over its lines.  A NULL line (an empty message
+    scanned with ``keep_empty``) counts nothing."""
     body = T.strip_headers(F.col("line"))
     return (
         lines.select("msg_id", T.letter_char_count(body).alias("c"), T.letter_token_count(body).alias("t"))
-        .groupBy("msg_id").agg(F.sum("c").alias("n_chars"), F.sum("t").alias("n_tokens"))
+        .groupBy("msg_id").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_chars"),
+                               F.coalesce(F.sum("t"), F.lit(0)).alias("n_tokens"))
         .withColumn("avg_word_length", T.safe_ratio(F.col("n_chars"), F.col("n_tokens")))
     )
 

@@ -26,9 +26,11 @@ MAX_RECORDS_PER_FILE = 200_000
 
 def write_messages(msgs: DataFrame, out_path: str) -> DataFrame:
     """Write the messages table partitioned by mailbox and return it as
-    read back.  Rows are clustered by mailbox before the write so each
-    task writes few files; the hot mailbox is split by record count."""
-    (msgs.repartition("mailbox")
+    read back.  Rows are range-partitioned on (mailbox, msg_id) before the
+    write: each task holds a contiguous run of mailboxes, so it writes into
+    few partition folders, and a mailbox too large for one task is split
+    across several by msg_id ranges instead of landing in a single task."""
+    (msgs.repartitionByRange("mailbox", "msg_id")
      .write.mode("overwrite")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("mailbox")

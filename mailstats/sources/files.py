@@ -189,13 +189,16 @@ def scan_paths(files: DataFrame, targets: DataFrame, extensions=P.EXTENSIONS,
     return to_messages(kept).select("msg_id", "mailbox", "path", "text")
 
 
-def scan_lines(messages: DataFrame) -> DataFrame:
+def scan_lines(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per line: split at LF, a final LF adds no line, an empty text
-    gives no rows."""
+    gives no rows.  With ``keep_empty`` an empty text gives one row with a
+    NULL line instead, so per-message sums keep every message without a
+    join back to the messages."""
     body = F.regexp_replace(F.col("text"), r"\n\z", "")
     lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, "\n"))
-    return messages.select("msg_id", F.posexplode(lines).alias("line_no", "line"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return messages.select("msg_id", explode(lines).alias("line_no", "line"))
 
 
 def messages_from_table(table: DataFrame, id_col: str, raw_col: str) -> DataFrame:
