@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mailstats.functions import patterns as P
 from mailstats.functions import text as T
+from mailstats.session import ship_package
 
 ARCHIVE_SUFFIX = "_xml.zip"
 
@@ -68,6 +69,7 @@ def open_archives(archives: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFram
     """Selected archives opened: one 'member' row per eligible member (raw
     bytes), one 'summary' row per readable archive, one 'error' row per
     archive that cannot be read."""
+    ship_package(archives.sparkSession)
     name = T.last_segment(F.col("path"))
     selected = archives.where(name.endswith(suffix)).select(
         "archive_id",

@@ -137,6 +137,7 @@ def keep_earliest(key, pdfs, state):
 
 def feed_changelog(feed_stream: DataFrame) -> DataFrame:
     """The retractable changelog of kept deliveries."""
+    ship_package(feed_stream.sparkSession)
     return feed_features(feed_stream).groupBy(*IDENTITY).applyInPandasWithState(
         keep_earliest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
