@@ -30,12 +30,18 @@ ADDRESS = r"\A<?[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+\.[A-Za-z]{2,5}>?,?\z"
 # letter or one of the four characters { | } ?
 TOKEN_SEPARATOR = r"[^A-Za-z{|}?]+"
 TOKEN_CHAR = r"[A-Za-z{|}?]"
+# A letter token is a maximal run of those characters; with hyphens kept,
+# runs joined by single hyphens form one token ("well-known").
+LETTER_TOKEN = TOKEN_CHAR + "+"
+HYPHENATED_TOKEN = TOKEN_CHAR + "+(?:-" + TOKEN_CHAR + "+)*"
 
 # A word: letters (as above), with at most one extra character on each side.
 WORD = r"\A.?[A-Za-z{|}?]+.?\z"
 
 # A word where hyphenated compounds count and numbers do not.
 HYPHENATED_WORD = r"\A.?[A-Za-z]+(?:-[A-Za-z]+)*.?\z"
+# The word rule with hyphenated letter runs allowed in the middle.
+WORD_WITH_HYPHENS = r"\A.?[A-Za-z{|}?]+(?:-[A-Za-z{|}?]+)*.?\z"
 
 # ASCII white space, the separator of whitespace tokens and word counts.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"

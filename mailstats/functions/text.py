@@ -117,24 +117,29 @@ def strip_quoted_headers(body: Column) -> Column:
     return F.regexp_replace(body, P.QUOTED, "")
 
 
-def letter_tokens(body: Column) -> Column:
-    """Array of letter tokens with Java ``String.split`` semantics: trailing
-    empty pieces dropped, a leading empty piece kept when the body starts
-    with a separator and has a word, an empty body giving one empty token."""
-    pieces = F.split(body, P.TOKEN_SEPARATOR)
-    words = F.filter(pieces, lambda t: t != "")
+def _token_pattern(keep_hyphens: bool) -> str:
+    return P.HYPHENATED_TOKEN if keep_hyphens else P.LETTER_TOKEN
+
+
+def letter_tokens(body: Column, keep_hyphens: bool = False) -> Column:
+    """Array of letter tokens with Java ``String.split`` semantics: the
+    maximal token runs, preceded by one empty token when the body starts
+    with a separator and has a token; an empty body gives one empty token.
+    Built from ``regexp_extract_all`` and ``concat``, without lambdas."""
+    runs = F.regexp_extract_all(body, F.lit(_token_pattern(keep_hyphens)), 0)
+    leading = ~body.rlike(r"\A" + P.TOKEN_CHAR)
     return (
         F.when(body == "", F.array(F.lit("")))
-        .when(F.size(words) == 0, F.array().cast("array<string>"))
-        .when(F.get(pieces, 0) == "", F.concat(F.array(F.lit("")), words))
-        .otherwise(words)
+        .when(F.size(runs) == 0, F.array().cast("array<string>"))
+        .when(leading, F.concat(F.array(F.lit("")), runs))
+        .otherwise(runs)
     )
 
 
-def letter_token_count(body: Column) -> Column:
+def letter_token_count(body: Column, keep_hyphens: bool = False) -> Column:
     """Number of letter tokens, without building the token array."""
-    n_words = F.regexp_count(body, F.lit(P.TOKEN_CHAR + "+"))
-    leading = body.rlike(r"\A" + P.TOKEN_SEPARATOR) & (n_words > 0)
+    n_words = F.regexp_count(body, F.lit(_token_pattern(keep_hyphens)))
+    leading = ~body.rlike(r"\A" + P.TOKEN_CHAR) & (n_words > 0)
     return (
         F.when(body == "", F.lit(1))
         .otherwise(n_words + F.when(leading, F.lit(1)).otherwise(F.lit(0)))
@@ -142,8 +147,10 @@ def letter_token_count(body: Column) -> Column:
     )
 
 
-def letter_char_count(body: Column) -> Column:
+def letter_char_count(body: Column, keep_hyphens: bool = False) -> Column:
     """Sum of letter-token lengths: the number of token characters."""
+    if keep_hyphens:
+        return F.length(F.array_join(F.regexp_extract_all(body, F.lit(P.HYPHENATED_TOKEN), 0), "")).cast("long")
     return F.length(F.regexp_replace(body, P.TOKEN_SEPARATOR, "")).cast("long")
 
 

@@ -34,22 +34,61 @@ def entry_rows(messages: DataFrame, fields=P.RECIPIENT_FIELDS,
     return pieces.where(F.col("entry") != "")
 
 
-def recipient_entries(messages: DataFrame, fields=P.RECIPIENT_FIELDS) -> DataFrame:
+def header_field(messages: DataFrame, prefix: str, field: str,
+                 keep: list[str] | None = None) -> DataFrame:
+    """Entries of one list header: the first line starting with ``prefix``,
+    every occurrence of the prefix removed, split at ', '; empty pieces
+    give no row but count in ``pos``."""
+    return entry_rows(messages, ((field, prefix, None),), keep)
+
+
+def to_recipients(messages: DataFrame) -> DataFrame:
+    return header_field(messages, P.TO_PREFIX, "to")
+
+
+def cc_recipients(messages: DataFrame) -> DataFrame:
+    return header_field(messages, P.CC_PREFIX, "cc")
+
+
+def valid_recipients(entries: DataFrame) -> DataFrame:
+    """Entries that are whole addresses (optional brackets, one trailing comma)."""
+    return entries.where(T.is_valid_address(F.col("entry")))
+
+
+def weight_recipients(entries: DataFrame, fields=P.RECIPIENT_FIELDS) -> DataFrame:
+    """Address (entry without commas) and the field's weight."""
+    cols = [c for c in entries.columns if c != "entry"]
+    return entries.select(*cols, T.address_of(F.col("entry")).alias("address"),
+                          T.field_weight(F.col("field"), fields).alias("weight"))
+
+
+def _records(messages: DataFrame, unit: str) -> DataFrame:
+    if unit == "message":
+        return messages
+    if unit == "line":
+        from mailstats.operators.words import as_lines
+
+        return as_lines(messages)
+    raise ValueError(f"unit must be 'message' or 'line', not {unit!r}")
+
+
+def recipient_entries(messages: DataFrame, fields=P.RECIPIENT_FIELDS, unit: str = "message") -> DataFrame:
     """Every raw To and CC entry: (msg_id, field, pos, entry, valid)."""
-    return entry_rows(messages, fields).withColumn("valid", T.is_valid_address(F.col("entry")))
+    return entry_rows(_records(messages, unit), fields).withColumn(
+        "valid", T.is_valid_address(F.col("entry")))
 
 
 def all_recipients(messages: DataFrame, fields=P.RECIPIENT_FIELDS,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, unit: str = "message") -> DataFrame:
     """Weighted recipient rows (msg_id, field, pos, address, weight) of valid
-    entries, repeats kept.  ``keep`` carries extra message columns along."""
+    entries, repeats kept.  ``keep`` carries extra message columns along;
+    ``unit="line"`` treats every line as its own record, so every line
+    starting with a list prefix counts."""
     keep = keep or []
-    entries = entry_rows(messages, fields, keep)
-    return entries.where(T.is_valid_address(F.col("entry"))).select(
-        "msg_id", *keep, "field", "pos",
-        T.address_of(F.col("entry")).alias("address"),
-        T.field_weight(F.col("field"), fields).alias("weight"),
-    )
+    if keep and unit != "message":
+        raise ValueError("keep is only supported with unit='message'")
+    entries = valid_recipients(entry_rows(_records(messages, unit), fields, keep))
+    return weight_recipients(entries, fields).select("msg_id", *keep, "field", "pos", "address", "weight")
 
 
 def message_recipient_scores(recipients: DataFrame) -> DataFrame:

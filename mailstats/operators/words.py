@@ -22,8 +22,23 @@ from mailstats.functions import text as T
 from mailstats.operators.recipients import ranked
 
 
-def with_body(messages: DataFrame, marker: str = P.HEADER_END_MARKER) -> DataFrame:
-    return messages.withColumn("body", T.strip_headers(F.col("text"), marker))
+def body_of(text, marker: str = P.HEADER_END_MARKER, strip_quoted: bool = False):
+    """The body expression, optionally with quoted reply headers removed."""
+    body = T.strip_headers(text, marker)
+    return T.strip_quoted_headers(body) if strip_quoted else body
+
+
+def with_body(messages: DataFrame, marker: str = P.HEADER_END_MARKER,
+              strip_quoted: bool = False) -> DataFrame:
+    return messages.withColumn("body", body_of(F.col("text"), marker, strip_quoted))
+
+
+def as_lines(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Each line of each message as a record of its own (column ``text``),
+    for running the message rules line by line."""
+    from mailstats.sources.files import scan_lines
+
+    return scan_lines(messages, keep_empty).select("msg_id", F.col("line").alias("text"))
 
 
 def strip_headers(messages: DataFrame) -> DataFrame:
@@ -35,21 +50,26 @@ def strip_quoted_headers(messages: DataFrame) -> DataFrame:
         "msg_id", T.strip_quoted_headers(T.strip_headers(F.col("text"))).alias("stripped"))
 
 
-def letter_tokens(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per letter token: (msg_id, pos, token, length).
+def letter_tokens(messages: DataFrame, keep: list[str] | None = None, keep_hyphens: bool = False,
+                  strip_quoted: bool = False, marker: str = P.HEADER_END_MARKER) -> DataFrame:
+    """One row per letter token: (msg_id, pos, token, length).  A
+    ``posexplode`` of the token array, in generated code."""
+    keep = keep or []
+    body = body_of(F.col("text"), marker, strip_quoted)
+    return token_lengths(messages.select(
+        "msg_id", *keep, F.posexplode(T.letter_tokens(body, keep_hyphens)).alias("pos", "token")))
+
 
-    A plain ``posexplode`` of the split body followed by a row filter, all
-    code-generated: empty pieces survive only as the leading token of a body
-    that starts with a separator and has a word, or as the single token of
-    an empty body; trailing empty pieces are dropped."""
-    pieces = messages.select(
-        "msg_id", *(keep or []), T.strip_headers(F.col("text")).alias("_body")
-    ).select("msg_id", *(keep or []), "_body", F.posexplode(F.split("_body", P.TOKEN_SEPARATOR)).alias("pos", "token"))
-    has_word = F.col("_body").rlike(P.TOKEN_CHAR)
-    keep_row = (F.col("token") != "") | (
-        (F.col("pos") == 0) & ((F.col("_body") == "") | has_word))
-    return pieces.where(keep_row).select(
-        "msg_id", *(keep or []), "pos", "token", F.length("token").alias("length"))
+def token_lengths(tokens: DataFrame) -> DataFrame:
+    """Adds each token's length in characters."""
+    return tokens.withColumn("length", F.length("token"))
+
+
+def filter_words(tokens: DataFrame, keep_hyphens: bool = False) -> DataFrame:
+    """Keeps tokens that are words: letters with at most one other
+    character on each side; with ``keep_hyphens`` hyphenated runs too."""
+    rule = P.WORD_WITH_HYPHENS if keep_hyphens else P.WORD
+    return tokens.where(F.col("token").rlike(rule))
 
 
 def whitespace_tokens(messages: DataFrame) -> DataFrame:
@@ -58,17 +78,31 @@ def whitespace_tokens(messages: DataFrame) -> DataFrame:
 
 
 def message_word_length(messages: DataFrame, words_only: bool = False,
-                        keep: list[str] | None = None) -> DataFrame:
+                        keep: list[str] | None = None, unit: str = "message",
+                        strip_quoted: bool = False, keep_hyphens: bool = False,
+                        marker: str = P.HEADER_END_MARKER) -> DataFrame:
     """Per message: n_chars, n_tokens and their ratio (NULL without tokens).
 
-    Counted with regex functions on the body, without exploding tokens."""
-    body = T.strip_headers(F.col("text"))
+    Counted with regex functions on the body, without exploding tokens.
+    ``words_only`` drops the empty tokens (the only tokens the word rule
+    rejects); ``unit="line"`` strips and tokenises every line on its own
+    and sums per message; ``strip_quoted`` removes quoted reply headers
+    from the body first; ``keep_hyphens`` joins hyphenated letter runs."""
+    if unit == "line":
+        if keep:
+            raise ValueError("keep is not supported with unit='line'")
+        return line_mode_word_length(
+            as_lines(messages, keep_empty=True).withColumnRenamed("text", "line"),
+            strip_quoted=strip_quoted, keep_hyphens=keep_hyphens, words_only=words_only, marker=marker)
+    if unit != "message":
+        raise ValueError(f"unit must be 'message' or 'line', not {unit!r}")
+    body = body_of(F.col("text"), marker, strip_quoted)
     if words_only:
-        n_tokens = F.regexp_count(body, F.lit(P.TOKEN_CHAR + "+")).cast("long")
+        n_tokens = F.regexp_count(body, F.lit(P.HYPHENATED_TOKEN if keep_hyphens else P.LETTER_TOKEN)).cast("long")
     else:
-        n_tokens = T.letter_token_count(body)
+        n_tokens = T.letter_token_count(body, keep_hyphens)
     return (
-        messages.select("msg_id", *(keep or []), T.letter_char_count(body).alias("n_chars"),
+        messages.select("msg_id", *(keep or []), T.letter_char_count(body, keep_hyphens).alias("n_chars"),
                         n_tokens.alias("n_tokens"))
         .withColumn("avg_word_length", T.safe_ratio(F.col("n_chars"), F.col("n_tokens")))
     )
@@ -101,15 +135,20 @@ def corpus_word_length(per_message: DataFrame) -> DataFrame:
     return word_length_summary(per_message).select("n_messages", "mean_word_length")
 
 
-def line_mode_word_length(lines: DataFrame) -> DataFrame:
+def line_mode_word_length(lines: DataFrame, strip_quoted: bool = False, keep_hyphens: bool = False,
+                          words_only: bool = False, marker: str = P.HEADER_END_MARKER) -> DataFrame:
     """Per message, each line stripped and tokenised as if it were a whole
     message, sums taken over its lines.  A NULL line (an empty message
     scanned with ``keep_empty``) counts nothing."""
-    body = T.strip_headers(F.col("line"))
+    body = body_of(F.col("line"), marker, strip_quoted)
+    if words_only:
+        tokens = F.regexp_count(body, F.lit(P.HYPHENATED_TOKEN if keep_hyphens else P.LETTER_TOKEN))
+    else:
+        tokens = T.letter_token_count(body, keep_hyphens)
     return (
-        lines.select("msg_id", T.letter_char_count(body).alias("c"), T.letter_token_count(body).alias("t"))
-        .groupBy("msg_id").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_chars"),
-                               F.coalesce(F.sum("t"), F.lit(0)).alias("n_tokens"))
+        lines.select("msg_id", T.letter_char_count(body, keep_hyphens).alias("c"), tokens.alias("t"))
+        .groupBy("msg_id").agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n_chars"),
+                               F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("n_tokens"))
         .withColumn("avg_word_length", T.safe_ratio(F.col("n_chars"), F.col("n_tokens")))
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mailstats.operators import recipients as R
 from mailstats.operators.joins import join_checked
 from mailstats.plans.tables import MESSAGE_VIEWS_SQL, entries_sql, messages, ranked_sql, read_table
-from mailstats.sources.files import scan_lines
 
 
 def recipient_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +42,7 @@ def top_recipients(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFr
 def top_recipients_line_mode(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Top recipients when every line is its own record: each line that
     starts with a list prefix contributes, quoted lines included."""
-    lines = scan_lines(messages(spark, tables_dir)).select(
-        "msg_id", F.col("line").alias("text"))
-    return R.top_recipients(R.all_recipients(lines), k)
+    return R.top_recipients(R.all_recipients(messages(spark, tables_dir), unit="line"), k)
 
 
 def to_cc_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

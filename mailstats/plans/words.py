@@ -50,7 +50,7 @@ def corpus_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_word_length_line_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word length as computed when every line is stripped and tokenised on
     its own; messages without lines still count in the mean."""
-    per_message = W.line_mode_word_length(_scan_lines(messages(spark, tables_dir), keep_empty=True))
+    per_message = W.message_word_length(messages(spark, tables_dir), unit="line")
     return W.word_length_summary(per_message).select(
         "n_messages", "n_chars", "n_tokens", "pooled_word_length", "mean_word_length")
 

@@ -182,3 +182,40 @@ def test_sender(spark):
              "From: a <b <c> d"]
     got = one_column(spark, cases, T.sender_of)
     assert got == ["pat@x.com", "pat@x.com", None, None, "b <c"]
+
+
+def test_hyphenated_tokens(spark):
+    got = one_column(spark, ["well-known co-op a--b -x", "-lead"], lambda c: T.letter_tokens(c, keep_hyphens=True))
+    assert got == [["well-known", "co-op", "a", "b", "x"], ["", "lead"]]
+    counts = one_column(spark, ["well-known co-op a--b -x", "-lead"],
+                        lambda c: T.letter_token_count(c, keep_hyphens=True))
+    assert counts == [5, 2]
+    chars = one_column(spark, ["well-known co-op"], lambda c: T.letter_char_count(c, keep_hyphens=True))
+    assert chars == [len("well-known") + len("co-op")]
+
+
+def test_word_filter_and_options(spark):
+    tokens = spark.createDataFrame([(1, 0, t) for t in ["", "ok", "well-known", "2024", "(word)"]],
+                                   "msg_id bigint, pos int, token string")
+    assert sorted(r.token for r in W.filter_words(tokens).collect()) == ["(word)", "ok"]
+    assert sorted(r.token for r in W.filter_words(tokens, keep_hyphens=True).collect()) == \
+        ["(word)", "ok", "well-known"]
+    text = "s\nX-ZLID: 1\nhello there\n-----Original Message-----\nFrom: Pat Lee\nold words"
+    msgs = messages_of(spark, [text])
+    plain = W.message_word_length(msgs).first()
+    stripped = W.message_word_length(msgs, strip_quoted=True).first()
+    assert stripped.n_tokens < plain.n_tokens
+    lines = W.message_word_length(msgs, unit="line").first()
+    assert lines.n_tokens >= plain.n_tokens
+
+
+def test_single_header_fields(spark):
+    msgs = messages_of(spark, ["To: a@x.com, , b@x\nCC: c@x.com"])
+    assert [(r.pos, r.entry) for r in R.to_recipients(msgs).orderBy("pos").collect()] == [(0, "a@x.com"), (2, "b@x")]
+    assert [r.entry for r in R.cc_recipients(msgs).collect()] == ["c@x.com"]
+    weighted = R.weight_recipients(R.valid_recipients(R.to_recipients(msgs))).collect()
+    assert [(r.address, r.weight) for r in weighted] == [("a@x.com", 1.0)]
+    by_line = R.all_recipients(messages_of(spark, ["To: a@x.com\n> To: a@x.com"]), unit="line").collect()
+    assert len(by_line) == 1
+    by_line = R.all_recipients(messages_of(spark, ["To: a@x.com\nTo: a@x.com"]), unit="line").collect()
+    assert len(by_line) == 2
