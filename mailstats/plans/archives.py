@@ -7,17 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import recipients as R
 from mailstats.plans.tables import read_table
-from mailstats.session import run_folder, ship_package
+from mailstats.session import run_folder
 from mailstats.sources import archives as A
 
-# Archives are large rows; Arrow batches of a few archives keep executor
-# memory bounded while they are opened.
-ARCHIVES_PER_BATCH = 4
-
-
 def opened_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARCHIVES_PER_BATCH))
+    """The archive table opened on the executors.  Archives are large rows;
+    Arrow batches into Python are bounded by bytes
+    (``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MiB by default) as
+    well as by rows, so a batch holds only as many archives as fit."""
     return A.open_archives(read_table(spark, tables_dir, "mail_archives"))
 
 
