@@ -9,10 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Streaming state (one small row per message identity in the feed jobs) lives
+# in RocksDB on local disk with checkpointed changes, not in executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "mailstats") -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE with partition
-    coalescing and skew splitting, UTC timestamps, no web UI.  Clusters
+    coalescing and skew splitting, UTC timestamps, RocksDB streaming state,
+    no web UI.  Clusters
     should size ``spark.sql.shuffle.partitions`` to the data (about one
     partition per 128-256 MB of shuffle) and keep AQE on."""
     return (
@@ -24,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
