@@ -57,34 +57,58 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than u to the smallest node of u's
+    closed neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select(
+        "a", F.least(F.col("a"), F.col("m")).alias("m"))
+    return both.where(F.col("b") > F.col("a")).join(least, "a").select(
+        F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and every neighbour smaller than u to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    linked = down.join(least, "a")
+    return (
+        linked.select(F.col("b").alias("a"), F.col("m").alias("b"))
+        .unionByName(linked.select("a", F.col("m").alias("b")))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its connected component
     (undirected), and the component's size.
 
-    Minimum-label propagation: each round a node takes the smallest label
-    among itself and its neighbours.  Neighbour minima are a partial-then-
-    final aggregate by node, so a hub with millions of neighbours is folded
-    map-side.  Rounds stop when no label changes (one count per round)."""
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) turn each component into a
+    star around its smallest node in O(log^2 n) rounds, independent of the
+    graph's diameter.  Every step is a partial-then-final min aggregate by
+    node and a join back; a hub with millions of neighbours is folded map-side
+    and its join side split by AQE.  Each round is checkpointed, and rounds
+    stop when a round leaves the edge set unchanged."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _checkpointed(both)
-    nodes = edges.select(F.col(src).alias("node")).unionByName(
-        edges.select(F.col(dst).alias("node"))).distinct()
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    e = _checkpointed(e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        new = _checkpointed(new)
-        changed = new.where("changed").count()
-        labels = new.select("node", "label")
-        if changed == 0:
+        nxt = _checkpointed(_small_star(_checkpointed(_large_star(e))))
+        nxt = _checkpointed(nxt.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0:
+            e = nxt
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+        e = nxt
+    # Each component is now a star around its smallest node.
+    centre = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    labels = nodes.join(centre.groupBy("node").agg(F.min("component").alias("component")), "node", "left").select(
+        "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
+    labels = _checkpointed(labels)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",

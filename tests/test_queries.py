@@ -508,3 +508,15 @@ def test_classifier(spark, tables, msgs):
     share = review.personal_mail_share(spark, tables).collect()
     by_box = collections.Counter(m["mailbox"] for m in msgs)
     assert {r.mailbox: r.n_messages for r in share} == dict(by_box)
+
+
+def test_components_on_a_long_chain(spark):
+    from mailstats.operators import graph as G
+
+    nodes = [f"n{i:03d}" for i in range(120)]
+    edges = [(nodes[i + 1], nodes[i]) for i in range(119)] + [("x", "y"), ("lonely", "lonely")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: (r.component, r.size) for r in G.connected_components(df).collect()}
+    want = {n: ("n000", 120) for n in nodes}
+    want.update({"x": ("x", 2), "y": ("x", 2), "lonely": ("lonely", 1)})
+    assert got == want
