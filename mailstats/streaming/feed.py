@@ -199,11 +199,19 @@ def run_aggregate(stream: DataFrame, out_dir: str, name: str, mode: str = "compl
     query.awaitTermination()
 
 
+def _batch_folders(spark: SparkSession, target: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith("batch="))
+
+
 def latest_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The result of the last trigger of a complete-mode running aggregate."""
-    all_batches = spark.read.parquet(f"{out_dir}/{name}")
-    last = all_batches.agg(F.max("batch")).first()[0]
-    return all_batches.where(F.col("batch") == last).drop("batch")
+    """The result of the last trigger of a complete-mode running aggregate;
+    only that trigger's folder is read."""
+    last = _batch_folders(spark, f"{out_dir}/{name}")[-1]
+    return spark.read.parquet(f"{out_dir}/{name}/{last}")
 
 
 def latest_updates(spark: SparkSession, out_dir: str, name: str, keys: list[str]) -> DataFrame:
