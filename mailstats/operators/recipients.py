@@ -259,3 +259,22 @@ def address_variants(scores: DataFrame) -> DataFrame:
              F.sum("score").alias("score"))
         .where(F.col("n_variants") >= 2)
     )
+
+
+def address_domain(address):
+    """The part of an address after '@', without a closing '>', lower-cased."""
+    return F.lower(F.regexp_extract(address, r"@([^>]*)>?\z", 1))
+
+
+def recipient_domains(recipients: DataFrame) -> DataFrame:
+    """Score per recipient domain, with its distinct addresses and messages.
+    Both distinct counts roll up from a (domain, address, msg_id) aggregate,
+    which runs partially before its shuffle, so a hot domain is folded
+    map-side; the two per-domain results are joined on the small domain key."""
+    per_msg = recipients.groupBy(address_domain(F.col("address")).alias("domain"), "address", "msg_id").agg(
+        F.sum("weight").alias("s"))
+    by_message = per_msg.groupBy("domain", "msg_id").agg(F.sum("s").alias("s")).groupBy("domain").agg(
+        F.sum("s").alias("score"), F.count(F.lit(1)).alias("n_messages"))
+    by_address = per_msg.groupBy("domain", "address").agg(F.count(F.lit(1)).alias("_n")).groupBy("domain").agg(
+        F.count(F.lit(1)).alias("n_addresses"))
+    return by_message.join(by_address, "domain").select("domain", "score", "n_addresses", "n_messages")

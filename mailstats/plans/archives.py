@@ -40,3 +40,10 @@ def archive_top_recipients(spark: SparkSession, tables_dir: str, k: int = 100) -
     members = A.unpack_archives(opened_archives(spark, tables_dir))
     keyed = members.selectExpr("concat(archive_id, '/', member) as msg_id", "text")
     return R.top_recipients(R.all_recipients(keyed), k)
+
+
+def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text-export archives that cannot be opened, with the read error."""
+    opened = opened_archives(spark, tables_dir)
+    names = read_table(spark, tables_dir, "mail_archives").select("archive_id", "path")
+    return A.unreadable_archives(opened).join(names, "archive_id").select("archive_id", "path", "error")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import graph as G
-from mailstats.plans.tables import MESSAGE_VIEWS_SQL, SQL_WS, messages
+from mailstats.plans.tables import MESSAGE_VIEWS_SQL, SQL_WS, messages, ranked_sql
 
 
 def sender_recipient_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def recipient_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.connected_components(edges, "sender", "address")
 
 
+def top_senders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The senders with most messages, beside how many addresses they reach."""
+    return G.top_senders(messages(spark, tables_dir), k)
+
+
 def address_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = G.sender_recipient_edges(messages(spark, tables_dir))
     return G.pagerank(edges, "sender", "address", "weight")
@@ -52,3 +57,11 @@ reach(node, other) AS (
   SELECT r.node, l.b FROM reach r JOIN links l ON r.other = l.a
 ), labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
 SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM labels"""
+TOP_SENDERS_SQL = _EDGES_SQL + """, sent AS (
+  SELECT sender, count(*) AS n_messages FROM senders WHERE sender <> '' GROUP BY sender
+), reached AS (
+  SELECT s.sender, count(DISTINCT r.address) AS n_recipients
+  FROM senders s JOIN recipients r ON r.msg_id = s.msg_id WHERE s.sender <> '' GROUP BY s.sender
+)
+SELECT t.position, t.sender, t.n_messages, coalesce(r.n_recipients, 0) AS n_recipients
+FROM (""" + ranked_sql("sent", "n_messages", "sender", 100) + """) t LEFT JOIN reached r ON r.sender = t.sender"""

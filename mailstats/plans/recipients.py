@@ -75,6 +75,11 @@ def top_recipients_by_mailbox(spark: SparkSession, tables_dir: str, k: int = 10)
     return R.ranked_within(scores, ["mailbox"], k)
 
 
+def recipient_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipient score rolled up to the address domain."""
+    return R.recipient_domains(R.all_recipients(messages(spark, tables_dir)))
+
+
 def department_key(department):
     """Department as typed, trimmed of white space and lower-cased."""
     return F.lower(F.regexp_replace(department, r"\A\s+|\s+\z", ""))
@@ -159,3 +164,7 @@ DEPARTMENT_TOP_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + """, dept_scores AS (
          r.address, sum(r.weight) AS score
   FROM recipients r JOIN mailboxes b ON r.mailbox = b.folder GROUP BY 1, 2)
 """ + ranked_sql("dept_scores", "score", "address", 5, position="rank", partition="department")
+RECIPIENT_DOMAINS_SQL = MESSAGE_VIEWS_SQL + """
+SELECT lower(regexp_extract(address, '@([^>]*)>?$', 1)) AS domain, sum(weight) AS score,
+       count(DISTINCT address) AS n_addresses, count(DISTINCT msg_id) AS n_messages
+FROM recipients GROUP BY 1"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,24 +44,29 @@ def member_is_eligible(name: str, size: int, extensions=P.EXTENSIONS,
             and _HIDDEN.search(name) is None)
 
 
+_READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError,
+                NotImplementedError, RuntimeError)
+
+
 def _unpack_batches(batches):
+    """Open each archive of each Arrow batch.  An archive is all or nothing:
+    its member rows are kept only when every eligible member reads cleanly,
+    otherwise it yields a single error row."""
     for pdf in batches:
         out = []
         for archive_id, folder, content in zip(pdf["archive_id"], pdf["folder"], pdf["content"]):
+            rows = []
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     infos = [i for i in zf.infolist() if not i.is_dir()]
-                    n_messages = 0
                     for info in infos:
                         if member_is_eligible(info.filename, info.file_size):
-                            data = zf.read(info)
-                            n_messages += 1
-                            out.append((archive_id, folder, "member", info.filename, data, None, None, None))
-                    out.append((archive_id, folder, "summary", None, None, len(infos), n_messages, None))
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
-                    NotImplementedError, RuntimeError) as exc:
-                out.append((archive_id, folder, "error", None, None, None, None,
-                            f"{type(exc).__name__}: {exc}"))
+                            rows.append((archive_id, folder, "member", info.filename, zf.read(info),
+                                         None, None, None))
+                    rows.append((archive_id, folder, "summary", None, None, len(infos), len(rows), None))
+            except _READ_ERRORS as exc:
+                rows = [(archive_id, folder, "error", None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            out.extend(rows)
         yield pd.DataFrame(out, columns=["archive_id", "folder", "kind", "member", "content",
                                          "n_members", "n_messages", "error"])
 

@@ -520,3 +520,30 @@ def test_components_on_a_long_chain(spark):
     want = {n: ("n000", 120) for n in nodes}
     want.update({"x": ("x", 2), "y": ("x", 2), "lonely": ("lonely", 1)})
     assert got == want
+
+
+def test_senders_and_domains(spark, tables, msgs):
+    sent = collections.Counter()
+    reached = collections.defaultdict(set)
+    for m in msgs:
+        s = M.sender(m["text"])
+        if s is None:
+            continue
+        sent[s] += 1
+        for _, _, a, _ in M.recipients(m["text"]):
+            reached[s].add(a)
+    ranked = sorted(sent.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:100]
+    assert rows_of(graph.top_senders(spark, tables)) == rows(
+        (i + 1, s, n, len(reached[s])) for i, (s, n) in enumerate(ranked))
+
+    import re
+
+    dom = collections.defaultdict(lambda: [0.0, set(), set()])
+    for m in msgs:
+        for _, _, a, w in M.recipients(m["text"]):
+            d = re.search(r"@([^>]*)>?$", a).group(1).lower()
+            dom[d][0] += w
+            dom[d][1].add(a)
+            dom[d][2].add(m["msg_id"])
+    assert rows_of(recipients.recipient_domains(spark, tables)) == rows(
+        (d, s, len(a), len(ms)) for d, (s, a, ms) in dom.items())

@@ -35,8 +35,12 @@ def test_unpack_archives(spark):
         ("text_000/8.txt", b"x" * 100001),
         ("text_001/", b""),
     ])
+    corrupt = bytearray(make_zip([("t/1.txt", b"To: a@x.com " * 50), ("t/2.txt", b"ok")]))
+    start = corrupt.find(b"t/1.txt") + len("t/1.txt")
+    corrupt[start + 2:start + 12] = b"\xff" * 10  # made-up damage inside the first member's data
     rows = [
         (1, "batch/m_xml.zip", good),
+        (5, "p_xml.zip", bytes(corrupt)),
         (2, "m_pst.zip", make_zip([("a.txt", b"x")])),
         (3, "n_xml.zip", good[: len(good) // 2]),
         (4, "o_xml.ZIP", good),
@@ -53,7 +57,7 @@ def test_unpack_archives(spark):
     ]
     counts = [(r.archive_id, r.folder, r.n_members, r.n_messages) for r in A.archive_member_counts(opened).collect()]
     assert counts == [(1, "m_xml", 8, 3)]
-    assert [r.archive_id for r in A.unreadable_archives(opened).collect()] == [3]
+    assert sorted(r.archive_id for r in A.unreadable_archives(opened).collect()) == [3, 5]
 
 
 def test_incremental_build_survives_stops(spark, scratch, small_tables):

@@ -58,6 +58,8 @@ CASES = {
     "sender_recipient_edges": (graph.sender_recipient_edges, graph.SENDER_RECIPIENT_EDGES_SQL),
     "co_recipient_pairs": (graph.co_recipient_pairs, graph.CO_RECIPIENT_PAIRS_SQL),
     "recipient_components": (graph.recipient_components, graph.RECIPIENT_COMPONENTS_SQL),
+    "top_senders": (graph.top_senders, graph.TOP_SENDERS_SQL),
+    "recipient_domains": (recipients.recipient_domains, recipients.RECIPIENT_DOMAINS_SQL),
     "feed_ingest": (streams.feed_ingest, streams.FEED_INGEST_SQL),
     "late_deliveries": (streams.late_deliveries, streams.LATE_DELIVERIES_SQL),
     "stream_top_recipients": (streams.stream_top_recipients, streams.STREAM_TOP_RECIPIENTS_SQL),
