@@ -56,29 +56,40 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def mailbox_profile(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
-    """Per registered mailbox: register columns, message count, distinct
-    recipients and pooled word length over its messages.
-
-    One scan: each message carries its token figures and its distinct
-    valid addresses; an outer explode keeps messages without recipients,
-    and the figures count only on a message's first row.  Aggregating by
-    (mailbox, address) and then by mailbox gives all three per-mailbox
-    values, so the final join is between two small tables."""
-    body = T.strip_headers(F.col("text"))
+def group_figures(messages: DataFrame, group_cols: list[str], figures: dict | None = None) -> DataFrame:
+    """Per group: n_messages, n_recipients (distinct valid addresses) and
+    the sum of each per-message figure, in one scan.
+
+    Each message carries its figures and its distinct valid addresses; an
+    outer explode keeps messages without recipients, and the figures count
+    only on a message's first row.  Aggregating by (group, address) and then
+    by group gives every value; both steps are hash aggregates with a
+    partial step, so a hot group is folded on each task."""
+    figures = figures or {}
     addresses = F.array_distinct(F.transform(
         F.filter(T.recipient_entry_array(F.col("text")), lambda e: T.is_valid_address(e["entry"])),
         lambda e: T.address_of(e["entry"])))
+    names = list(group_cols)
     rows = messages.select(
-        "mailbox", T.letter_char_count(body).alias("c"), T.letter_token_count(body).alias("t"),
-        F.posexplode_outer(addresses).alias("pos", "address"))
-    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    per_address = rows.groupBy("mailbox", "address").agg(
-        F.sum(F.when(first, F.col("c"))).alias("c"), F.sum(F.when(first, F.col("t"))).alias("t"),
-        F.count(F.when(first, 1)).alias("m"))
-    stats = per_address.groupBy("mailbox").agg(
-        F.sum("m").alias("n_messages"), F.count("address").alias("n_recipients"),
-        F.sum("c").alias("n_chars"), F.sum("t").alias("n_tokens"))
+        *names,
+        *[expr.alias(name) for name, expr in figures.items()],
+        F.posexplode_outer(addresses).alias("_pos", "address"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    per_address = rows.groupBy(*names, "address").agg(
+        F.count(F.when(first, 1)).alias("_m"),
+        *[F.sum(F.when(first, F.col(name))).alias(name) for name in figures])
+    return per_address.groupBy(*names).agg(
+        F.sum("_m").alias("n_messages"), F.count("address").alias("n_recipients"),
+        *[F.sum(name).alias(name) for name in figures])
+
+
+def mailbox_profile(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Per registered mailbox: register columns, message count, distinct
+    recipients and pooled word length over its messages, from one scan of
+    the messages; the final join is between two small per-mailbox tables."""
+    body = T.strip_headers(F.col("text"))
+    stats = group_figures(messages, ["mailbox"], {
+        "n_chars": T.letter_char_count(body), "n_tokens": T.letter_token_count(body)})
     return mailboxes.select(
         "mailbox_id", "folder", "custodian", "department"
     ).join(stats, mailboxes["folder"] == stats["mailbox"], "left").select(
@@ -89,6 +100,25 @@ def mailbox_profile(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     )
 
 
+def sent_month(text):
+    """First day of the UTC month of the first 'Date: ' header; the weekday
+    prefix and a trailing zone name in parentheses are ignored.  NULL when
+    the header is missing or does not parse."""
+    raw = F.regexp_extract(text, r"(?:\A|\n)Date: ([^\n]*)", 1)
+    core = F.regexp_replace(F.regexp_replace(raw, r"\A[A-Za-z]+, ", ""), r" \([^)]*\)\z", "")
+    ts = F.try_to_timestamp(core, F.lit("d MMM yyyy HH:mm:ss Z"))
+    return F.to_date(F.date_trunc("month", ts))
+
+
+def mailbox_activity_by_month(messages: DataFrame) -> DataFrame:
+    """Per mailbox and month of sending: messages and distinct recipients;
+    messages without a usable Date header form a NULL month."""
+    per = messages.select("mailbox", sent_month(F.col("text")).alias("month"), "text")
+    return group_figures(per, ["mailbox", "month"]).select(
+        "mailbox", "month", F.col("n_messages").cast("long").alias("n_messages"),
+        F.col("n_recipients").cast("long").alias("n_recipients"))
+
+
 def sample_messages_by_mailbox(messages: DataFrame, per_mailbox: int = 50,
                                seed: int = 17) -> DataFrame:
     """Up to ``per_mailbox`` messages per mailbox, uniformly without

@@ -133,6 +133,11 @@ def mailbox_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.mailbox_profile(messages(spark, tables_dir), read_table(spark, tables_dir, "mailboxes"))
 
 
+def mailbox_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and distinct recipients per mailbox and month of sending."""
+    return C.mailbox_activity_by_month(messages(spark, tables_dir))
+
+
 def sample_messages_by_mailbox(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
     return C.sample_messages_by_mailbox(messages(spark, tables_dir), 50, seed)
 
@@ -263,3 +268,13 @@ LEFT JOIN (SELECT mailbox, count(*) AS n_messages, sum(n_chars) AS n_chars, sum(
 LEFT JOIN (SELECT mailbox, count(DISTINCT address) AS n_recipients FROM recipients GROUP BY mailbox) r
        ON r.mailbox = b.folder"""
 CORPUS_REPORT_SQL = MESSAGE_VIEWS_SQL + ranked_sql("scores", "score", "address", 100)
+MAILBOX_ACTIVITY_BY_MONTH_SQL = MESSAGE_VIEWS_SQL + """, dated AS (
+  SELECT msg_id, mailbox, CAST(date_trunc('month', try_strptime(
+           regexp_replace(regexp_replace(regexp_extract(text, '(?:^|\\n)Date: ([^\\n]*)', 1),
+                                         '^[A-Za-z]+, ', ''), ' \\([^)]*\\)$', ''),
+           '%d %b %Y %H:%M:%S %z') AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM messages
+)
+SELECT d.mailbox, d.month, count(DISTINCT d.msg_id) AS n_messages, count(DISTINCT r.address) AS n_recipients
+FROM dated d LEFT JOIN recipients r ON r.msg_id = d.msg_id
+GROUP BY d.mailbox, d.month"""

@@ -547,3 +547,25 @@ def test_senders_and_domains(spark, tables, msgs):
             dom[d][2].add(m["msg_id"])
     assert rows_of(recipients.recipient_domains(spark, tables)) == rows(
         (d, s, len(a), len(ms)) for d, (s, a, ms) in dom.items())
+
+
+def test_mailbox_activity_by_month(spark, tables, msgs):
+    import re
+
+    groups = collections.defaultdict(lambda: [0, set()])
+    for m in msgs:
+        month = None
+        hit = re.search(r"(?:^|\n)Date: ([^\n]*)", m["text"])
+        if hit:
+            core = re.sub(r" \([^)]*\)$", "", re.sub(r"^[A-Za-z]+, ", "", hit.group(1)))
+            try:
+                ts = datetime.datetime.strptime(core, "%d %b %Y %H:%M:%S %z")
+                utc = ts.astimezone(datetime.timezone.utc)
+                month = datetime.date(utc.year, utc.month, 1)
+            except ValueError:
+                month = None
+        g = groups[(m["mailbox"], month)]
+        g[0] += 1
+        g[1].update(a for _, _, a, _ in M.recipients(m["text"]))
+    assert rows_of(corpus.mailbox_activity_by_month(spark, tables)) == rows(
+        (b, mo, n, len(a)) for (b, mo), (n, a) in groups.items())
