@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Message files are small (at most 100 kB).  The default open cost of 4 MB
+# would put about 32 of them in a 128 MB read partition; counting 256 kB per
+# file lets one task read a few hundred files of a directory scan.
+SMALL_FILE_OPEN_COST = 256 * 1024
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "mailstats") -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE with partition
@@ -31,6 +37,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.files.openCostInBytes", str(SMALL_FILE_OPEN_COST))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
