@@ -247,10 +247,18 @@ def running_mailbox_volume(changes: DataFrame) -> DataFrame:
     return changes.groupBy("mailbox", hour.alias("hour")).agg(F.sum("sign").alias("n_messages"))
 
 
-def running_daily_scores(changes: DataFrame, finalise_after: str = LATE_AFTER) -> DataFrame:
+# A day is finalised once sends this long past its end have been seen: the
+# 48 hours after which a delivery counts as late, plus an hour of grace for
+# deliveries that arrive a few minutes out of order.
+FINALISE_AFTER = "49 hours"
+
+
+def running_daily_scores(changes: DataFrame, finalise_after: str = FINALISE_AFTER) -> DataFrame:
     """Scores per (UTC send day, address) over on-time deliveries.  The
     watermark on the send time lets a day's state be dropped, and the day
-    finalised, once sends ``finalise_after`` past its end have been seen."""
+    finalised, once sends ``finalise_after`` past its end have been seen;
+    an on-time delivery is received at most 48 hours after sending, so it
+    reaches its day before then."""
     on_time = changes.where(~F.col("late")).withColumn("sent_at", F.timestamp_micros("sent_us"))
     return (
         on_time.withWatermark("sent_at", finalise_after)
