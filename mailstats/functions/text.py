@@ -1,8 +1,13 @@
 """Column expressions over message text.
 
-Every function here returns a Spark ``Column`` built from native functions, so
-the work stays inside whole-stage code generation on the JVM and is evaluated
-once per row inside the scan's stage; nothing here shuffles.
+Every function here returns a Spark ``Column`` built from native functions
+(no Python UDFs), evaluated per row inside the scan's stage; nothing here
+shuffles.  Most are plain expressions that run in whole-stage generated
+code.  The few that take lambdas (``field_entries``,
+``recipient_entry_array``, ``whitespace_tokens``, ``word_count``) are
+higher-order functions, which Spark evaluates without code generation;
+the row-producing hot paths use the lambda-free forms (``field_lines`` with
+``split_entries``, ``letter_tokens``) instead.
 """
 
 from __future__ import annotations
@@ -182,3 +187,18 @@ def sender_of(text: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of an instant, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC calendar month of an instant."""
+    return F.trunc(utc_date(ts), "month")

@@ -107,7 +107,7 @@ def sent_month(text):
     raw = F.regexp_extract(text, r"(?:\A|\n)Date: ([^\n]*)", 1)
     core = F.regexp_replace(F.regexp_replace(raw, r"\A[A-Za-z]+, ", ""), r" \([^)]*\)\z", "")
     ts = F.try_to_timestamp(core, F.lit("d MMM yyyy HH:mm:ss Z"))
-    return F.to_date(F.date_trunc("month", ts))
+    return T.utc_month(ts)
 
 
 def mailbox_activity_by_month(messages: DataFrame) -> DataFrame:

@@ -243,7 +243,7 @@ def running_word_length(changes: DataFrame) -> DataFrame:
 
 
 def running_mailbox_volume(changes: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.timestamp_micros("received_us"))
+    hour = T.utc_hour(F.timestamp_micros("received_us"))
     return changes.groupBy("mailbox", hour.alias("hour")).agg(F.sum("sign").alias("n_messages"))
 
 
@@ -266,5 +266,5 @@ def running_daily_scores(changes: DataFrame, finalise_after: str = FINALISE_AFTE
                 F.inline(F.arrays_zip("addresses", "weights")))
         .groupBy("day_window", F.col("addresses").alias("address"))
         .agg(F.sum(F.col("sign") * F.col("weights")).alias("score"), F.sum("sign").alias("n"))
-        .select(F.to_date(F.col("day_window.start")).alias("day"), "address", "score", "n")
+        .select(T.utc_date(F.col("day_window.start")).alias("day"), "address", "score", "n")
     )
