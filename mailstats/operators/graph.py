@@ -9,6 +9,7 @@ lost executor only costs the current round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,48 +112,67 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
+# PageRank keeps its per-round results cached with their hash partitioning
+# and writes a reliable checkpoint every this many rounds to bound lineage.
+PAGERANK_CHECKPOINT_EVERY = 10
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
     """Weighted PageRank: a node passes ``damping`` of its rank to its
     targets in proportion to edge weight; nodes without out-edges spread
     theirs evenly over all nodes; every node also receives (1-damping)/N.
 
-    Out-weights are normalised once.  Each round is one join of edges with
-    ranks on the source and one aggregate by target; the dangling mass and
-    the change since the last round come back as two scalars."""
+    Out-weights are normalised once.  Edges are hash-partitioned by source
+    and ranks by node into the same partitions and kept cached (memory and
+    disk), which preserves that partitioning: each round's join of edges
+    with ranks and of ranks with contributions needs no shuffle, and only
+    the contributions, summed partially per task, move to their targets.
+    A reliable checkpoint every few rounds bounds the lineage that a lost
+    executor would replay.  The dangling mass and the change since the last
+    round come back as two scalars."""
     spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("s", "d").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("s").agg(F.sum("w").alias("out"))
     e = _checkpointed(e.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out")).alias("p")))
+    e = e.repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = e.select(F.col("s").alias("node")).unionByName(e.select(F.col("d").alias("node"))).distinct()
     has_out = out_w.select(F.col("s").alias("node"), F.lit(False).alias("dangling"))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
-    nodes = _checkpointed(nodes)
+    nodes = _checkpointed(nodes.join(has_out, "node", "left").select(
+        F.col("node").alias("s"), F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling")))
+    nodes = nodes.repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     if n == 0:
+        e.unpersist()
+        nodes.unpersist()
         return spark.createDataFrame([], "node string, rank double")
-    ranks = _checkpointed(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
+    ranks = nodes.select("s", "dangling", F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        contrib = e.join(ranks.select(F.col("node").alias("s"), "rank"), "s").groupBy("d").agg(
+    for i in range(max_rounds):
+        # The previous ranks appear once in the new plan, so it grows by one
+        # level per round until the next checkpoint.
+        contrib = e.join(ranks.select("s", "rank"), "s").groupBy(F.col("d").alias("s")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("c"))
-        spread = damping * dangling_mass / n
-        new = ranks.join(contrib.withColumnRenamed("d", "node"), "node", "left").select(
-            "node", "dangling",
-            (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            F.abs(F.col("rank") - (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))))
-            .alias("delta"))
-        new = _checkpointed(new)
-        stats = new.agg(F.sum("delta").alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
-        ranks = new.select("node", "dangling", "rank")
+        fresh = F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
+        new = nodes.join(contrib, "s", "left").select("s", "dangling", fresh.alias("rank"))
+        if (i + 1) % PAGERANK_CHECKPOINT_EVERY == 0:
+            new = _checkpointed(new).repartition(parts, "s")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = new.alias("n").join(ranks.alias("o"), "s").agg(
+            F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("delta"),
+            F.sum(F.when(F.col("n.dangling"), F.col("n.rank"))).alias("dm")).first()
+        ranks.unpersist()
+        ranks = new
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
-    return ranks.select("node", "rank")
+    result = _checkpointed(ranks.select(F.col("s").alias("node"), "rank"))
+    for cached in (ranks, nodes, e):
+        cached.unpersist()
+    return result
 
 
 def top_senders(messages: DataFrame, k: int = 100) -> DataFrame:
