@@ -4,10 +4,10 @@ A message is represented by its set of distinct non-empty letter tokens,
 lower-cased; messages with fewer than ``min_tokens`` such tokens are left
 out.  Similarity is the Jaccard index of two sets.
 
-1. Token sets are computed once and kept (memory and disk) for the
-   branches below; messages with identical sets are collapsed to one set
-   row (a hash aggregate with a partial step, so a large group of copies
-   folds map-side).
+1. Token sets are computed once and checkpointed to the shared checkpoint
+   folder for the branches below (nothing stays cached after the result is
+   read); messages with identical sets are collapsed to one set row (a hash
+   aggregate with a partial step, so a large group of copies folds map-side).
 2. Each distinct set gets ``bands * rows`` min-hashes, computed as one
    code-generated aggregate over its exploded tokens.  Two sets become candidates when all ``rows`` hashes of
    some band agree; with 10 bands of 5 rows a pair with Jaccard 0.9 is a
@@ -20,12 +20,12 @@ out.  Similarity is the Jaccard index of two sets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailstats.functions import patterns as P
 from mailstats.functions import text as T
+from mailstats.session import materialize
 
 BANDS = 10
 ROWS = 5
@@ -69,8 +69,8 @@ def jaccard(a, b):
 def near_duplicate_messages(messages: DataFrame, bands: int = BANDS, rows: int = ROWS,
                             min_similarity: float = MIN_SIMILARITY,
                             min_tokens: int = MIN_TOKENS) -> DataFrame:
-    sets = token_sets(messages, min_tokens).withColumn(
-        "set_key", F.sha2(F.array_join("tokens", " "), 256)).persist(StorageLevel.MEMORY_AND_DISK)
+    sets = materialize(token_sets(messages, min_tokens).withColumn(
+        "set_key", F.sha2(F.array_join("tokens", " "), 256)))
     members = sets.select("set_key", "msg_id")
     distinct_sets = sets.groupBy("set_key").agg(F.any_value("tokens").alias("tokens"))
 
