@@ -25,8 +25,8 @@ def unpack_archives(spark: SparkSession, tables_dir: str, out_path: str | None =
     out_path = out_path or run_folder(spark, "unpacked")
     opened = opened_archives(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        A.unpack_archives(opened).write.mode("overwrite").partitionBy("folder").parquet(f"{out_path}/messages")
-        A.unreadable_archives(opened).write.mode("overwrite").parquet(f"{out_path}/unreadable")
+        A.unpack_archives(opened).write.partitionBy("folder").parquet(f"{out_path}/messages")
+        A.unreadable_archives(opened).write.parquet(f"{out_path}/unreadable")
     finally:
         opened.unpersist()
     return spark.read.parquet(f"{out_path}/messages").select("archive_id", "folder", "member", "text")

@@ -31,7 +31,7 @@ def write_messages(msgs: DataFrame, out_path: str) -> DataFrame:
     few partition folders, and a mailbox too large for one task is split
     across several by msg_id ranges instead of landing in a single task."""
     (msgs.repartitionByRange("mailbox", "msg_id")
-     .write.mode("overwrite")
+     .write
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("mailbox")
      .parquet(out_path))
@@ -52,7 +52,7 @@ def build_messages(spark: SparkSession, tables_dir: str, out_path: str | None =
 def rejected_files(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the quarantine table of rejected file rows and return it."""
     out_path = out_path or run_folder(spark, "quarantine")
-    S.rejected_files(message_files(spark, tables_dir)).write.mode("overwrite").parquet(out_path)
+    S.rejected_files(message_files(spark, tables_dir)).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -72,22 +72,43 @@ def merge_path_versions(target: DataFrame | None, source: DataFrame) -> DataFram
     return merged.select("path", "v.file_id", "v.modified", "v.length", "v.n_versions")
 
 
+def _snapshots(spark: SparkSession, target_path: str) -> tuple[list[str], int]:
+    """Completed snapshot folders of a path-keyed target, oldest first, and
+    the highest snapshot number any run has used."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return [], 0
+    done, highest = [], 0
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("snapshot="):
+            highest = max(highest, int(name.split("=", 1)[1]))
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(name)
+    return sorted(done), highest
+
+
+def merge_into_target(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
+    """Merge per-path versions into the target at ``target_path``: the
+    latest completed snapshot merged with ``source`` is written as a new
+    snapshot, which becomes current only when its write commits.  A merge
+    stopped part-way leaves the previous snapshot current; nothing is
+    deleted."""
+    done, highest = _snapshots(spark, target_path)
+    current = spark.read.parquet(f"{target_path}/{done[-1]}") if done else None
+    snapshot = f"{target_path}/snapshot={highest + 1:05d}"
+    merge_path_versions(current, source).write.parquet(snapshot)
+    return spark.read.parquet(snapshot).select("path", "file_id", "modified", "length", "n_versions")
+
+
 def upsert_message_versions(spark: SparkSession, tables_dir: str,
                             target_path: str | None = None) -> DataFrame:
-    """Merge the file table's versions into a path-keyed target table.
-
-    Each merge writes a new snapshot folder next to the previous one and
-    only then becomes visible, so a stopped merge leaves the last snapshot
-    intact.  Here the whole file table is merged twice into a new target to
-    show that a repeated merge leaves the result unchanged."""
+    """Merge the file table's versions into a path-keyed target table
+    (a new one by default) and return the merged table."""
     target_path = target_path or run_folder(spark, "path_versions")
-    source = S.path_versions(message_files(spark, tables_dir))
-    current = None
-    for step in (1, 2):
-        snapshot = f"{target_path}/snapshot={step:05d}"
-        merge_path_versions(current, source).write.mode("overwrite").parquet(snapshot)
-        current = spark.read.parquet(snapshot)
-    return current.select("path", "file_id", "modified", "length", "n_versions")
+    return merge_into_target(spark, target_path, S.path_versions(message_files(spark, tables_dir)))
 
 
 def scan_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +215,7 @@ def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
             "msg_id", "field", "pos", T.address_of(F.col("entry")).alias("address"),
             T.field_weight(F.col("field")).alias("weight"))
         top = R.top_recipients(rec, k)
-        top.write.mode("overwrite").parquet(f"{out_path}/top_recipients")
+        top.write.parquet(f"{out_path}/top_recipients")
         per_message = narrow.select(
             "msg_id", "n_chars", "n_tokens",
             T.safe_ratio(F.col("n_chars"), F.col("n_tokens")).alias("avg_word_length"))
@@ -210,12 +231,12 @@ def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
     summary = spark.createDataFrame(
         [(summary_row["n_messages"], started, ended, elapsed)],
         "n_messages bigint, started timestamp, ended timestamp, elapsed_ms bigint")
-    word_length.write.mode("overwrite").parquet(f"{out_path}/corpus_word_length")
-    summary.write.mode("overwrite").parquet(f"{out_path}/run_summary")
+    word_length.write.parquet(f"{out_path}/corpus_word_length")
+    summary.write.parquet(f"{out_path}/run_summary")
     ranking = spark.read.parquet(f"{out_path}/top_recipients")
     (report_lines(ranking, word_length, summary)
      .orderBy("part", "position").select("line")
-     .coalesce(1).write.mode("overwrite").text(f"{out_path}/report"))
+     .coalesce(1).write.text(f"{out_path}/report"))
     return ranking.select("position", "address", "score")
 
 

@@ -27,8 +27,8 @@ def personal_mail_classifier(spark: SparkSession, tables_dir: str,
     spark.createDataFrame(
         [(trained.holdout_accuracy, trained.n_holdout, trained.n_train)],
         "holdout_accuracy double, n_holdout bigint, n_train bigint",
-    ).write.mode("overwrite").parquet(f"{out_path}/evaluation")
-    K.score_messages(trained.model, msgs).write.mode("overwrite").parquet(f"{out_path}/scores")
+    ).write.parquet(f"{out_path}/evaluation")
+    K.score_messages(trained.model, msgs).write.parquet(f"{out_path}/scores")
     return spark.read.parquet(f"{out_path}/scores")
 
 

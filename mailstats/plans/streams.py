@@ -24,13 +24,12 @@ def _changelog(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into a messages table exactly once, redeliveries
-    dropped; returns the kept messages."""
+    """Stream the feed into the messages changelog exactly once, with
+    redeliveries dropped, and return the kept messages it resolves to.
+    Starting again on the same ``out_dir`` resumes from its checkpoint."""
     out_dir = out_dir or run_folder(spark, "feed_ingest")
     changes = _changelog(spark, tables_dir, out_dir)
-    kept = S.kept_messages(spark.read.parquet(changes))
-    kept.write.mode("overwrite").parquet(f"{out_dir}/messages")
-    return spark.read.parquet(f"{out_dir}/messages")
+    return S.kept_messages(spark.read.parquet(changes))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

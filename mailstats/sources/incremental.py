@@ -110,11 +110,11 @@ def run_increment(spark: SparkSession, files: DataFrame, table_dir: str,
         target = _commit_path(table_dir, seq)
         wanted = pending.where("eligible").select("file_id")
         rows = join_checked(files, wanted, "file_id", "left_semi")
-        to_messages(rows).write.mode("overwrite").parquet(f"{target}/messages")
+        to_messages(rows).write.parquet(f"{target}/messages")
         if stop_before_commit:
             return n
         pending.select("path", "file_id", "modified", "eligible", F.lit(seq).alias("seq")) \
-            .write.mode("overwrite").parquet(f"{target}/versions")
+            .write.parquet(f"{target}/versions")
         return n
     finally:
         pending.unpersist()

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -181,13 +182,14 @@ def kept_messages(changes: DataFrame) -> DataFrame:
 def run_aggregate(stream: DataFrame, out_dir: str, name: str, mode: str = "complete",
                   finish=None) -> None:
     """Run a running aggregate to the end of available input.  Each
-    trigger's result (after ``finish``, if given) is written to its own
-    batch folder, so a replayed batch overwrites itself."""
+    trigger's result (after ``finish``, if given) is written to a folder of
+    its own named by batch id and attempt; a batch replayed after a restart
+    writes a second, identical attempt, and readers use completed ones."""
     target = f"{out_dir}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(f"{target}/batch={batch_id:010d}")
+        result.write.parquet(f"{target}/batch={batch_id:010d}-{uuid.uuid4().hex}")
 
     query = (
         stream.writeStream.outputMode(mode)
@@ -199,24 +201,30 @@ def run_aggregate(stream: DataFrame, out_dir: str, name: str, mode: str = "compl
     query.awaitTermination()
 
 
-def _batch_folders(spark: SparkSession, target: str) -> list[str]:
+def _completed_batches(spark: SparkSession, target: str) -> list[str]:
+    """Completed batch folders, in batch order."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(target)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith("batch="))
+    done = [st.getPath().getName() for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith("batch=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return sorted(done)
 
 
 def latest_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The result of the last trigger of a complete-mode running aggregate;
     only that trigger's folder is read."""
-    last = _batch_folders(spark, f"{out_dir}/{name}")[-1]
+    last = _completed_batches(spark, f"{out_dir}/{name}")[-1]
     return spark.read.parquet(f"{out_dir}/{name}/{last}")
 
 
 def latest_updates(spark: SparkSession, out_dir: str, name: str, keys: list[str]) -> DataFrame:
-    """The final value per key of an update-mode running aggregate."""
-    rows = spark.read.parquet(f"{out_dir}/{name}")
+    """The final value per key of an update-mode running aggregate, read
+    from the completed batch folders."""
+    target = f"{out_dir}/{name}"
+    folders = [f"{target}/{b}" for b in _completed_batches(spark, target)]
+    rows = spark.read.option("basePath", target).parquet(*folders)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])

@@ -91,3 +91,27 @@ def test_report_is_written(spark, scratch, small_tables):
     assert text[len(top) + 1].startswith("messages scanned: ")
     for part in ("top_recipients", "corpus_word_length", "run_summary"):
         assert spark.read.parquet(f"{out}/{part}").count() >= 1
+
+
+def test_path_version_merges(spark, scratch, small_tables):
+    from mailstats.sources.files import path_versions
+
+    files = spark.read.parquet(f"{small_tables}/message_files.parquet")
+    target = os.path.join(scratch, "versions")
+    source = path_versions(files)
+    first = sorted(map(tuple, corpus.merge_into_target(spark, target, source).collect()))
+    again = sorted(map(tuple, corpus.merge_into_target(spark, target, source).collect()))
+    assert first == again
+    one = files.orderBy("path").limit(1)
+    newer = path_versions(one.select(
+        (F.col("file_id") + 10 ** 9).alias("file_id"), "path",
+        (F.col("modified") + F.expr("INTERVAL 1 DAY")).alias("modified"), "length", "content"))
+    older = path_versions(one.select(
+        (F.col("file_id") + 2 * 10 ** 9).alias("file_id"), "path",
+        (F.col("modified") - F.expr("INTERVAL 1 DAY")).alias("modified"), "length", "content"))
+    corpus.merge_into_target(spark, target, newer)
+    merged = corpus.merge_into_target(spark, target, older)
+    path = one.first().path
+    row = merged.where(F.col("path") == path).first()
+    assert row.file_id == one.first().file_id + 10 ** 9
+    assert merged.count() == len(first)
