@@ -76,6 +76,22 @@ def eligible(path, length, extensions=P.EXTENSIONS, max_bytes=P.MAX_BYTES,
     return ext & (length > 0) & (length <= max_bytes) & ~T.is_hidden(path)
 
 
+def filter_extension(files: DataFrame, extensions=P.EXTENSIONS) -> DataFrame:
+    """Rows whose path ends with an accepted extension (case-sensitive); a
+    suffix test that Parquet scans receive as a pushed filter."""
+    return files.where(T.has_extension(F.col("path"), extensions))
+
+
+def filter_size(files: DataFrame, max_bytes: int = P.MAX_BYTES) -> DataFrame:
+    """Rows of 1 to ``max_bytes`` bytes, inclusive; pushed to the scan."""
+    return files.where((F.col("length") > 0) & (F.col("length") <= max_bytes))
+
+
+def tag_folders(files: DataFrame) -> DataFrame:
+    """Adds ``mailbox``: the first path segment, '' for a file in the root."""
+    return files.withColumn("mailbox", T.mailbox_of(F.col("path")))
+
+
 def current_files(files: DataFrame) -> DataFrame:
     """Rows of ``files`` that no newer row of the same path replaces."""
     return join_checked(files, superseded_ids(files), "file_id", "left_anti")

@@ -219,3 +219,17 @@ def test_single_header_fields(spark):
     assert len(by_line) == 1
     by_line = R.all_recipients(messages_of(spark, ["To: a@x.com\nTo: a@x.com"]), unit="line").collect()
     assert len(by_line) == 2
+
+
+def test_file_filters(spark):
+    import datetime as dt
+
+    from mailstats.sources import files as S
+
+    rows = [(1, "a/1.txt", 10), (2, "a/2.TXT", 10), (3, "b/3.eml", 0), (4, "4.eml", 100001), (5, "c/d/5.eml", 100000)]
+    df = spark.createDataFrame([(i, p, dt.datetime(2001, 1, 1), n, b"") for i, p, n in rows],
+                               "file_id bigint, path string, modified timestamp, length bigint, content binary")
+    assert sorted(r.file_id for r in S.filter_extension(df).collect()) == [1, 3, 4, 5]
+    assert sorted(r.file_id for r in S.filter_size(df).collect()) == [1, 2, 5]
+    assert sorted((r.file_id, r.mailbox) for r in S.tag_folders(df).collect()) == \
+        [(1, "a"), (2, "a"), (3, "b"), (4, ""), (5, "c")]
