@@ -118,7 +118,6 @@ MESSAGE_RECIPIENT_SCORES_SQL = MESSAGE_VIEWS_SQL + (
     "SELECT msg_id, address, sum(weight) AS score FROM recipients GROUP BY msg_id, address")
 RECIPIENT_SCORES_SQL = MESSAGE_VIEWS_SQL + "SELECT address, score, n_messages FROM scores"
 DISTINCT_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + "SELECT count(*) AS n_addresses FROM scores"
-APPROX_DISTINCT_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + "SELECT count(*) AS n_addresses_estimate FROM scores"
 TOP_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + ranked_sql("scores", "score", "address", 100)
 APPROX_TOP_RECIPIENTS_SQL = MESSAGE_VIEWS_SQL + (
     "SELECT position, address, score AS score_estimate FROM ("

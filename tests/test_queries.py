@@ -569,3 +569,10 @@ def test_mailbox_activity_by_month(spark, tables, msgs):
         g[1].update(a for _, _, a, _ in M.recipients(m["text"]))
     assert rows_of(corpus.mailbox_activity_by_month(spark, tables)) == rows(
         (b, mo, n, len(a)) for (b, mo), (n, a) in groups.items())
+
+
+def test_distinct_estimate_within_bound(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    exact = recipients.distinct_recipients(spark, tables).first()[0]
+    estimate = recipients.approx_distinct_recipients(spark, tables).first()[0]
+    assert abs(estimate - exact) <= 0.03 * exact
