@@ -38,10 +38,12 @@ def mailbox_of(path: Column) -> Column:
 
 
 def last_segment(path: Column) -> Column:
+    """The last '/'-separated segment of a path."""
     return F.substring_index(path, "/", -1)
 
 
 def has_extension(path: Column, extensions=P.EXTENSIONS, any_case: bool = False) -> Column:
+    """True when the path ends with one of ``extensions``."""
     target = F.lower(path) if any_case else path
     cond = F.lit(False)
     for ext in extensions:
@@ -91,10 +93,13 @@ def field_lines(text: Column, fields=P.RECIPIENT_FIELDS) -> Column:
 
 
 def split_entries(line: Column) -> Column:
+    """A list line split at ', ' (empty pieces kept, so positions count them)."""
     return F.split(line, P.java_quote(P.ENTRY_SEPARATOR))
 
 
 def is_valid_address(entry: Column) -> Column:
+    """True when the whole entry is an address (optional brackets, one trailing
+    comma)."""
     return entry.rlike(P.ADDRESS)
 
 
@@ -104,6 +109,7 @@ def address_of(entry: Column) -> Column:
 
 
 def field_weight(field: Column, fields=P.RECIPIENT_FIELDS) -> Column:
+    """The weight of a list field: To 1.0, CC 0.5."""
     expr = None
     for name, _, weight in fields:
         expr = (F.when(field == name, F.lit(weight)) if expr is None

@@ -10,6 +10,7 @@ from mailstats.operators import recipients as R
 
 
 def folder_message_counts(messages: DataFrame) -> DataFrame:
+    """Messages per mailbox."""
     return messages.groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_messages"))
 
 

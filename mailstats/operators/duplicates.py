@@ -63,12 +63,15 @@ def minhash_buckets(sets: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def jaccard(a, b):
+    """Jaccard index of two token arrays."""
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
 def near_duplicate_messages(messages: DataFrame, bands: int = BANDS, rows: int = ROWS,
                             min_similarity: float = MIN_SIMILARITY,
                             min_tokens: int = MIN_TOKENS) -> DataFrame:
+    """Pairs (msg_a < msg_b) of messages whose token sets have Jaccard index at
+    least ``min_similarity``, found by banded MinHash and verified exactly."""
     sets = materialize(token_sets(messages, min_tokens).withColumn(
         "set_key", F.sha2(F.array_join("tokens", " "), 256)))
     members = sets.select("set_key", "msg_id")

@@ -43,10 +43,12 @@ def header_field(messages: DataFrame, prefix: str, field: str,
 
 
 def to_recipients(messages: DataFrame) -> DataFrame:
+    """Entries of the first ``To: `` line."""
     return header_field(messages, P.TO_PREFIX, "to")
 
 
 def cc_recipients(messages: DataFrame) -> DataFrame:
+    """Entries of the first ``CC: `` line (``Cc: `` does not match)."""
     return header_field(messages, P.CC_PREFIX, "cc")
 
 
@@ -114,6 +116,7 @@ def address_scores(recipients: DataFrame) -> DataFrame:
 
 
 def distinct_recipients(recipients: DataFrame) -> DataFrame:
+    """Number of distinct addresses, exact."""
     return recipients.agg(F.count_distinct("address").alias("n_addresses"))
 
 

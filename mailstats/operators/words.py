@@ -30,6 +30,7 @@ def body_of(text, marker: str = P.HEADER_END_MARKER, strip_quoted: bool = False)
 
 def with_body(messages: DataFrame, marker: str = P.HEADER_END_MARKER,
               strip_quoted: bool = False) -> DataFrame:
+    """Adds the ``body`` column."""
     return messages.withColumn("body", body_of(F.col("text"), marker, strip_quoted))
 
 
@@ -42,10 +43,12 @@ def as_lines(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def strip_headers(messages: DataFrame) -> DataFrame:
+    """(msg_id, body) for every message."""
     return messages.select("msg_id", T.strip_headers(F.col("text")).alias("body"))
 
 
 def strip_quoted_headers(messages: DataFrame) -> DataFrame:
+    """(msg_id, stripped): bodies without quoted reply banners and header fields."""
     return messages.select(
         "msg_id", T.strip_quoted_headers(T.strip_headers(F.col("text"))).alias("stripped"))
 
@@ -73,6 +76,7 @@ def filter_words(tokens: DataFrame, keep_hyphens: bool = False) -> DataFrame:
 
 
 def whitespace_tokens(messages: DataFrame) -> DataFrame:
+    """One row per white-space separated piece of a body: (msg_id, pos, token)."""
     return messages.select(
         "msg_id", F.posexplode(T.whitespace_tokens(T.strip_headers(F.col("text")))).alias("pos", "token"))
 
@@ -109,6 +113,7 @@ def message_word_length(messages: DataFrame, words_only: bool = False,
 
 
 def token_totals(per_message: DataFrame) -> DataFrame:
+    """Corpus token characters and tokens from per-message figures."""
     return per_message.agg(
         F.coalesce(F.sum("n_chars"), F.lit(0)).cast("long").alias("n_chars"),
         F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"),
@@ -116,6 +121,7 @@ def token_totals(per_message: DataFrame) -> DataFrame:
 
 
 def pooled_word_length(per_message: DataFrame) -> DataFrame:
+    """Corpus characters per token from per-message figures."""
     return token_totals(per_message).select(
         T.safe_ratio(F.col("n_chars"), F.col("n_tokens")).alias("pooled_word_length"))
 
@@ -132,6 +138,7 @@ def word_length_summary(per_message: DataFrame) -> DataFrame:
 
 
 def corpus_word_length(per_message: DataFrame) -> DataFrame:
+    """Messages and mean of per-message averages (missing averages count 0)."""
     return word_length_summary(per_message).select("n_messages", "mean_word_length")
 
 
@@ -154,6 +161,7 @@ def line_mode_word_length(lines: DataFrame, strip_quoted: bool = False, keep_hyp
 
 
 def word_char_totals(tokens: DataFrame) -> DataFrame:
+    """Per distinct token: occurrences and characters."""
     return tokens.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.sum("length").cast("long").alias("chars"))
 
@@ -178,6 +186,7 @@ def word_frequencies(tokens: DataFrame, k: int = 1000) -> DataFrame:
 
 def message_word_counts(messages: DataFrame, text_col: str = "text",
                         word_pattern: str = P.WORD) -> DataFrame:
+    """Per message, the number of words of ``text_col`` by ``word_pattern``."""
     return messages.select("msg_id", T.word_count(F.col(text_col), word_pattern).alias("n_words"))
 
 
@@ -188,6 +197,7 @@ def stripped_word_counts(messages: DataFrame, word_pattern: str = P.WORD) -> Dat
 
 
 def avg_words_per_message(messages: DataFrame) -> DataFrame:
+    """Messages, words and average words per message of the stripped bodies."""
     return stripped_word_counts(messages).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.coalesce(F.sum("n_words"), F.lit(0)).cast("long").alias("n_words"),
@@ -195,6 +205,7 @@ def avg_words_per_message(messages: DataFrame) -> DataFrame:
 
 
 def longest_messages(messages: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` messages with most words in their stripped bodies, ranked."""
     stripped = T.strip_quoted_headers(T.strip_headers(F.col("text")))
     counts = messages.select("msg_id", "mailbox", "path", T.word_count(stripped).alias("n_words"))
     top = counts.orderBy(F.col("n_words").desc(), F.col("msg_id").asc()).limit(k)
@@ -204,6 +215,8 @@ def longest_messages(messages: DataFrame, k: int = 100) -> DataFrame:
 
 
 def quoted_text_share(messages: DataFrame) -> DataFrame:
+    """Per mailbox: body characters, characters left after stripping, and the quoted
+    share."""
     body = T.strip_headers(F.col("text"))
     return (
         messages.select("mailbox", F.length(body).alias("b"),

@@ -33,10 +33,13 @@ def unpack_archives(spark: SparkSession, tables_dir: str, out_path: str | None =
 
 
 def archive_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable text-export archive: file members and members that become
+    messages."""
     return A.archive_member_counts(opened_archives(spark, tables_dir))
 
 
 def archive_top_recipients(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The 100 top recipients over the messages unpacked from the archives."""
     members = A.unpack_archives(opened_archives(spark, tables_dir))
     keyed = members.selectExpr("concat(archive_id, '/', member) as msg_id", "text")
     return R.top_recipients(R.all_recipients(keyed), k)

@@ -127,6 +127,7 @@ def messages_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def folder_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of messages per mailbox folder."""
     return C.folder_message_counts(messages(spark, tables_dir))
 
 
@@ -143,14 +144,19 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: path, average word length and its map of recipient scores."""
     return C.message_summary(messages(spark, tables_dir))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of messages with identical text, such as one message filed in several
+    folders."""
     return C.duplicate_messages(messages(spark, tables_dir))
 
 
 def mailbox_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered mailbox: custodian, department, messages, distinct recipients,
+    pooled word length."""
     return C.mailbox_profile(messages(spark, tables_dir), read_table(spark, tables_dir, "mailboxes"))
 
 
@@ -160,6 +166,8 @@ def mailbox_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sample_messages_by_mailbox(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
+    """A reproducible stratified random sample of up to 50 messages per mailbox for
+    review."""
     return C.sample_messages_by_mailbox(messages(spark, tables_dir), 50, seed)
 
 

@@ -9,14 +9,17 @@ from mailstats.plans.tables import MESSAGE_VIEWS_SQL, SQL_WS, messages, ranked_s
 
 
 def sender_recipient_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted sender-to-recipient edges of the correspondence graph."""
     return G.sender_recipient_edges(messages(spark, tables_dir))
 
 
 def co_recipient_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of addresses listed together on two or more messages."""
     return G.co_recipient_pairs(messages(spark, tables_dir))
 
 
 def recipient_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of correspondents in the sender-recipient graph."""
     edges = G.sender_recipient_edges(messages(spark, tables_dir))
     return G.connected_components(edges, "sender", "address")
 
@@ -27,6 +30,8 @@ def top_senders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame
 
 
 def address_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each correspondent by weighted PageRank over the
+    sender-to-recipient graph."""
     edges = G.sender_recipient_edges(messages(spark, tables_dir))
     return G.pagerank(edges, "sender", "address", "weight")
 

@@ -11,26 +11,36 @@ from mailstats.plans.tables import MESSAGE_VIEWS_SQL, entries_sql, messages, ran
 
 
 def recipient_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw To and CC list entry of every message, with its position and
+    whether it is a valid address: the data-quality view under all recipient
+    figures."""
     return R.recipient_entries(messages(spark, tables_dir))
 
 
 def all_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted recipient rows: each valid To entry weighs 1.0, each valid CC entry
+    0.5, repeats kept."""
     return R.all_recipients(messages(spark, tables_dir))
 
 
 def message_recipient_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message and address, the summed recipient weight."""
     return R.message_recipient_scores(R.all_recipients(messages(spark, tables_dir)))
 
 
 def recipient_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus-wide score per address (To 1.0, CC 0.5) and how many messages list it."""
     return R.recipient_scores(R.all_recipients(messages(spark, tables_dir)))
 
 
 def distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct scored addresses, exact and case-sensitive."""
     return R.distinct_recipients(R.all_recipients(messages(spark, tables_dir)))
 
 
 def approx_distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of distinct scored addresses, estimated with a mergeable sketch
+    for corpus scale; exact for small counts."""
     return R.approx_distinct_recipients(R.all_recipients(messages(spark, tables_dir)))
 
 
@@ -46,30 +56,42 @@ def top_recipients_line_mode(spark: SparkSession, tables_dir: str, k: int = 100)
 
 
 def to_cc_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses listed in both the To and CC lines of the same message, with each
+    count."""
     return R.to_cc_overlap(R.all_recipients(messages(spark, tables_dir)))
 
 
 def cc_only_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that are only ever copied, never addressed directly, with how
+    often."""
     return R.cc_only_recipients(R.all_recipients(messages(spark, tables_dir)))
 
 
 def invalid_recipient_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality report: list entries that fail address validation, with
+    occurrences and messages."""
     return R.invalid_recipient_entries(R.recipient_entries(messages(spark, tables_dir)))
 
 
 def recipients_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, zeros included: valid To entries, valid CC entries and rejected
+    entries."""
     return R.recipients_per_message(messages(spark, tables_dir))
 
 
 def recipient_mailbox_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: distinct mailboxes and messages listing it, beside its score."""
     return R.recipient_mailbox_reach(R.all_recipients(messages(spark, tables_dir), keep=["mailbox"]))
 
 
 def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored addresses that are one mailbox written differently (case, angle
+    brackets), grouped."""
     return R.address_variants(R.address_scores(R.all_recipients(messages(spark, tables_dir))))
 
 
 def top_recipients_by_mailbox(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The 10 highest-scoring recipients within each mailbox folder."""
     rec = R.all_recipients(messages(spark, tables_dir), keep=["mailbox"])
     scores = rec.groupBy("mailbox", "address").agg(F.sum("weight").alias("score"))
     return R.ranked_within(scores, ["mailbox"], k)

@@ -16,14 +16,17 @@ from mailstats.sources.files import build_messages
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a table's Parquet data inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def message_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw file table of a tables folder."""
     return read_table(spark, tables_dir, "message_files")
 
 

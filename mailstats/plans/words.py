@@ -11,38 +11,51 @@ from mailstats.sources.files import scan_lines as _scan_lines
 
 
 def strip_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's body: the text after the end-of-headers marker line."""
     return W.strip_headers(messages(spark, tables_dir))
 
 
 def strip_quoted_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each body with quoted reply banners and quoted header fields removed, the
+    quoted prose kept."""
     return W.strip_quoted_headers(messages(spark, tables_dir))
 
 
 def letter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every letter token of every body with its position and length, case kept."""
     return W.letter_tokens(messages(spark, tables_dir))
 
 
 def whitespace_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every white-space separated piece of every body, punctuation attached."""
     return W.whitespace_tokens(messages(spark, tables_dir))
 
 
 def word_char_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct token (the empty token included): occurrences and characters
+    contributed."""
     return W.word_char_totals(W.letter_tokens(messages(spark, tables_dir)))
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total token characters and total tokens (empty tokens included) of the
+    corpus."""
     return W.token_totals(W.message_word_length(messages(spark, tables_dir)))
 
 
 def pooled_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average characters per token, pooled over every token of the corpus."""
     return W.pooled_word_length(W.message_word_length(messages(spark, tables_dir)))
 
 
 def message_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: token characters, tokens and their ratio."""
     return W.message_word_length(messages(spark, tables_dir))
 
 
 def corpus_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus word length as a mean of per-message averages (a message without
+    tokens counts 0)."""
     return W.corpus_word_length(W.message_word_length(messages(spark, tables_dir)))
 
 
@@ -55,45 +68,59 @@ def corpus_word_length_line_mode(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def words_only_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-length figures counting only tokens that pass the word rule, so empty
+    tokens drop out."""
     per_message = W.message_word_length(messages(spark, tables_dir), words_only=True)
     return W.word_length_summary(per_message).select(
         "n_tokens", "n_chars", "pooled_word_length", "mean_word_length")
 
 
 def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, the words of its full text by the word rule."""
     return W.message_word_counts(messages(spark, tables_dir))
 
 
 def hyphenated_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, words of the stripped body where hyphenated words count and
+    numbers do not."""
     return W.stripped_word_counts(messages(spark, tables_dir), P.HYPHENATED_WORD)
 
 
 def avg_words_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average email length in words, headers and quoted reply headers excluded."""
     return W.avg_words_per_message(messages(spark, tables_dir))
 
 
 def longest_messages(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The 100 longest messages by word count, with mailbox and path."""
     return W.longest_messages(messages(spark, tables_dir), k)
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """The 1000 most frequent non-empty tokens, with the messages containing each."""
     return W.word_frequencies(W.letter_tokens(messages(spark, tables_dir)), k)
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens of each length the corpus has."""
     return W.word_length_histogram(W.letter_tokens(messages(spark, tables_dir)))
 
 
 def quoted_text_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mailbox, the share of body characters that quoted reply banners and
+    headers take."""
     return W.quoted_text_share(messages(spark, tables_dir))
 
 
 def word_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mailbox, approximate median and 90th percentile of per-message average
+    word length."""
     per_message = W.message_word_length(messages(spark, tables_dir), keep=["mailbox"])
     return W.word_length_quantiles(per_message)
 
 
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every message with its number, for line-at-a-time processing."""
     return _scan_lines(messages(spark, tables_dir))
 
 

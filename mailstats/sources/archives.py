@@ -92,9 +92,11 @@ def unpack_archives(opened: DataFrame) -> DataFrame:
 
 
 def archive_member_counts(opened: DataFrame) -> DataFrame:
+    """Per readable archive: file members and eligible members."""
     return opened.where(F.col("kind") == "summary").select(
         "archive_id", "folder", "n_members", "n_messages")
 
 
 def unreadable_archives(opened: DataFrame) -> DataFrame:
+    """Archives that could not be opened, with the error."""
     return opened.where(F.col("kind") == "error").select("archive_id", "folder", "error")

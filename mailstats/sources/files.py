@@ -70,6 +70,8 @@ def with_superseded_flag(files: DataFrame) -> DataFrame:
 
 def eligible(path, length, extensions=P.EXTENSIONS, max_bytes=P.MAX_BYTES,
              any_case_extension=None):
+    """The message rule on a file: accepted extension, 1 to ``max_bytes`` bytes, no
+    hidden path segment."""
     ext = T.has_extension(path, extensions)
     if any_case_extension is not None:
         ext = F.when(any_case_extension, T.has_extension(path, extensions, any_case=True)).otherwise(ext)

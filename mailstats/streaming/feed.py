@@ -162,6 +162,7 @@ def run_changelog(spark: SparkSession, feed_path: str, out_dir: str,
 
 
 def read_changes(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The changelog read as a stream."""
     return spark.readStream.schema(spark.read.parquet(changes_path).schema).parquet(changes_path)
 
 
@@ -241,6 +242,7 @@ def running_recipient_scores(changes: DataFrame) -> DataFrame:
 
 
 def running_word_length(changes: DataFrame) -> DataFrame:
+    """Running messages, token characters, tokens and sum of per-message ratios."""
     ratio = F.coalesce(T.safe_ratio(F.col("n_chars"), F.col("n_tokens")), F.lit(0.0))
     return changes.agg(
         F.sum("sign").alias("n_messages"),
@@ -251,6 +253,7 @@ def running_word_length(changes: DataFrame) -> DataFrame:
 
 
 def running_mailbox_volume(changes: DataFrame) -> DataFrame:
+    """Running kept deliveries per mailbox and UTC hour of arrival."""
     hour = T.utc_hour(F.timestamp_micros("received_us"))
     return changes.groupBy("mailbox", hour.alias("hour")).agg(F.sum("sign").alias("n_messages"))
 
