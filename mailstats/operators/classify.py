@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailstats.functions import text as T
+from mailstats.operators.joins import join_checked
 
 HOLDOUT_SHARE = 0.25
 NUM_FEATURES = 1 << 18
@@ -71,7 +72,9 @@ def train_personal_classifier(messages: DataFrame, tags: DataFrame,
     accuracy on the hold-out.  The hold-out boundary is an approximate
     quantile (1% rank error) of the split hash over labelled messages, so
     its share is within one point of ``holdout_share``."""
-    labelled = _features(messages).join(message_labels(tags), "msg_id").withColumn(
+    # Labels cover a small share of messages: broadcast them after a size
+    # check so message bodies are not shuffled to meet them.
+    labelled = join_checked(_features(messages), message_labels(tags), "msg_id", "inner").withColumn(
         "y", F.col("label").cast("double"))
     cut = labelled.approxQuantile("split_key", [holdout_share], 0.01)
     if not cut:
