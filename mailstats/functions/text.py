@@ -159,10 +159,12 @@ def letter_token_count(body: Column, keep_hyphens: bool = False) -> Column:
 
 
 def letter_char_count(body: Column, keep_hyphens: bool = False) -> Column:
-    """Sum of letter-token lengths: the number of token characters."""
+    """Sum of letter-token lengths: the number of token characters.  Counted
+    with ``regexp_count`` rather than by deleting separators, which is
+    several times slower on long bodies."""
     if keep_hyphens:
         return F.length(F.array_join(F.regexp_extract_all(body, F.lit(P.HYPHENATED_TOKEN), 0), "")).cast("long")
-    return F.length(F.regexp_replace(body, P.TOKEN_SEPARATOR, "")).cast("long")
+    return F.regexp_count(body, F.lit(P.TOKEN_CHAR)).cast("long")
 
 
 def whitespace_tokens(text: Column) -> Column:

@@ -34,12 +34,13 @@ MIN_SIMILARITY = 0.8
 
 
 def token_sets(messages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
-    """Sorted distinct non-empty letter tokens, ASCII-lower-cased.  Every
-    separator run becomes one space first, so only ASCII letters and
-    ``{ | } ?`` remain and ``lower`` is exactly ASCII lower-casing; the rest
-    are native array functions."""
+    """Sorted distinct non-empty letter tokens, ASCII-lower-cased.  The
+    tokens are extracted, joined with spaces and lower-cased as one string:
+    they hold only ASCII letters and ``{ | } ?``, so ``lower`` is exactly
+    ASCII lower-casing; the rest are native array functions."""
     body = T.strip_headers(F.col("text"))
-    words = F.split(F.lower(F.regexp_replace(body, P.TOKEN_SEPARATOR, " ")), " ")
+    runs = F.regexp_extract_all(body, F.lit(P.LETTER_TOKEN), 0)
+    words = F.split(F.lower(F.array_join(runs, " ")), " ")
     distinct = F.array_sort(F.array_distinct(F.array_remove(words, "")))
     return messages.select("msg_id", distinct.alias("tokens")).where(F.size("tokens") >= min_tokens)
 
