@@ -18,21 +18,32 @@ def message_summary(messages: DataFrame) -> DataFrame:
     """Per message: path, average word length and a map from address to
     its summed weight (empty when it has no valid entries).
 
-    Scores are summed per (message, address) and gathered per message into
-    a map sorted by address; a message's map is bounded by its own list
-    length.  The narrow per-message columns are joined back by msg_id."""
+    Each message's list lines are split into entries without lambdas; every
+    message keeps at least one row (an empty line gives one empty piece),
+    with a NULL address for an invalid or empty entry.  Weights are summed
+    per (message, address) and gathered per message
+    into a map sorted by address, with path and average carried along, so
+    there is no join back to the messages.  A message's map is bounded by
+    its own list length."""
     body = T.strip_headers(F.col("text"))
-    base = messages.select(
+    lines = messages.select(
         "msg_id", "path",
-        T.safe_ratio(T.letter_char_count(body), T.letter_token_count(body)).alias("avg_word_length"))
-    maps = (
-        R.message_recipient_scores(R.all_recipients(messages))
-        .groupBy("msg_id")
-        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("address", "score")))).alias("scores"))
-    )
-    empty = F.create_map().cast("map<string,double>")
-    return base.join(maps, "msg_id", "left").select(
-        "msg_id", "path", "avg_word_length", F.coalesce(F.col("scores"), empty).alias("scores"))
+        T.safe_ratio(T.letter_char_count(body), T.letter_token_count(body)).alias("avg_word_length"),
+        F.inline(T.field_lines(F.col("text"))))
+    pieces = lines.select("msg_id", "path", "avg_word_length", "field",
+                          F.explode(T.split_entries(F.col("line"))).alias("entry"))
+    valid = T.is_valid_address(F.col("entry"))
+    rows = pieces.select(
+        "msg_id", "path", "avg_word_length",
+        F.when(valid, T.address_of(F.col("entry"))).alias("address"),
+        F.when(valid, T.field_weight(F.col("field"))).alias("weight"))
+    per_address = rows.groupBy("msg_id", "address").agg(
+        F.first("path").alias("path"), F.first("avg_word_length").alias("avg_word_length"),
+        F.sum("weight").alias("score"))
+    pairs = F.array_sort(F.collect_list(F.when(F.col("address").isNotNull(), F.struct("address", "score"))))
+    return per_address.groupBy("msg_id").agg(
+        F.first("path").alias("path"), F.first("avg_word_length").alias("avg_word_length"),
+        F.map_from_entries(pairs).alias("scores"))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:

@@ -172,16 +172,19 @@ def word_length_histogram(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("length").agg(F.count(F.lit(1)).alias("n_tokens"))
 
 
-def word_frequencies(tokens: DataFrame, k: int = 1000) -> DataFrame:
+def word_frequencies(messages: DataFrame, k: int = 1000, marker: str = P.HEADER_END_MARKER) -> DataFrame:
     """Top ``k`` non-empty tokens by occurrences, with distinct messages.
-    The distinct-message count rolls up from a (token, msg_id) aggregate."""
-    per_msg = (
-        tokens.where(F.col("token") != "")
-        .groupBy("token", "msg_id").agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = per_msg.groupBy("token").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_messages"))
-    return ranked(totals, k, score_col="n", key_col="token", position_col="rank",
-                  extra=["n_messages"])
+
+    Each message's tokens are sorted in place, so a token's first occurrence
+    in the message is where it differs from its predecessor; occurrences and
+    messages then come from a single aggregate by token, whose partial step
+    leaves one row per token per task before the shuffle."""
+    runs = F.array_sort(F.regexp_extract_all(T.strip_headers(F.col("text"), marker), F.lit(P.LETTER_TOKEN), 0))
+    rows = messages.select(runs.alias("t")).select("t", F.posexplode("t").alias("i", "token"))
+    first = (F.col("i") == 0) | (F.element_at("t", F.col("i")) != F.col("token"))
+    totals = rows.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n_messages"))
+    return ranked(totals, k, score_col="n", key_col="token", position_col="rank", extra=["n_messages"])
 
 
 def message_word_counts(messages: DataFrame, text_col: str = "text",

@@ -98,7 +98,7 @@ def longest_messages(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 def word_frequencies(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     """The 1000 most frequent non-empty tokens, with the messages containing each."""
-    return W.word_frequencies(W.letter_tokens(messages(spark, tables_dir)), k)
+    return W.word_frequencies(messages(spark, tables_dir), k)
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
