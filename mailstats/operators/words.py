@@ -175,13 +175,16 @@ def word_length_histogram(tokens: DataFrame) -> DataFrame:
 def word_frequencies(messages: DataFrame, k: int = 1000, marker: str = P.HEADER_END_MARKER) -> DataFrame:
     """Top ``k`` non-empty tokens by occurrences, with distinct messages.
 
-    Each message's tokens are sorted in place, so a token's first occurrence
-    in the message is where it differs from its predecessor; occurrences and
+    Each message's tokens are sorted in place and zipped with the array
+    shifted by one, so a token's first occurrence in the message is where it
+    differs from its predecessor (linear, no lambdas); occurrences and
     messages then come from a single aggregate by token, whose partial step
     leaves one row per token per task before the shuffle."""
     runs = F.array_sort(F.regexp_extract_all(T.strip_headers(F.col("text"), marker), F.lit(P.LETTER_TOKEN), 0))
-    rows = messages.select(runs.alias("t")).select("t", F.posexplode("t").alias("i", "token"))
-    first = (F.col("i") == 0) | (F.element_at("t", F.col("i")) != F.col("token"))
+    sorted_runs = messages.select(runs.alias("t"))
+    previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), F.col("t")), 1, F.size("t"))
+    rows = sorted_runs.select(F.inline(F.arrays_zip(F.col("t").alias("token"), previous.alias("prev"))))
+    first = F.col("prev").isNull() | (F.col("prev") != F.col("token"))
     totals = rows.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n_messages"))
     return ranked(totals, k, score_col="n", key_col="token", position_col="rank", extra=["n_messages"])

@@ -19,6 +19,8 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 # file lets one task read a few hundred files of a directory scan.
 SMALL_FILE_OPEN_COST = 256 * 1024
 
+LOCAL_DRIVER_MEMORY = "16g"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "mailstats") -> SparkSession:
@@ -27,9 +29,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     no web UI.  Clusters
     should size ``spark.sql.shuffle.partitions`` to the data (about one
     partition per 128-256 MB of shuffle) and keep AQE on."""
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task; Spark's 1 GB default
+        # heap makes long runs spend their time in garbage collection.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
