@@ -178,20 +178,17 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 def top_senders(messages: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` senders with most messages (sender as in
     :func:`sender_recipient_edges`), with their distinct valid recipients.
-    Message counts are a hash aggregate by sender; distinct recipients roll
-    up from a (sender, address) aggregate, so a prolific sender is folded
-    map-side."""
+    One scan: per sender, messages and distinct recipients come from the
+    same two-level aggregate (see
+    :func:`mailstats.operators.corpus.group_figures`), whose partial steps
+    fold a prolific sender on each task."""
+    from mailstats.operators.corpus import group_figures
     from mailstats.operators.recipients import ranked
 
-    with_sender = messages.select("msg_id", "text", T.sender_of(F.col("text")).alias("sender")).where(
+    with_sender = messages.select("text", T.sender_of(F.col("text")).alias("sender")).where(
         F.col("sender").isNotNull())
-    sent = with_sender.groupBy("sender").agg(F.count(F.lit(1)).alias("n_messages"))
-    reached = (
-        R.all_recipients(with_sender, keep=["sender"])
-        .groupBy("sender", "address").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("sender").agg(F.count(F.lit(1)).alias("n_recipients"))
-    )
-    top = ranked(sent, k, score_col="n_messages", key_col="sender")
-    return top.join(reached, "sender", "left").select(
-        "position", "sender", "n_messages",
-        F.coalesce(F.col("n_recipients"), F.lit(0)).cast("long").alias("n_recipients"))
+    per_sender = group_figures(with_sender, ["sender"])
+    top = ranked(per_sender.select("sender", F.col("n_messages").cast("long").alias("n_messages"),
+                                   F.col("n_recipients").cast("long").alias("n_recipients")),
+                 k, score_col="n_messages", key_col="sender", extra=["n_recipients"])
+    return top.select("position", "sender", "n_messages", "n_recipients")
