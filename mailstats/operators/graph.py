@@ -34,22 +34,19 @@ def co_recipient_pairs(messages: DataFrame, min_messages: int = 2) -> DataFrame:
     """Pairs of distinct addresses listed on the same message, with the
     number of messages, kept when found on at least ``min_messages``.
 
-    Each message's distinct addresses are sorted and its pairs generated
-    from that array in place, so pairs never go through a join; the pair
-    count is a partial-then-final aggregate."""
+    Each message's distinct addresses are sorted; exploding the array with
+    positions and then the slice after each position yields every pair
+    a < b of the message in generated code, without a join.  The pair count
+    is a partial-then-final aggregate."""
     addrs = F.array_sort(F.array_distinct(F.transform(
         F.filter(T.recipient_entry_array(F.col("text")), lambda e: T.is_valid_address(e["entry"])),
         lambda e: T.address_of(e["entry"]))))
-    per_msg = messages.select("msg_id", addrs.alias("a")).where(F.size("a") >= 2)
-    n = F.size("a")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(
-            F.slice(F.col("a"), i + 1, n - i),
-            lambda b: F.struct(F.element_at(F.col("a"), i).alias("address_a"), b.alias("address_b")))))
+    per_msg = messages.select(addrs.alias("a")).where(F.size("a") >= 2)
+    firsts = per_msg.select("a", F.posexplode("a").alias("i", "address_a"))
+    pairs = firsts.select(
+        "address_a", F.explode(F.slice("a", F.col("i") + 2, F.size("a") - F.col("i") - 1)).alias("address_b"))
     return (
-        per_msg.select(F.inline(pairs))
-        .groupBy("address_a", "address_b").agg(F.count(F.lit(1)).alias("n_messages"))
+        pairs.groupBy("address_a", "address_b").agg(F.count(F.lit(1)).alias("n_messages"))
         .where(F.col("n_messages") >= min_messages)
     )
 
