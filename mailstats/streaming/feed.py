@@ -34,6 +34,9 @@ from mailstats.functions import text as T
 from mailstats.session import ship_package
 
 LATE_AFTER = "48 hours"
+# Files of the feed table read per micro-batch; an ``availableNow`` run over
+# a large backlog is split into batches of this size.
+FILES_PER_TRIGGER = 1000
 LATE_AFTER_SECONDS = 48 * 3600
 
 IDENTITY = ["message_key", "keyless_delivery"]
@@ -58,7 +61,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_feed_stream(spark: SparkSession, feed_path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """The feed table as a stream.  A table stored as one Parquet file is
     read through a glob of itself, since the file source lists folders."""
     schema = spark.read.parquet(feed_path).schema
@@ -144,7 +147,7 @@ def feed_changelog(feed_stream: DataFrame) -> DataFrame:
 
 
 def run_changelog(spark: SparkSession, feed_path: str, out_dir: str,
-                  max_files_per_trigger: int | None = None) -> str:
+                  max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> str:
     """Stage one: process everything available in the feed into the
     changelog at ``out_dir``/changes, resuming from ``out_dir``/checkpoints.
     Returns the changelog path."""
@@ -161,9 +164,14 @@ def run_changelog(spark: SparkSession, feed_path: str, out_dir: str,
     return changes
 
 
-def read_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The changelog read as a stream."""
-    return spark.readStream.schema(spark.read.parquet(changes_path).schema).parquet(changes_path)
+def read_changes(spark: SparkSession, changes_path: str,
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """The changelog read as a stream, at most ``max_files_per_trigger``
+    files per micro-batch."""
+    reader = spark.readStream.schema(spark.read.parquet(changes_path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(changes_path)
 
 
 def kept_messages(changes: DataFrame) -> DataFrame:
