@@ -1 +1 @@
-
+"""DataFrame-to-DataFrame operators: recipients, words, reports, graph, duplicates, classifier."""

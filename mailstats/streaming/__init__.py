@@ -1 +1 @@
-
+"""The live delivery feed as Structured Streaming jobs."""
