@@ -576,3 +576,14 @@ def test_distinct_estimate_within_bound(spark, data_dir):
     exact = recipients.distinct_recipients(spark, tables).first()[0]
     estimate = recipients.approx_distinct_recipients(spark, tables).first()[0]
     assert abs(estimate - exact) <= 0.03 * exact
+
+
+def test_classifier_holdout_accuracy(spark, data_dir):
+    from mailstats.operators import classify as K
+    from mailstats.plans.tables import messages, read_table
+
+    tables = f"{data_dir}/sf0.1"
+    trained = K.train_personal_classifier(messages(spark, tables), read_table(spark, tables, "message_tags"))
+    labelled = trained.n_holdout + trained.n_train
+    assert trained.n_holdout >= 0.2 * labelled
+    assert trained.holdout_accuracy >= 0.85
