@@ -63,6 +63,10 @@ QUOTED = (
     r"|\s*(?:From:|To:|Cc:|Bcc:|Sent:|Subject:).*"
 )
 
+# A quoted-reply banner line: a line holding "--", then "Original Message",
+# then "--" again.  Lines end at LF only.
+BANNER_LINE = r"(?:\A|\n)[^\n]*--[^\n]*Original Message[^\n]*--"
+
 # File eligibility: accepted extensions (case-sensitive), the size limit in
 # bytes, and path segments that mark hidden or scratch files.
 EXTENSIONS = (".txt", ".eml")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailstats.functions import patterns as P
 from mailstats.functions import text as T
 from mailstats.operators import recipients as R
 
@@ -131,6 +132,27 @@ def mailbox_activity_by_month(messages: DataFrame) -> DataFrame:
         F.col("n_recipients").cast("long").alias("n_recipients"))
 
 
+def reply_depth(text):
+    """Number of quoted-reply banner lines in a message's body: how many
+    earlier messages it quotes."""
+    return F.regexp_count(T.strip_headers(text), F.lit(P.BANNER_LINE)).cast("long")
+
+
+def reply_chains(messages: DataFrame) -> DataFrame:
+    """Per mailbox: messages, messages quoting at least one earlier message,
+    their share, the deepest quoting and the quoted blocks in total.  One
+    hash aggregate over per-message counts, partial before the shuffle."""
+    depth = messages.select("mailbox", reply_depth(F.col("text")).alias("d"))
+    return depth.groupBy("mailbox").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(F.col("d") > 0, 1)).alias("n_replies"),
+        F.max("d").alias("max_depth"),
+        F.sum("d").alias("quoted_blocks"),
+    ).select("mailbox", "n_messages", "n_replies",
+             (F.col("n_replies") / F.col("n_messages")).alias("reply_share"),
+             "max_depth", "quoted_blocks")
+
+
 def sample_messages_by_mailbox(messages: DataFrame, per_mailbox: int = 50,
                                seed: int = 17) -> DataFrame:
     """Up to ``per_mailbox`` messages per mailbox, uniformly without

@@ -165,6 +165,11 @@ def mailbox_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.mailbox_activity_by_month(messages(spark, tables_dir))
 
 
+def reply_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mailbox, how much of its mail quotes earlier messages, and how deeply."""
+    return C.reply_chains(messages(spark, tables_dir))
+
+
 def sample_messages_by_mailbox(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
     """A reproducible stratified random sample of up to 50 messages per mailbox for
     review."""
@@ -307,3 +312,12 @@ MAILBOX_ACTIVITY_BY_MONTH_SQL = MESSAGE_VIEWS_SQL + """, dated AS (
 SELECT d.mailbox, d.month, count(DISTINCT d.msg_id) AS n_messages, count(DISTINCT r.address) AS n_recipients
 FROM dated d LEFT JOIN recipients r ON r.msg_id = d.msg_id
 GROUP BY d.mailbox, d.month"""
+REPLY_CHAINS_SQL = MESSAGE_VIEWS_SQL + """, depths AS (
+  SELECT mailbox, CAST(len(regexp_extract_all(body, '(?:^|\\n)[^\\n]*--[^\\n]*Original Message[^\\n]*--'))
+                       AS BIGINT) AS d
+  FROM bodies
+)
+SELECT mailbox, count(*) AS n_messages, count(*) FILTER (WHERE d > 0) AS n_replies,
+       CAST(count(*) FILTER (WHERE d > 0) AS DOUBLE) / count(*) AS reply_share,
+       max(d) AS max_depth, CAST(sum(d) AS BIGINT) AS quoted_blocks
+FROM depths GROUP BY mailbox"""

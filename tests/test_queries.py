@@ -587,3 +587,15 @@ def test_classifier_holdout_accuracy(spark, data_dir):
     labelled = trained.n_holdout + trained.n_train
     assert trained.n_holdout >= 0.2 * labelled
     assert trained.holdout_accuracy >= 0.85
+
+
+def test_reply_chains(spark, tables, msgs):
+    import re
+
+    banner = re.compile(r"--[^\n]*Original Message[^\n]*--")
+    per_box = collections.defaultdict(list)
+    for m in msgs:
+        per_box[m["mailbox"]].append(sum(1 for line in M.body(m["text"]).split("\n") if banner.search(line)))
+    assert rows_of(corpus.reply_chains(spark, tables)) == rows(
+        (b, len(d), sum(1 for x in d if x), sum(1 for x in d if x) / len(d), max(d), sum(d))
+        for b, d in per_box.items())

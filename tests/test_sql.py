@@ -21,6 +21,7 @@ CASES = {
     "duplicate_messages": (corpus.duplicate_messages, corpus.DUPLICATE_MESSAGES_SQL),
     "mailbox_profile": (corpus.mailbox_profile, corpus.MAILBOX_PROFILE_SQL),
     "mailbox_activity_by_month": (corpus.mailbox_activity_by_month, corpus.MAILBOX_ACTIVITY_BY_MONTH_SQL),
+    "reply_chains": (corpus.reply_chains, corpus.REPLY_CHAINS_SQL),
     "corpus_report": (corpus.corpus_report, corpus.CORPUS_REPORT_SQL),
     "recipient_entries": (recipients.recipient_entries, recipients.RECIPIENT_ENTRIES_SQL),
     "all_recipients": (recipients.all_recipients, recipients.ALL_RECIPIENTS_SQL),
