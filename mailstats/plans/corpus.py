@@ -205,8 +205,8 @@ def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
                   k: int = 100) -> DataFrame:
     """The main job: top ``k`` recipients, corpus word length and run summary.
 
-    Messages are scanned once into a narrow per-message table (valid
-    recipient structs and the two token counts), kept on executors with
+    Messages are scanned once into a narrow per-message table (the To and
+    CC list lines and the two token counts), kept on executors with
     memory-and-disk persistence; the ranking and the word-length figure are
     both computed from it.  Result tables are written as Parquet and the
     printed report as one text file, and the ranking is returned as read
@@ -219,12 +219,14 @@ def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
     body = T.strip_headers(F.col("text"))
     narrow = msgs.select(
         "msg_id",
-        F.filter(T.recipient_entry_array(F.col("text")), lambda e: T.is_valid_address(e["entry"])).alias("entries"),
+        T.field_lines(F.col("text")).alias("lists"),
         T.letter_char_count(body).alias("n_chars"),
         T.letter_token_count(body).alias("n_tokens"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rec = narrow.select("msg_id", F.inline("entries")).select(
+        lines = narrow.select("msg_id", F.inline("lists"))
+        entries = lines.select("msg_id", "field", F.posexplode(T.split_entries(F.col("line"))).alias("pos", "entry"))
+        rec = entries.where(T.is_valid_address(F.col("entry"))).select(
             "msg_id", "field", "pos", T.address_of(F.col("entry")).alias("address"),
             T.field_weight(F.col("field")).alias("weight"))
         top = R.top_recipients(rec, k)
