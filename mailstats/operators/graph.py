@@ -88,17 +88,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     star around its smallest node in O(log^2 n) rounds, independent of the
     graph's diameter.  Every step is a partial-then-final min aggregate by
     node and a join back; a hub with millions of neighbours is folded map-side
-    and its join side split by AQE.  Each round is checkpointed, and rounds
-    stop when a round leaves the edge set unchanged."""
+    and its join side split by AQE.  Each round's edge set is checkpointed
+    once, and rounds stop when a round leaves it unchanged."""
+
+    def canonical(df):
+        return df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    e = _checkpointed(e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    e = _checkpointed(canonical(e))
+    n_edges = e.count()
     for _ in range(max_rounds):
-        nxt = _checkpointed(_small_star(_checkpointed(_large_star(e))))
-        nxt = _checkpointed(nxt.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0:
-            e = nxt
+        nxt = _checkpointed(canonical(_small_star(_large_star(e))))
+        n_next = nxt.count()
+        # Two distinct edge sets of equal size are equal when one has
+        # nothing the other lacks.
+        unchanged = n_next == n_edges and nxt.exceptAll(e).limit(1).count() == 0
+        e, n_edges = nxt, n_next
+        if unchanged:
             break
-        e = nxt
     # Each component is now a star around its smallest node.
     centre = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
