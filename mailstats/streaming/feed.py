@@ -106,11 +106,19 @@ def _int(v):
     return None if v is None else int(v)
 
 
+_CHANGE_COLUMNS = ["sign", "delivery_id", "message_key", "keyless_delivery", "mailbox", "sent_us",
+                   "received_us", "text", "n_chars", "n_tokens", "late", "addresses", "weights"]
+
+
 def keep_earliest(key, pdfs, state):
     """Stateful step per identity: emit the newly kept delivery (+1) and,
-    when it replaces an earlier-kept one, that one's features (-1)."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["received_us", "delivery_id"], kind="mergesort")
+    when it replaces an earlier-kept one, that one's features (-1).  Most
+    identities arrive once, so the single-row case skips concatenation and
+    sorting."""
+    parts = list(pdfs)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.sort_values(["received_us", "delivery_id"], kind="mergesort")
     best = pdf.iloc[0]
     rank = (int(best["received_us"]), int(best["delivery_id"]))
     rows = []
@@ -118,25 +126,17 @@ def keep_earliest(key, pdfs, state):
         old = state.get
         if rank >= (old[0], old[1]):
             return
-        rows.append({
-            "sign": -1, "delivery_id": old[1], "message_key": key[0], "keyless_delivery": _int(key[1]),
-            "mailbox": old[2], "sent_us": _int(old[3]), "received_us": old[0], "text": None,
-            "n_chars": old[4], "n_tokens": old[5], "late": old[6],
-            "addresses": json.loads(old[7]), "weights": json.loads(old[8]),
-        })
+        rows.append([-1, old[1], key[0], _int(key[1]), old[2], _int(old[3]), old[0], None,
+                     old[4], old[5], old[6], json.loads(old[7]), json.loads(old[8])])
     addresses = [str(a) for a in best["addresses"]]
     weights = [float(w) for w in best["weights"]]
-    rows.append({
-        "sign": 1, "delivery_id": rank[1], "message_key": _none(best["message_key"]),
-        "keyless_delivery": _int(best["keyless_delivery"]), "mailbox": _none(best["mailbox"]),
-        "sent_us": _int(best["sent_us"]), "received_us": rank[0], "text": best["text"],
-        "n_chars": int(best["n_chars"]), "n_tokens": int(best["n_tokens"]), "late": bool(best["late"]),
-        "addresses": addresses, "weights": weights,
-    })
+    rows.append([1, rank[1], _none(best["message_key"]), _int(best["keyless_delivery"]),
+                 _none(best["mailbox"]), _int(best["sent_us"]), rank[0], best["text"],
+                 int(best["n_chars"]), int(best["n_tokens"]), bool(best["late"]), addresses, weights])
     state.update((rank[0], rank[1], _none(best["mailbox"]), _int(best["sent_us"]),
                   int(best["n_chars"]), int(best["n_tokens"]), bool(best["late"]),
                   json.dumps(addresses), json.dumps(weights)))
-    yield pd.DataFrame(rows)
+    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
 
 
 def feed_changelog(feed_stream: DataFrame) -> DataFrame:
