@@ -93,14 +93,17 @@ def test_word_length_and_volume(spark, scratch):
     out_dir = os.path.join(scratch, "out")
     for i in range(3):
         write_batch(spark, feed_dir, i)
-    changes = S.run_changelog(spark, feed_dir, out_dir, max_files_per_trigger=2)
-    S.run_aggregate(S.running_word_length(S.read_changes(spark, changes)), out_dir, "sums")
+    # One file per trigger: delivery 4 replaces delivery 1 a batch later, so
+    # the sums and the volume must take delivery 1 back out.
+    changes = S.run_changelog(spark, feed_dir, out_dir, max_files_per_trigger=1)
+    S.run_aggregate(S.running_word_length(S.read_changes(spark, changes, max_files_per_trigger=1)), out_dir, "sums")
     row = S.latest_result(spark, out_dir, "sums").first()
     bodies = ["hello world", "see you", "no key", "keyless", "late one"]
     assert row.n_messages == 5
     assert row.n_chars == sum(len(b.replace(" ", "")) for b in bodies)
     assert row.n_tokens == sum(len(b.split()) for b in bodies)
-    S.run_aggregate(S.running_mailbox_volume(S.read_changes(spark, changes)), out_dir, "volume")
+    S.run_aggregate(S.running_mailbox_volume(S.read_changes(spark, changes, max_files_per_trigger=1)),
+                    out_dir, "volume")
     vol = S.latest_result(spark, out_dir, "volume").where("n_messages > 0")
     got = sorted((r.mailbox or "", r.n_messages) for r in vol.collect())
     assert got == [("", 1), ("box-a", 1), ("box-b", 2), ("box-c", 1)]
