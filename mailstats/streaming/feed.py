@@ -110,11 +110,22 @@ _CHANGE_COLUMNS = ["sign", "delivery_id", "message_key", "keyless_delivery", "ma
                    "received_us", "text", "n_chars", "n_tokens", "late", "addresses", "weights"]
 
 
-def keep_earliest(key, pdfs, state):
+def _expire_after(state, pdf, ttl_ms):
+    """Event-time expiry: the identity is forgotten ``ttl_ms`` after the
+    latest arrival seen for it (never before the current watermark)."""
+    latest_ms = int(pdf["received_us"].max()) // 1000
+    state.setTimeoutTimestamp(max(latest_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
+
+
+def keep_earliest(key, pdfs, state, ttl_ms: int | None = None):
     """Stateful step per identity: emit the newly kept delivery (+1) and,
     when it replaces an earlier-kept one, that one's features (-1).  Most
     identities arrive once, so the single-row case skips concatenation and
-    sorting."""
+    sorting.  With ``ttl_ms`` the identity expires that long (event time)
+    after its latest arrival."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     parts = list(pdfs)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     if len(pdf) > 1:
@@ -125,6 +136,8 @@ def keep_earliest(key, pdfs, state):
     if state.exists:
         old = state.get
         if rank >= (old[0], old[1]):
+            if ttl_ms:
+                _expire_after(state, pdf, ttl_ms)
             return
         rows.append([-1, old[1], key[0], _int(key[1]), old[2], _int(old[3]), old[0], None,
                      old[4], old[5], old[6], json.loads(old[7]), json.loads(old[8])])
@@ -136,25 +149,47 @@ def keep_earliest(key, pdfs, state):
     state.update((rank[0], rank[1], _none(best["mailbox"]), _int(best["sent_us"]),
                   int(best["n_chars"]), int(best["n_tokens"]), bool(best["late"]),
                   json.dumps(addresses), json.dumps(weights)))
+    if ttl_ms:
+        _expire_after(state, pdf, ttl_ms)
     yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
 
 
-def feed_changelog(feed_stream: DataFrame) -> DataFrame:
-    """The retractable changelog of kept deliveries."""
+def feed_changelog(feed_stream: DataFrame, state_ttl_ms: int | None = None,
+                   arrival_slack: str = "1 hour") -> DataFrame:
+    """The retractable changelog of kept deliveries.
+
+    By default an identity's state is kept forever, so redeliveries are
+    recognised however late they come.  ``state_ttl_ms`` bounds the state
+    instead: an identity expires that long after its latest arrival, in
+    event time (a watermark on ``received_at`` that trails the latest arrival
+    by ``arrival_slack``), and a delivery of it arriving later is kept again.
+    Deliveries older than the watermark are dropped by the watermark, so the
+    slack must cover how far out of order arrivals come."""
     ship_package(feed_stream.sparkSession)
-    return feed_features(feed_stream).groupBy(*IDENTITY).applyInPandasWithState(
-        keep_earliest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    features = feed_features(feed_stream)
+    if state_ttl_ms:
+        features = features.withColumn("received_at", F.timestamp_micros("received_us")) \
+            .withWatermark("received_at", arrival_slack)
+
+        def step(key, pdfs, state):
+            return keep_earliest(key, pdfs, state, state_ttl_ms)
+        timeout = GroupStateTimeout.EventTimeTimeout
+    else:
+        step, timeout = keep_earliest, GroupStateTimeout.NoTimeout
+    return features.groupBy(*IDENTITY).applyInPandasWithState(
+        step, CHANGE_SCHEMA, STATE_SCHEMA, "append", timeout)
 
 
 def run_changelog(spark: SparkSession, feed_path: str, out_dir: str,
-                  max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> str:
+                  max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                  state_ttl_ms: int | None = None) -> str:
     """Stage one: process everything available in the feed into the
     changelog at ``out_dir``/changes, resuming from ``out_dir``/checkpoints.
     Returns the changelog path."""
     ship_package(spark)
     changes = f"{out_dir}/changes"
     query = (
-        feed_changelog(read_feed_stream(spark, feed_path, max_files_per_trigger))
+        feed_changelog(read_feed_stream(spark, feed_path, max_files_per_trigger), state_ttl_ms)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{out_dir}/checkpoints/changes")
         .trigger(availableNow=True)

@@ -118,3 +118,24 @@ def test_feed_path_may_be_a_single_file(spark, scratch):
     stream = S.read_feed_stream(spark, single)
     assert stream.isStreaming
     assert set(stream.columns) >= {"delivery_id", "raw"}
+
+
+def test_optional_state_lifetime(spark, scratch):
+    """With a lifetime, an identity is forgotten once arrivals pass its
+    latest one by that much (event time); a later redelivery is kept again."""
+    hour = 3600 * 1000
+    for ttl, expect_six in ((None, False), (10 * hour, False), (hour, True)):
+        feed_dir = os.path.join(scratch, f"feed-{ttl}")
+        out_dir = os.path.join(scratch, f"out-{ttl}")
+        write_batch(spark, feed_dir, 0)
+        S.run_changelog(spark, feed_dir, out_dir, max_files_per_trigger=1, state_ttl_ms=ttl)
+        # Made-up arrival five hours later moves the watermark past <m2>'s
+        # lifetime of one hour before delivery 6 of <m2> arrives.
+        later = [(8, "box-d", "<m8>", T0, T0 + dt.timedelta(hours=5), "To: q@x.com\nX-ZLID: 8\n\nlater")]
+        pdf = pd.DataFrame(later, columns=["delivery_id", "mailbox", "message_key", "sent_at", "received_at", "raw"])
+        spark.createDataFrame(pdf, SCHEMA).coalesce(1).write.parquet(f"{feed_dir}/part=1")
+        S.run_changelog(spark, feed_dir, out_dir, max_files_per_trigger=1, state_ttl_ms=ttl)
+        write_batch(spark, feed_dir, 2)
+        changes = S.run_changelog(spark, feed_dir, out_dir, max_files_per_trigger=1, state_ttl_ms=ttl)
+        emitted = {r.delivery_id for r in spark.read.parquet(changes).where("sign = 1").collect()}
+        assert (6 in emitted) == expect_six, ttl
