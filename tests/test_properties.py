@@ -79,3 +79,19 @@ def test_address_rule(spark, values):
     got = run(spark, pieces, [T.is_valid_address])
     for piece, (valid,) in zip(pieces, got):
         assert valid == (M.ADDRESS.fullmatch(piece) is not None)
+
+
+BYTE_PIECES = [b"a", b" ", b"\r", b"\n", b"\r\n", b"\xef\xbb\xbf", b"\xc3\xa9", b"\xe2\x82\xac",
+               b"\xf0\x9f\x98\x80", b"\x80", b"\xbf", b"\xc0", b"\xc2", b"\xe0", b"\xe0\xa0", b"\xed\xa0",
+               b"\xf0", b"\xf0\x90", b"\xf4\x90", b"\xf5", b"\xff", b"\\x41"]
+
+# Made-up byte strings for the test, many of them deliberately invalid UTF-8.
+contents = st.lists(st.lists(st.sampled_from(BYTE_PIECES), max_size=30).map(b"".join), min_size=60, max_size=60)
+
+
+@settings(max_examples=4, deadline=None)
+@given(contents)
+def test_decoding(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, b binary")
+    got = [r.t for r in df.select("i", T.decode_text(F.col("b")).alias("t")).orderBy("i").collect()]
+    assert got == [M.decode(v) for v in values]
