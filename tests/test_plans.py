@@ -20,12 +20,20 @@ def test_flagship_plan(spark, small_tables):
     # The content scan receives the eligibility filters ...
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(length,100000\)", text)
     assert re.search(r"PushedFilters: \[[^\]]*StringEndsWith\(path,\.txt\)", text)
-    # ... and the version check reads metadata only.
-    assert "ReadSchema: struct<file_id:bigint,path:string,modified:timestamp>" in text
     # Scores are summed partially before the shuffle.
     assert "partial_sum" in text
 
 
+def test_version_check_reads_metadata_only(spark, small_tables):
+    from mailstats.sources.files import superseded_ids
+
+    files = spark.read.parquet(f"{small_tables}/message_files.parquet")
+    text = formatted(superseded_ids(files))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
+    assert schemas and all("content" not in s for s in schemas)
+    assert "ReadSchema: struct<file_id:bigint,path:string,modified:timestamp>" in text
+
+
 def test_per_message_figures_do_not_shuffle(spark, small_tables):
     files = spark.read.parquet(f"{small_tables}/message_files.parquet")
     msgs = build_messages(files)
