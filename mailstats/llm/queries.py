@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailstats.llm import compression, language, token_counts, transducer
+from mailstats.llm import compression, decontaminate, language, repeats, token_counts, transducer
 from mailstats.llm.units import tokenizer_file
 
 
@@ -12,6 +12,11 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return decontaminate.contamination(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned outside the held-out fold."""
     return language.identify_held_out(read(spark, tables, "documents"))
@@ -22,6 +27,11 @@ def compression_rules(spark: SparkSession, tables: str) -> DataFrame:
     return compression.compression_rules(read(spark, tables, "documents"))
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that remain after earlier passages are removed."""
+    return repeats.repeats_removed(read(spark, tables, "documents"))
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     return token_counts.token_counts(read(spark, tables, "documents"), tokenizer_file())
