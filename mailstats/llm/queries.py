@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailstats.llm import compression, decontaminate, language, repeats, token_counts, transducer
+from mailstats.llm import compression, decontaminate, language, near_copies, repeats, token_counts, transducer
 from mailstats.llm.units import tokenizer_file
 
 
@@ -32,6 +32,11 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return repeats.repeats_removed(read(spark, tables, "documents"))
 
 
+def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_components(read(spark, tables, "documents"))
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     return token_counts.token_counts(read(spark, tables, "documents"), tokenizer_file())
