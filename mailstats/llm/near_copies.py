@@ -1,11 +1,13 @@
 """Near copies: documents whose sets of word shingles are similar enough.
 
 Two documents link when their sets' Jaccard similarity reaches a threshold.
-All shingles stand in one global order, rare ones first.  Sets of similarity
-t share a shingle among the first (1 - t) of each, so only documents with such
-a shingle in common meet.  They are compared in a prefix tree of their ordered
-sets: documents that begin alike share one walk from the root, and a branch is
-left as soon as what remains of it can't reach the needed overlap.
+All shingles stand in one global order, that of their hashes.  Linked sets
+share a shingle among the first few of each, and many among the first third:
+only documents with enough shingles that also begin another set are
+candidates, so a common line or passage alone makes none.  Candidates with a
+first shingle in common are compared in a prefix tree of their ordered sets:
+documents that begin alike share one walk from the root, and a branch is left
+as soon as what remains of it can't reach the needed overlap.
 
 Equal sets are one node from the start, and documents that are already
 connected aren't compared again, so a large group of copies costs about one
@@ -28,10 +30,8 @@ from mailstats.operators.graph import connected_components
 from mailstats.session import materialize, ship_package
 
 SHINGLE, PERCENT = 4, 85
-#: Shingles are ordered by the count of their hash class, of so many.
-CLASSES = 1 << 18
 #: A group of candidates with more sets is compared in blocks of about so many.
-BLOCK = 1500
+BLOCK = 4000
 #: Shingles of a set that are looked up at once while walking the tree.
 STEP = 48
 
@@ -69,55 +69,47 @@ def prefix_size(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def class_counts(size: int):
-    """Per task, how many sets have a shingle of each hash class."""
+def needed_size(n: int, percent: int = PERCENT) -> int:
+    """How many shingles a set of ``n`` shares at least with the first ones of
+    any linked set, among its own first ``prefix_size + needed_size``: for the
+    smallest set that can link with it."""
+    return prefix_size(-(-percent * n // 100), percent)
 
-    def run(batches):
-        counts = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part, size)])
-                counts += np.bincount((found >> np.uint64(40)).astype(np.int64) % CLASSES, minlength=CLASSES)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["class", "n"])
-
-    return run
 
-
-def in_order(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``shingles`` in the global order: by class count, then by hash."""
-    return shingles[np.lexsort((shingles, counts[(shingles >> np.uint64(40)).astype(np.int64) % CLASSES]))]
-
-
-def first_shingles(size: int, percent: int, counts, shared=None):
-    """Rows (shingle, digest) of every set's first shingles; with a filter,
-    only those that may be shared, with the 128-bit digest and set size."""
+def first_shingles(size: int, percent: int, shared=None):
+    """Rows (shingle, name) of every set's first shingles.  With a filter, only
+    those that may be shared, of the sets that have enough of them, with the
+    full name, the number needed, and whether it is among the very first."""
 
     def run(batches):
-        order = counts.value
         for batch in batches:
             for part in slices(batch.column(0)):
                 sets = [s for s in shingle_sets(part, size) if len(s)]
-                names = [digest(s) for s in sets]
-                first = [in_order(s, order)[:prefix_size(len(s), percent)] for s in sets]
-                lengths = np.array([len(f) for f in first], np.int64)
-                flat = np.concatenate([np.zeros(0, np.uint64), *first])
+                n = np.array([len(s) for s in sets], np.int64)
+                first = n - -(-percent * n // 100) + 1
+                lengths = np.minimum(2 * first, n)
+                flat = np.concatenate([np.zeros(0, np.uint64), *[s[:k] for s, k in zip(sets, lengths)]])
                 of = np.repeat(np.arange(len(sets)), lengths)
                 if shared is None:
-                    short = np.array([int.from_bytes(n[:8], "little", signed=True) for n in names], np.int64)
+                    short = np.array([int.from_bytes(digest(s)[:8], "little", signed=True) for s in sets], np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)), pa.array(short[of], pa.int64())],
                                                      names=["shingle", "name"])
                     continue
+                need = np.array([needed_size(k, percent) for k in n.tolist()], np.int64)
                 kept = maybe(shared.value, flat) if len(flat) else np.zeros(0, bool)
+                kept &= (np.bincount(of[kept], minlength=len(sets)) >= need)[of]
+                rank = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                names = {k: digest(sets[k]).hex() for k in np.unique(of[kept]).tolist()}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(flat[kept].view(np.int64)),
-                     pa.array([names[k].hex() for k in of[kept].tolist()], pa.string())], names=["shingle", "name"])
+                    [pa.array(flat[kept].view(np.int64)), pa.array([names[k] for k in of[kept].tolist()], pa.string()),
+                     pa.array(need[of[kept]], pa.int64()), pa.array((rank < first[of])[kept])],
+                    names=["shingle", "name", "need", "very_first"])
 
     return run
 
 
-def whole_sets(size: int, counts, wanted):
-    """Rows (name, n, shingles in order) of the sets that may be candidates."""
+def whole_sets(size: int, wanted):
+    """Rows (name, n, shingles) of the sets that may be candidates."""
 
     def run(batches):
         sent: set[bytes] = set()
@@ -126,11 +118,10 @@ def whole_sets(size: int, counts, wanted):
                 rows = []
                 for found in shingle_sets(part, size):
                     name = digest(found)
-                    key = np.frombuffer(name[:8], np.uint64)
-                    if len(found) and name not in sent and maybe(wanted.value, key)[0]:
+                    if len(found) and name not in sent and maybe(wanted.value, np.frombuffer(name[:8], np.uint64))[0]:
                         if len(sent) < 100_000:
                             sent.add(name)
-                        rows.append((name.hex(), len(found), in_order(found, counts.value).tobytes()))
+                        rows.append((name.hex(), len(found), found.tobytes()))
                 name, n, data = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name, pa.string()), pa.array(n, pa.int32()), pa.array(data, pa.binary())],
@@ -246,17 +237,18 @@ def set_links(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFr
     two that any chain of links connects: rows of (src, dst) set names."""
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    by_class = texts.mapInArrow(class_counts(size), "class int, n long").groupBy("class").agg(
-        F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(CLASSES, np.int64)
-    totals[by_class["class"].to_numpy()] = by_class["n"].to_numpy()
-    counts = context.broadcast(totals)
-
-    seen = texts.mapInArrow(first_shingles(size, percent, counts), "shingle long, name long").groupBy("shingle").agg(
+    seen = texts.mapInArrow(first_shingles(size, percent), "shingle long, name long").groupBy("shingle").agg(
         F.min("name").alias("least"), F.max("name").alias("most"))
     shared = context.broadcast(hash_filter(seen.where(F.col("least") < F.col("most")), "shingle"))
-    meet = materialize(texts.mapInArrow(first_shingles(size, percent, counts, shared), "shingle long, name string")
-                       .distinct())
+    first = materialize(texts.mapInArrow(
+        first_shingles(size, percent, shared), "shingle long, name string, need long, very_first boolean").distinct())
+    # The filter errs on the side of keeping; now the exact rule.
+    several = materialize(first.groupBy("shingle").agg(F.min("name").alias("a"), F.max("name").alias("b")).where(
+        F.col("a") < F.col("b")).select("shingle"))
+    first = first.join(several, "shingle")
+    enough = materialize(first.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need")).where(
+        F.col("n") >= F.col("need")).select("name"))
+    meet = materialize(first.where("very_first").join(enough, "name").select("shingle", "name"))
     centre = materialize(meet.groupBy("shingle").agg(F.min("name").alias("src")))
     pairs = meet.join(centre, "shingle").where(F.col("src") < F.col("name")).select("src", F.col("name").alias("dst"))
     groups = materialize(connected_components(pairs.distinct()).select(
@@ -265,7 +257,7 @@ def set_links(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFr
     # The first 8 bytes of a name, as the long that the filter takes.
     head = F.conv(F.concat(*[F.substring("name", 15 - 2 * i, 2) for i in range(8)]), 16, -10).cast("long")
     wanted = context.broadcast(hash_filter(groups.select(head.alias("head")), "head"))
-    sets = texts.mapInArrow(whole_sets(size, counts, wanted), "name string, n int, shingles binary").groupBy(
+    sets = texts.mapInArrow(whole_sets(size, wanted), "name string, n int, shingles binary").groupBy(
         "name").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     sets = sets.join(groups, "name")
 
