@@ -102,8 +102,9 @@ def first_shingles(size: int, percent: int, shared=None):
                 names = {k: digest(sets[k]).hex() for k in np.unique(of[kept]).tolist()}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(flat[kept].view(np.int64)), pa.array([names[k] for k in of[kept].tolist()], pa.string()),
-                     pa.array(need[of[kept]], pa.int64()), pa.array((rank < first[of])[kept])],
-                    names=["shingle", "name", "need", "very_first"])
+                     pa.array(n[of[kept]], pa.int64()), pa.array(need[of[kept]], pa.int64()),
+                     pa.array((rank < first[of])[kept])],
+                    names=["shingle", "name", "n", "need", "very_first"])
 
     return run
 
@@ -241,42 +242,38 @@ def set_links(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFr
         F.min("name").alias("least"), F.max("name").alias("most"))
     shared = context.broadcast(hash_filter(seen.where(F.col("least") < F.col("most")), "shingle"))
     first = materialize(texts.mapInArrow(
-        first_shingles(size, percent, shared), "shingle long, name string, need long, very_first boolean").distinct())
+        first_shingles(size, percent, shared), "shingle long, name string, n long, need long, very_first boolean").distinct())
     # The filter errs on the side of keeping; now the exact rule.
     several = materialize(first.groupBy("shingle").agg(F.min("name").alias("a"), F.max("name").alias("b")).where(
         F.col("a") < F.col("b")).select("shingle"))
     first = first.join(several, "shingle")
-    enough = materialize(first.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need")).where(
-        F.col("n") >= F.col("need")).select("name"))
-    meet = materialize(first.where("very_first").join(enough, "name").select("shingle", "name"))
-    centre = materialize(meet.groupBy("shingle").agg(F.min("name").alias("src")))
-    pairs = meet.join(centre, "shingle").where(F.col("src") < F.col("name")).select("src", F.col("name").alias("dst"))
+    enough = materialize(first.groupBy("name").agg(F.count(F.lit(1)).alias("have"), F.first("need").alias("need")).where(
+        F.col("have") >= F.col("need")).select("name"))
+    # Linked sets have similar sizes: the same size class or neighbouring
+    # ones.  Groups form within two neighbouring classes at a time, so a chain
+    # of shared passages doesn't tie sets of all sizes together.
+    band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
+    meet = materialize(first.where("very_first").join(enough, "name").select(
+        "shingle", "name", F.explode(F.array(band, band + 1)).alias("band")))
+    centre = materialize(meet.groupBy("shingle", "band").agg(F.min("name").alias("src")))
+    node = lambda name: F.concat_ws("/", name, "band")
+    pairs = meet.join(centre, ["shingle", "band"]).where(F.col("src") < F.col("name")).select(
+        node("src").alias("src"), node("name").alias("dst"))
     groups = materialize(connected_components(pairs.distinct()).select(
-        F.col("node").alias("name"), F.col("component").alias("part"), F.col("size").alias("members")))
+        F.substring_index("node", "/", 1).alias("name"), F.col("component").alias("part"),
+        F.col("size").alias("members")))
 
     # The first 8 bytes of a name, as the long that the filter takes.
     head = F.conv(F.concat(*[F.substring("name", 15 - 2 * i, 2) for i in range(8)]), 16, -10).cast("long")
-    wanted = context.broadcast(hash_filter(groups.select(head.alias("head")), "head"))
+    wanted = context.broadcast(hash_filter(groups.select(head.alias("head")).distinct(), "head"))
     sets = texts.mapInArrow(whole_sets(size, wanted), "name string, n int, shingles binary").groupBy(
         "name").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     sets = sets.join(groups, "name")
 
-    # Large groups are dealt to blocks by set size, as sets of very different
-    # sizes can't link, and within a size class by name.
-    band = F.when(F.col("members") > BLOCK, F.floor(F.log("n") / math.log(100 / percent))).otherwise(0).cast("int")
+    # Large groups are compared block by block.
     deals = F.ceil(F.col("members") / BLOCK).cast("int")
-    sets = sets.withColumn("band", band).withColumn("deals", deals).withColumn(
-        "deal", F.pmod(F.xxhash64("name"), F.col("deals")).cast("int"))
-    own = F.struct(F.col("band").alias("b"), F.col("deal").alias("d"))
-
-    def other(b, d):
-        return F.struct(b.cast("int").alias("b"), d.cast("int").alias("d"))
-
-    around = F.flatten(F.transform(
-        F.when(F.col("members") > BLOCK, F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).otherwise(
-            F.array(F.col("band"))),
-        lambda b: F.transform(F.sequence(F.lit(0), F.col("deals") - 1), lambda d: other(b, d))))
-    blocks = sets.withColumn("own", own).withColumn("other", F.explode(around)).select(
+    blocks = sets.withColumn("own", F.pmod(F.xxhash64("name"), deals).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), deals - 1))).select(
         "part", "name", "n", "shingles", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
         (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
     return blocks.groupBy("part", "a", "b").applyInArrow(block_links(percent), "src string, dst string")
