@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailstats.llm import compression, decontaminate, language, near_copies, repeats, token_counts, transducer
+from mailstats.llm import compression, decontaminate, language, main_text, near_copies, quality, repeats, token_counts, \
+    token_files, transducer
 from mailstats.llm.units import tokenizer_file
+from mailstats.session import run_folder
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_text(read(spark, tables, "pages"))
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return decontaminate.contamination(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality score of every document and whether it is kept."""
+    return quality.judge(read(spark, tables, "documents"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned outside the held-out fold."""
     return language.identify_held_out(read(spark, tables, "documents"))
@@ -37,6 +49,14 @@ def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_copies.near_copy_components(read(spark, tables, "documents"))
 
 
+def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all documents as compressed token files in a new folder of the
+    run, reads them back, and gives each document's place and checksum."""
+    folder = run_folder(spark, "token-files")
+    token_files.write_token_files(read(spark, tables, "documents"), folder, tokenizer_file())
+    return token_files.index(spark, folder)
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     return token_counts.token_counts(read(spark, tables, "documents"), tokenizer_file())

@@ -215,3 +215,23 @@ def encoded_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
         return lambda texts: map(one, texts)
 
     return with_results(docs, start, FIELDS, id_col, text_col)
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: its token ids as packed little-endian unsigned 32-bit
+    integers, their number, and whether they decode to the text again.  Null
+    and empty texts have no ids."""
+    with open(tokenizer_path, "rb") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def start():
+        codec = Codec(model.value)
+
+        def one(text):
+            parts = list(codec.encode(text or ""))
+            ids = b"".join(parts)
+            return len(ids) // 4, ids, "".join(codec.decode(parts)) == (text or "")
+
+        return lambda texts: map(one, texts)
+
+    return with_results(docs, start, {"n_tokens": "long", "ids": "binary", "round_trip": "boolean"}, id_col, text_col)
