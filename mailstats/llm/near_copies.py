@@ -53,10 +53,6 @@ def shingle_sets(texts: list[str | None], size: int = SHINGLE) -> list[np.ndarra
     return found
 
 
-def digest(shingles: np.ndarray) -> bytes:
-    return xxh3_128_digest(shingles.tobytes())
-
-
 def least_overlap(a: int, b: int, percent: int = PERCENT) -> int:
     """Shared shingles from which sets of ``a`` and ``b`` shingles link:
     100 * shared >= percent * (a + b - shared)."""
@@ -76,57 +72,77 @@ def needed_size(n: int, percent: int = PERCENT) -> int:
     return prefix_size(-(-percent * n // 100), percent)
 
 
-def first_shingles(size: int, percent: int, shared=None):
-    """Rows (shingle, name) of every set's first shingles.  With a filter, only
-    those that may be shared, of the sets that have enough of them, with the
-    full name, the number needed, and whether it is among the very first."""
+def name_of(shingles: np.ndarray) -> tuple[str, int]:
+    """A set's name, a 128-bit digest, and the half of it that candidate
+    search works with."""
+    digest = xxh3_128_digest(shingles.tobytes())
+    return digest.hex(), int.from_bytes(digest[:8], "little", signed=True)
+
+
+def first_shingles(size: int, percent: int):
+    """Rows (shingle, key) of every set's first shingles."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch.column(0)):
                 sets = [s for s in shingle_sets(part, size) if len(s)]
-                n = np.array([len(s) for s in sets], np.int64)
-                first = n - -(-percent * n // 100) + 1
-                lengths = np.minimum(2 * first, n)
-                flat = np.concatenate([np.zeros(0, np.uint64), *[s[:k] for s, k in zip(sets, lengths)]])
-                of = np.repeat(np.arange(len(sets)), lengths)
-                if shared is None:
-                    short = np.array([int.from_bytes(digest(s)[:8], "little", signed=True) for s in sets], np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)), pa.array(short[of], pa.int64())],
-                                                     names=["shingle", "name"])
-                    continue
-                need = np.array([needed_size(k, percent) for k in n.tolist()], np.int64)
-                kept = maybe(shared.value, flat) if len(flat) else np.zeros(0, bool)
-                kept &= (np.bincount(of[kept], minlength=len(sets)) >= need)[of]
-                rank = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                names = {k: digest(sets[k]).hex() for k in np.unique(of[kept]).tolist()}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(flat[kept].view(np.int64)), pa.array([names[k] for k in of[kept].tolist()], pa.string()),
-                     pa.array(n[of[kept]], pa.int64()), pa.array(need[of[kept]], pa.int64()),
-                     pa.array((rank < first[of])[kept])],
-                    names=["shingle", "name", "n", "need", "very_first"])
+                first = [s[:2 * prefix_size(len(s), percent)] for s in sets]
+                keys = np.repeat(np.array([name_of(s)[1] for s in sets], np.int64), list(map(len, first)))
+                flat = np.concatenate([np.zeros(0, np.uint64), *first])
+                yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)), pa.array(keys)], names=["shingle", "key"])
 
     return run
 
 
-def whole_sets(size: int, wanted):
-    """Rows (name, n, shingles) of the sets that may be candidates."""
+NAMED = "doc long, n_shingles long, name string, key long, text_hash long, first array<long>, need int, n_first int"
+
+
+def named_sets(size: int, percent: int, shared):
+    """Rows of :data:`NAMED` for (doc, text_hash, text).  ``first`` has those
+    of a set's first shingles that may be ``shared``, where they are enough
+    for a link; the first ``n_first`` of them are among its very first."""
 
     def run(batches):
-        sent: set[bytes] = set()
         for batch in batches:
-            for part in slices(batch.column(0)):
+            at = 0
+            for part in slices(batch.column(2)):
                 rows = []
                 for found in shingle_sets(part, size):
-                    name = digest(found)
-                    if len(found) and name not in sent and maybe(wanted.value, np.frombuffer(name[:8], np.uint64))[0]:
-                        if len(sent) < 100_000:
-                            sent.add(name)
-                        rows.append((name.hex(), len(found), found.tobytes()))
-                name, n, data = zip(*rows) if rows else ((), (), ())
+                    n, need = len(found), needed_size(len(found), percent)
+                    name, key = name_of(found) if n else (None, None)
+                    first = found[:2 * prefix_size(n, percent)]
+                    hits = np.flatnonzero(maybe(shared.value, first)) if n else ()
+                    enough = n and len(hits) >= need
+                    rows.append((n, name, key, first[hits].view(np.int64) if enough else None, need,
+                                 int((hits < prefix_size(n, percent)).sum()) if enough else 0))
+                n, name, key, first, need, n_first = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(part)), pa.array(n, pa.int64()), pa.array(name, pa.string()),
+                     pa.array(key, pa.int64()), batch.column(1).slice(at, len(part)),
+                     pa.array(first, pa.list_(pa.int64())), pa.array(need, pa.int32()), pa.array(n_first, pa.int32())],
+                    names=["doc", "n_shingles", "name", "key", "text_hash", "first", "need", "n_first"])
+                at += len(part)
+
+    return run
+
+
+def whole_sets(size: int, wanted):
+    """Rows (name, key, n, shingles) for the texts whose hash is wanted."""
+
+    def run(batches):
+        sent: set[int] = set()
+        for batch in batches:
+            hashes = batch.column(0).to_numpy(zero_copy_only=False)
+            chosen = np.flatnonzero(maybe(wanted.value, hashes.view(np.uint64)))
+            chosen = [k for k in chosen.tolist() if hashes[k] not in sent and not (
+                len(sent) < 100_000 and sent.add(hashes[k]))]
+            for part in slices(batch.column(1).take(pa.array(chosen, pa.int64()))):
+                sets = [s for s in shingle_sets(part, size) if len(s)]
+                names = [name_of(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name, pa.string()), pa.array(n, pa.int32()), pa.array(data, pa.binary())],
-                    names=["name", "n", "shingles"])
+                    [pa.array([n for n, _ in names], pa.string()), pa.array([k for _, k in names], pa.int64()),
+                     pa.array([len(s) for s in sets], pa.int32()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    names=["name", "key", "n", "shingles"])
 
     return run
 
@@ -135,79 +151,99 @@ class Node:
     """A stretch of shingles that several sets have in common, or the rest of
     one set (``leaf`` is then its number)."""
 
-    __slots__ = ("run", "below", "leaf", "least", "most")
+    __slots__ = ("run", "below", "leaf", "above")
 
-    def __init__(self, run, leaf, n):
-        self.run, self.below, self.leaf, self.least, self.most = run, {}, leaf, n, n
+    def __init__(self, run, leaf, above):
+        self.run, self.below, self.leaf, self.above = run, {}, leaf, above
 
 
 class Tree:
     """A prefix tree of ordered sets that links each new set with those
-    stored before."""
+    stored before.
+
+    Every set also has a short bit map in which each shingle flips one bit.
+    Two maps differ in no more bits than their sets do in shingles, which
+    rules out nearly all sets at once; only branches that lead to the others
+    are walked."""
+
+    BITS = 1024
 
     def __init__(self, percent: int):
-        self.percent, self.root, self.group = percent, Node([], None, 0), []
-        self.root.least = 1 << 60
+        self.percent, self.root, self.group, self.leaves = percent, Node([], None, None), [], []
+        self.maps, self.sizes = np.zeros((64, self.BITS // 64), np.uint64), np.zeros(64, np.int64)
+        self.numbers = np.zeros(64, np.int64)
 
     def find(self, k: int) -> int:
         while self.group[k] != k:
             self.group[k] = k = self.group[self.group[k]]
         return k
 
-    def add(self, shingles: list[int], compare: bool = True, store: bool = True) -> list[int]:
+    def add(self, shingles: np.ndarray, compare: bool = True, store: bool = True) -> list[int]:
         """Links a set with stored ones; the numbers of those it newly
         connects to."""
         k = len(self.group)
         self.group.append(k)
-        linked = self.links(k, shingles) if compare else []
+        flips = np.bincount((shingles >> np.uint64(17)).astype(np.int64) % self.BITS, minlength=self.BITS) & 1
+        bits = np.packbits(flips.astype(np.uint8)).view(np.uint64)
+        linked = self.links(k, shingles.tolist(), bits) if compare and self.leaves else []
         if store:
-            self.insert(k, shingles)
+            at = len(self.leaves)
+            if at == len(self.sizes):
+                self.maps, self.sizes, self.numbers = (
+                    np.concatenate([a, np.zeros_like(a)]) for a in (self.maps, self.sizes, self.numbers))
+            self.maps[at], self.sizes[at], self.numbers[at] = bits, len(shingles), k
+            self.leaves.append(None)
+            self.insert(at, shingles.tolist())
         return linked
 
-    def links(self, k: int, shingles: list[int]) -> list[int]:
-        own, n, linked = set(shingles), len(shingles), []
-        stack = [(self.root, 0, 0)]
+    def links(self, k: int, shingles: list[int], bits: np.ndarray) -> list[int]:
+        n, sizes = len(shingles), self.sizes[:len(self.leaves)]
+        need = -(-self.percent * (n + sizes) // (100 + self.percent))
+        differ = np.bitwise_count(self.maps[:len(sizes)] ^ bits).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero((differ <= n + sizes - 2 * need) & (need <= np.minimum(n, sizes)))
+        own, linked, open_nodes, me = set(shingles), [], {}, self.find(k)
+        for leaf in near.tolist():
+            if self.find(self.numbers[leaf]) != me:
+                node = self.leaves[leaf]
+                while node is not None and node not in open_nodes:
+                    open_nodes[node] = True
+                    node = node.above
+        stack = [(self.root, 0, 0)] if open_nodes else []
         while stack:
             node, depth, shared = stack.pop()
-            if node.leaf is not None and self.find(node.leaf) == self.find(k):
+            if node.leaf is None:
+                shared += len(own.intersection(node.run))
+                depth += len(node.run)
+                # A linked set has few shingles that this one lacks.
+                if self.percent * (depth - shared) <= (100 - self.percent) * n:
+                    stack += [(child, depth, shared) for child in node.below.values() if child in open_nodes]
                 continue
-            # The overlap needed grows with the stored set's size.
-            low, high = max(node.least, -(-self.percent * n // 100)), min(node.most, 100 * n // self.percent)
-            if low > high:
+            other = int(self.numbers[node.leaf])
+            if self.find(other) == self.find(k):
                 continue
-            need, slack = least_overlap(n, low, self.percent), low - least_overlap(n, low, self.percent)
-            slack = max(slack, high - least_overlap(n, high, self.percent)) + 1
-            for at in range(0, len(node.run), STEP):
+            at, least, spare = 0, int(need[node.leaf]), int(sizes[node.leaf] - need[node.leaf])
+            while at < len(node.run) and depth - shared <= spare:
                 part = node.run[at:at + STEP]
-                shared += len(own.intersection(part))
-                depth += len(part)
-                if depth - shared > slack or shared + min(n - shared, high - depth) < need:
-                    break
-            else:
-                if node.leaf is None:
-                    stack += [(child, depth, shared) for child in node.below.values()]
-                elif shared >= least_overlap(n, depth, self.percent):
-                    self.group[self.find(node.leaf)] = self.find(k)
-                    linked.append(node.leaf)
+                shared, depth, at = shared + len(own.intersection(part)), depth + len(part), at + STEP
+            if shared >= least:
+                self.group[self.find(other)] = self.find(k)
+                linked.append(other)
         return linked
 
-    def insert(self, k: int, shingles: list[int]) -> None:
+    def insert(self, leaf: int, shingles: list[int]) -> None:
         node, at, n = self.root, 0, len(shingles)
         while True:
-            node.least, node.most = min(node.least, n), max(node.most, n)
             child = node.below.get(shingles[at]) if at < n else None
             if child is None:
-                node.below[shingles[at] if at < n else ("end", k)] = Node(shingles[at:], k, n)
+                self.leaves[leaf] = node.below[shingles[at] if at < n else ("end", leaf)] = Node(shingles[at:], leaf, node)
                 return
             same = next((i for i, (a, b) in enumerate(zip(child.run, shingles[at:])) if a != b),
                         min(len(child.run), n - at))
             if same < len(child.run) or child.leaf is not None:
                 # The child splits where the two sets part.
-                upper = Node(child.run[:same], None, child.least)
-                upper.most = child.most
-                child.run = child.run[same:]
+                upper = node.below[shingles[at]] = Node(child.run[:same], None, node)
+                child.run, child.above = child.run[same:], upper
                 upper.below[child.run[0] if child.run else ("end", child.leaf)] = child
-                node.below[shingles[at]] = upper
                 child = upper
             node, at = child, at + same
 
@@ -224,8 +260,7 @@ def block_links(percent: int):
         # The stored side first; each side by size.
         for k in sorted(range(len(names)), key=lambda k: (not left[k], sizes[k], names[k])):
             numbers.append(k)
-            shingles = np.frombuffer(data[k], np.uint64).tolist()
-            for other in tree.add(shingles, both or not left[k], both or left[k]):
+            for other in tree.add(np.frombuffer(data[k], np.uint64), both or not left[k], both or left[k]):
                 edges.append((names[k], names[numbers[other]]))
         src, dst = zip(*edges) if edges else ((), ())
         return pa.table({"src": pa.array(src, pa.string()), "dst": pa.array(dst, pa.string())})
@@ -233,42 +268,41 @@ def block_links(percent: int):
     return run
 
 
-def set_links(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
+def set_links(texts: DataFrame, named: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between different shingle sets, enough of them to connect every
     two that any chain of links connects: rows of (src, dst) set names."""
-    context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    seen = texts.mapInArrow(first_shingles(size, percent), "shingle long, name long").groupBy("shingle").agg(
-        F.min("name").alias("least"), F.max("name").alias("most"))
-    shared = context.broadcast(hash_filter(seen.where(F.col("least") < F.col("most")), "shingle"))
-    first = materialize(texts.mapInArrow(
-        first_shingles(size, percent, shared), "shingle long, name string, n long, need long, very_first boolean").distinct())
-    # The filter errs on the side of keeping; now the exact rule.
-    several = materialize(first.groupBy("shingle").agg(F.min("name").alias("a"), F.max("name").alias("b")).where(
-        F.col("a") < F.col("b")).select("shingle"))
-    first = first.join(several, "shingle")
-    enough = materialize(first.groupBy("name").agg(F.count(F.lit(1)).alias("have"), F.first("need").alias("need")).where(
-        F.col("have") >= F.col("need")).select("name"))
     # Linked sets have similar sizes: the same size class or neighbouring
     # ones.  Groups form within two neighbouring classes at a time, so a chain
     # of shared passages doesn't tie sets of all sizes together.
-    band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
-    meet = materialize(first.where("very_first").join(enough, "name").select(
-        "shingle", "name", F.explode(F.array(band, band + 1)).alias("band")))
-    centre = materialize(meet.groupBy("shingle", "band").agg(F.min("name").alias("src")))
-    node = lambda name: F.concat_ws("/", name, "band")
-    pairs = meet.join(centre, ["shingle", "band"]).where(F.col("src") < F.col("name")).select(
-        node("src").alias("src"), node("name").alias("dst"))
+    def bands(n):
+        band = F.floor(F.log(n) / math.log(100 / percent)).cast("int")
+        return F.explode(F.array(band, band + 1))
+
+    node = F.xxhash64("key", "band")
+    first = named.where(F.col("first").isNotNull()).select(
+        "key", "n_shingles", "need", "n_first", F.posexplode("first").alias("at", "shingle")).distinct()
+    # The filter errs on the side of keeping; now the exact rule.
+    several = materialize(first.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where(
+        F.col("a") < F.col("b")).select("shingle"))
+    first = materialize(first.join(several, "shingle"))
+    enough = materialize(first.groupBy("key").agg(F.count(F.lit(1)).alias("have"), F.first("need").alias("need")).where(
+        F.col("have") >= F.col("need")).select("key"))
+    meet = first.where(F.col("at") < F.col("n_first")).join(enough, "key").select(
+        "shingle", "key", bands(F.col("n_shingles")).alias("band")).select("shingle", "band", node.alias("node"))
+    meet = materialize(meet)
+    centre = materialize(meet.groupBy("shingle", "band").agg(F.min("node").alias("src")))
+    pairs = meet.join(centre, ["shingle", "band"]).where(F.col("src") < F.col("node")).select(
+        "src", F.col("node").alias("dst"))
     groups = materialize(connected_components(pairs.distinct()).select(
-        F.substring_index("node", "/", 1).alias("name"), F.col("component").alias("part"),
-        F.col("size").alias("members")))
+        "node", F.col("component").alias("part"), F.col("size").alias("members")))
 
-    # The first 8 bytes of a name, as the long that the filter takes.
-    head = F.conv(F.concat(*[F.substring("name", 15 - 2 * i, 2) for i in range(8)]), 16, -10).cast("long")
-    wanted = context.broadcast(hash_filter(groups.select(head.alias("head")).distinct(), "head"))
-    sets = texts.mapInArrow(whole_sets(size, wanted), "name string, n int, shingles binary").groupBy(
-        "name").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    sets = sets.join(groups, "name")
+    # Each candidate set once, from one of the texts that have it.
+    texts_of = named.join(enough, "key").groupBy("name").agg(F.min("text_hash").alias("text_hash"))
+    wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(texts_of.select("text_hash").distinct(), "text_hash"))
+    sets = texts.select("text_hash", "text").mapInArrow(
+        whole_sets(size, wanted), "name string, key long, n int, shingles binary").groupBy("name").agg(
+        F.first("key").alias("key"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    sets = sets.withColumn("band", bands(F.col("n"))).withColumn("node", node).join(groups, "node")
 
     # Large groups are compared block by block.
     deals = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -279,23 +313,6 @@ def set_links(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFr
     return blocks.groupBy("part", "a", "b").applyInArrow(block_links(percent), "src string, dst string")
 
 
-def names_of(size: int):
-    """Adds to (doc, text) the number of shingles and the set's name."""
-
-    def run(batches):
-        for batch in batches:
-            docs, at = batch.column(0), 0
-            for part in slices(batch.column(1)):
-                sets = shingle_sets(part, size)
-                yield pa.RecordBatch.from_arrays(
-                    [docs.slice(at, len(part)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([digest(s).hex() if len(s) else None for s in sets], pa.string())],
-                    names=["doc", "n_shingles", "name"])
-                at += len(part)
-
-    return run
-
-
 def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE,
                          percent: int = PERCENT) -> DataFrame:
     """Per document: the distinct ``size``-word shingles of its lower-cased
@@ -307,9 +324,14 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows without an id take part in links but never name a component, unless
     no connected row has an id: then it is null."""
     ship_package(docs.sparkSession)
-    named = materialize(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        names_of(size), "doc long, n_shingles long, name string"))
-    links = materialize(set_links(docs, text_col, size, percent))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"),
+                        F.col(text_col).alias("text"))
+    seen = texts.select("text").mapInArrow(first_shingles(size, percent), "shingle long, key long").groupBy(
+        "shingle").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        hash_filter(seen.where(F.col("least") < F.col("most")), "shingle"))
+    named = materialize(texts.mapInArrow(named_sets(size, percent, shared), NAMED))
+    links = materialize(set_links(texts, named, size, percent))
     connected = connected_components(links).select(F.col("node").alias("name"), F.col("component").alias("part"))
     least = named.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("doc").alias("doc")).join(
         connected, "name", "left").withColumn("part", F.coalesce("part", "name"))

@@ -57,8 +57,8 @@ class Transducer:
         reachable = {b: 1 for b in self.ids if len(b) == 1 or b in self.parts}
         self.lookahead = max(map(len, reachable), default=1)
         self.edge = lru_cache(1 << 16)(self.edge)
-        self.stable = lru_cache(1 << 18)(self.stable)
-        self.whole = lru_cache(1 << 19)(self.whole)
+        self.stable = lru_cache(1 << 16)(self.stable)
+        self.whole = lru_cache(1 << 16)(self.whole)
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from mailstats.llm import near_copies as N
 
 
@@ -60,7 +62,7 @@ def test_tree_finds_all_links():
         tree, sets = N.Tree(60), []
         for k in range(rnd.randint(2, 25)):
             new = sorted(rnd.sample(range(14), rnd.randint(1, 12)))
-            tree.add(new)
+            tree.add(np.array(new, np.uint64))
             sets.append(set(new))
         part = list(range(len(sets)))
         for i, a in enumerate(sets):
