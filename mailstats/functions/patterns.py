@@ -58,9 +58,11 @@ MARKER = r"\sX-ZLID: .*\s*"
 # The (?m)...(?:^|\G) anchor only lets the banner branch start where a line or
 # the previous match starts; it finds the same matches as the unanchored form
 # but avoids quadratic backtracking on long lines.
+# Possessive parts and the look-behind keep the time linear in long runs of
+# spaces, line ends or dashes.
 QUOTED = (
-    r"(?m)\s*(?:^|\G).*--.*Original Message.*--.*\s*"
-    r"|\s*(?:From:|To:|Cc:|Bcc:|Sent:|Subject:).*"
+    r"(?m)(?:\G|(?<!\s))\s*(?:^|\G)(?>.*?--)(?>.*?Original Message)(?>.*?--).*\s*"
+    r"|(?:\G|(?<!\s))\s*(?:From:|To:|Cc:|Bcc:|Sent:|Subject:).*"
 )
 
 # A quoted-reply banner line: a line holding "--", then "Original Message",

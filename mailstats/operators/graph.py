@@ -9,6 +9,8 @@ lost executor only costs the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +80,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+# Edges that one task takes from a checkpoint.  Rounds over a small graph then
+# shuffle a few files instead of one per configured partition.
+EDGES_PER_TASK = 500_000
+
+
+def _not_stars(edges: DataFrame) -> DataFrame:
+    """Nodes that keep the edges (a < b) from being separate stars: those
+    that are both a centre and a leaf, or a leaf of several centres."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("leaf")))
+    return ends.groupBy("node").agg(F.min("leaf").alias("least"), F.sum("leaf").alias("centres")).where(
+        ((F.col("least") == 0) & (F.col("centres") > 0)) | (F.col("centres") > 1))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its connected component
     (undirected), and the component's size.
 
@@ -87,25 +102,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Components in MapReduce and Beyond", 2014) turn each component into a
     star around its smallest node in O(log^2 n) rounds, independent of the
     graph's diameter.  Every step is a partial-then-final min aggregate by
-    node and a join back; a hub with millions of neighbours is folded map-side
-    and its join side split by AQE.  Each round's edge set is checkpointed
-    once, and rounds stop when a round leaves it unchanged."""
+    node and a join back.  Each round's edge set is checkpointed once, and
+    rounds go on until only stars are left."""
 
     def canonical(df):
         return df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    e = _checkpointed(canonical(e))
-    n_edges = e.count()
-    for _ in range(max_rounds):
-        nxt = _checkpointed(canonical(_small_star(_large_star(e))))
-        n_next = nxt.count()
-        # Two distinct edge sets of equal size are equal when one has
-        # nothing the other lacks.
-        unchanged = n_next == n_edges and nxt.exceptAll(e).limit(1).count() == 0
-        e, n_edges = nxt, n_next
-        if unchanged:
-            break
+    def kept(df):
+        df = _checkpointed(canonical(df))
+        return df.coalesce(max(1, df.count() // EDGES_PER_TASK))
+
+    e = kept(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b")))
+    while not _not_stars(e).isEmpty():
+        e = kept(_small_star(_large_star(e)))
     # Each component is now a star around its smallest node.
     centre = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
@@ -122,7 +131,7 @@ PAGERANK_CHECKPOINT_EVERY = 10
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank: a node passes ``damping`` of its rank to its
     targets in proportion to edge weight; nodes without out-edges spread
     theirs evenly over all nodes; every node also receives (1-damping)/N.
@@ -155,7 +164,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = nodes.select("s", "dangling", F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for i in range(max_rounds):
+    for i in count():
         # The previous ranks appear once in the new plan, so it grows by one
         # level per round until the next checkpoint.
         contrib = e.join(ranks.select("s", "rank"), "s").groupBy(F.col("d").alias("s")).agg(

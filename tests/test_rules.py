@@ -1,5 +1,8 @@
 """Edge cases of the text rules, run through the Spark expressions."""
 
+import random
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +236,23 @@ def test_file_filters(spark):
     assert sorted(r.file_id for r in S.filter_size(df).collect()) == [1, 2, 5]
     assert sorted((r.file_id, r.mailbox) for r in S.tag_folders(df).collect()) == \
         [(1, "a"), (2, "a"), (3, "b"), (4, ""), (5, "c")]
+
+
+def test_quoted_headers_take_linear_time_on_long_runs(spark):
+    texts = [" " * 90_000, "\n" * 90_000, "-" * 90_000, "--Original Message" * 5_000, "a\n" * 45_000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    started = time.monotonic()
+    df.select(T.strip_quoted_headers(F.col("text"))).collect()
+    assert time.monotonic() - started < 30
+
+
+def test_quoted_headers_agree_with_the_plain_pattern(spark):
+    plain = (r"(?m)\s*(?:^|\G).*--.*Original Message.*--.*\s*"
+             r"|\s*(?:From:|To:|Cc:|Bcc:|Sent:|Subject:).*")
+    rnd = random.Random(8)
+    pieces = ["--", "-", " ", "\n", "\t", "Original Message", "From:", "To:", "Subject:", "x", "y z", "\n\n"]
+    texts = [("".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 25))),) for _ in range(5000)]
+    df = spark.createDataFrame(texts, "text string")
+    both = df.select("text", T.strip_quoted_headers(F.col("text")).alias("a"),
+                     F.regexp_replace("text", plain, "").alias("b"))
+    assert both.where("a != b").count() == 0
