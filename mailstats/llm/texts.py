@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -44,6 +45,9 @@ def per_text(start: Callable[[], Callable[[list], Iterable[tuple]]], fields: dic
             columns = list(zip(*rows)) or [()] * len(fields)
             yield pa.StructArray.from_arrays(
                 [pa.array(values, f.type) for values, f in zip(columns, kind)], fields=list(kind))
+        # Workers outlive their tasks; what this one remembered goes now.
+        del work
+        gc.collect()
 
     return F.arrow_udf(run, ", ".join(f"{name} {of}" for name, of in fields.items()))(text)
 
