@@ -25,11 +25,14 @@ def unpack_archives(spark: SparkSession, tables_dir: str, out_path: str | None =
     out_path = out_path or run_folder(spark, "unpacked")
     opened = opened_archives(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        A.unpack_archives(opened).write.partitionBy("folder").parquet(f"{out_path}/messages")
+        members = A.unpack_archives(opened)
+        members.write.partitionBy("folder").parquet(f"{out_path}/messages")
         A.unreadable_archives(opened).write.parquet(f"{out_path}/unreadable")
     finally:
         opened.unpersist()
-    return spark.read.parquet(f"{out_path}/messages").select("archive_id", "folder", "member", "text")
+    # The given schema keeps folder names such as "007" as they are, and reads
+    # a result without members as an empty table.
+    return spark.read.schema(members.schema).parquet(f"{out_path}/messages").select("archive_id", "folder", "member", "text")
 
 
 def archive_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def write_messages(msgs: DataFrame, out_path: str) -> DataFrame:
     spark = msgs.sparkSession
     # Files in the corpus root have mailbox '', which a partitioned write
     # stores as the null partition; a mailbox is never null, so map it back.
-    written = spark.read.parquet(out_path).withColumn("mailbox", F.coalesce("mailbox", F.lit("")))
+    # The given schema keeps names such as "007" as they are, and reads a corpus
+    # without messages as an empty table.
+    written = spark.read.schema(msgs.schema).parquet(out_path).withColumn("mailbox", F.coalesce("mailbox", F.lit("")))
     return written.select(*S.MESSAGE_COLUMNS)
 
 
@@ -111,10 +113,13 @@ def upsert_message_versions(spark: SparkSession, tables_dir: str,
     return merge_into_target(spark, target_path, S.path_versions(message_files(spark, tables_dir)))
 
 
-def scan_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read named parts of the corpus: every registered mailbox folder as a
-    folder target, and every file in the corpus root by its own name."""
+def scan_paths(spark: SparkSession, tables_dir: str, targets: list[str] | None = None) -> DataFrame:
+    """Read named parts of the corpus: ``targets`` are folders (ending in '/')
+    and file paths, relative to the root.  By default, every registered mailbox
+    folder and every file in the corpus root by its own name."""
     files = message_files(spark, tables_dir)
+    if targets is not None:
+        return S.scan_paths(files, spark.createDataFrame([(t,) for t in targets], "target string"))
     folders = read_table(spark, tables_dir, "mailboxes").select(
         F.concat(F.col("folder"), F.lit("/")).alias("target"))
     root_files = files.where(F.instr("path", "/") == 0).select(F.col("path").alias("target"))

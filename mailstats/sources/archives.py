@@ -49,24 +49,30 @@ _READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, E
 
 
 def _unpack_batches(batches):
-    """Open each archive of each Arrow batch.  An archive is all or nothing:
-    its member rows are kept only when every eligible member reads cleanly,
-    otherwise it yields a single error row."""
+    """Open each archive of each Arrow batch.  A damaged member gives an error
+    row with its name and leaves the archive's other members as they are; an
+    archive that cannot be opened gives a single error row."""
     for pdf in batches:
         out = []
         for archive_id, folder, content in zip(pdf["archive_id"], pdf["folder"], pdf["content"]):
-            rows = []
+            rows, damaged = [], []
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     infos = [i for i in zf.infolist() if not i.is_dir()]
                     for info in infos:
-                        if member_is_eligible(info.filename, info.file_size):
+                        if not member_is_eligible(info.filename, info.file_size):
+                            continue
+                        try:
                             rows.append((archive_id, folder, "member", info.filename, zf.read(info),
                                          None, None, None))
+                        except _READ_ERRORS as exc:
+                            damaged.append((archive_id, folder, "error", info.filename, None, None, None,
+                                            f"{info.filename}: {type(exc).__name__}: {exc}"))
                     rows.append((archive_id, folder, "summary", None, None, len(infos), len(rows), None))
             except _READ_ERRORS as exc:
+                damaged = []
                 rows = [(archive_id, folder, "error", None, None, None, None, f"{type(exc).__name__}: {exc}")]
-            out.extend(rows)
+            out.extend(rows + damaged)
         yield pd.DataFrame(out, columns=["archive_id", "folder", "kind", "member", "content",
                                          "n_members", "n_messages", "error"])
 
@@ -74,7 +80,7 @@ def _unpack_batches(batches):
 def open_archives(archives: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
     """Selected archives opened: one 'member' row per eligible member (raw
     bytes), one 'summary' row per readable archive, one 'error' row per
-    archive that cannot be read."""
+    archive or member that cannot be read."""
     ship_package(archives.sparkSession)
     name = T.last_segment(F.col("path"))
     selected = archives.where(name.endswith(suffix)).select(
@@ -98,5 +104,6 @@ def archive_member_counts(opened: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(opened: DataFrame) -> DataFrame:
-    """Archives that could not be opened, with the error."""
+    """Archives that could not be opened, and those with damaged members, with
+    one error each."""
     return opened.where(F.col("kind") == "error").select("archive_id", "folder", "error")

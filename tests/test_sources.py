@@ -54,9 +54,11 @@ def test_unpack_archives(spark):
         (1, "m_xml", "5.txt", "outside any folder"),
         (1, "m_xml", "text_000/1.txt", "To: a@x.com\nX-ZLID: 1\n\nhi"),
         (1, "m_xml", "text_000/deep/2.eml", "CC: b@x.com"),
+        (5, "p_xml", "t/2.txt", "ok"),
     ]
-    counts = [(r.archive_id, r.folder, r.n_members, r.n_messages) for r in A.archive_member_counts(opened).collect()]
-    assert counts == [(1, "m_xml", 8, 3)]
+    counts = sorted((r.archive_id, r.folder, r.n_members, r.n_messages)
+                    for r in A.archive_member_counts(opened).collect())
+    assert counts == [(1, "m_xml", 8, 3), (5, "p_xml", 2, 1)]
     assert sorted(r.archive_id for r in A.unreadable_archives(opened).collect()) == [3, 5]
 
 
@@ -115,3 +117,20 @@ def test_path_version_merges(spark, scratch, small_tables):
     row = merged.where(F.col("path") == path).first()
     assert row.file_id == one.first().file_id + 10 ** 9
     assert merged.count() == len(first)
+
+
+def test_written_tables_keep_numeric_names_and_may_be_empty(spark, scratch):
+    from mailstats.plans import archives, corpus
+
+    when = dt.datetime(2001, 1, 1)
+    files = [(1, "2001/a.txt", when, 2, b"hi"), (2, "007/b.txt", when, 2, b"ho"), (3, "root.txt", when, 2, b"hu")]
+    schema = "file_id bigint, path string, modified timestamp, length bigint, content binary"
+    spark.createDataFrame(files, schema).write.parquet(f"{scratch}/some/message_files.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/none/message_files.parquet")
+    spark.createDataFrame([], schema.replace("file_id", "archive_id")).write.parquet(f"{scratch}/none/mail_archives.parquet")
+    built = corpus.build_messages(spark, f"{scratch}/some", f"{scratch}/out")
+    assert sorted((r.mailbox, r.text) for r in built.collect()) == [("", "hu"), ("007", "ho"), ("2001", "hi")]
+    assert corpus.build_messages(spark, f"{scratch}/none", f"{scratch}/out2").count() == 0
+    assert archives.unpack_archives(spark, f"{scratch}/none", f"{scratch}/out3").count() == 0
+    named = corpus.scan_paths(spark, f"{scratch}/some", ["007/", "root.txt", "x/"])
+    assert sorted(r.path for r in named.collect()) == ["007/b.txt", "root.txt"]
