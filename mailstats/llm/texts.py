@@ -13,7 +13,7 @@ from mailstats.session import ship_package
 
 #: Python objects are made for this many bytes of text at a time, so a batch
 #: of very long texts is never held twice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
          "binary": pa.binary(), "array<string>": pa.list_(pa.string()), "array<int>": pa.list_(pa.int32())}

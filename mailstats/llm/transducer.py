@@ -58,7 +58,7 @@ class Transducer:
         self.lookahead = max(map(len, reachable), default=1)
         self.edge = lru_cache(1 << 16)(self.edge)
         self.stable = lru_cache(1 << 16)(self.stable)
-        self.whole = lru_cache(1 << 16)(self.whole)
+        self.whole = lru_cache(1 << 17)(self.whole)
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged

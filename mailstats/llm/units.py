@@ -21,7 +21,7 @@ SAFE_CUT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 #: Long texts are cut into pieces of about so many characters.
 PIECE_CHARS = 1 << 20
 #: Results are remembered for so many units of at most so many characters.
-MEMO_UNITS, MEMO_CHARS = 200_000, 64
+MEMO_UNITS, MEMO_CHARS = 450_000, 64
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
