@@ -83,7 +83,8 @@ def stream_mailbox_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_recipient_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recipient scores per UTC send day over on-time deliveries; late
-    deliveries are written to a side output and counted nowhere here."""
+    deliveries are written to a side output and counted nowhere here.  Days
+    that 48 hours of arrivals have passed are also written as published."""
     out_dir = run_folder(spark, "stream_daily_recipient_scores")
     changes = _changelog(spark, tables_dir, out_dir)
     late = (
@@ -96,6 +97,7 @@ def stream_daily_recipient_scores(spark: SparkSession, tables_dir: str) -> DataF
     late.awaitTermination()
     S.run_aggregate(S.running_daily_scores(S.read_changes(spark, changes)), out_dir, "daily", mode="update")
     final = S.latest_updates(spark, out_dir, "daily", ["day", "address"])
+    S.published_days(final).write.parquet(f"{out_dir}/published")
     return final.where(F.col("n") > 0).select("day", "address", "score")
 
 

@@ -301,24 +301,28 @@ def running_mailbox_volume(changes: DataFrame) -> DataFrame:
     return changes.groupBy("mailbox", hour.alias("hour")).agg(F.sum("sign").alias("n_messages"))
 
 
-# A day is finalised once sends this long past its end have been seen: the
-# 48 hours after which a delivery counts as late, plus an hour of grace for
-# deliveries that arrive a few minutes out of order.
-FINALISE_AFTER = "49 hours"
-
-
-def running_daily_scores(changes: DataFrame, finalise_after: str = FINALISE_AFTER) -> DataFrame:
-    """Scores per (UTC send day, address) over on-time deliveries.  The
-    watermark on the send time lets a day's state be dropped, and the day
-    finalised, once sends ``finalise_after`` past its end have been seen;
-    an on-time delivery is received at most 48 hours after sending, so it
-    reaches its day before then."""
-    on_time = changes.where(~F.col("late")).withColumn("sent_at", F.timestamp_micros("sent_us"))
+def running_daily_scores(changes: DataFrame) -> DataFrame:
+    """Running scores per (UTC send day, address) over on-time deliveries.
+    No watermark drops anything: every sum is kept, so an on-time delivery
+    counts however late it is read and whatever send times came before it.
+    ``latest_us`` is the latest arrival in a group; the row without day and
+    address has that of the deliveries that count nowhere."""
+    counted = F.when(~F.col("late"), F.arrays_zip("addresses", "weights"))
+    rows = changes.select("sign", "received_us", "sent_us", F.inline_outer(counted))
+    scored = F.col("addresses").isNotNull()
     return (
-        on_time.withWatermark("sent_at", finalise_after)
-        .select("sign", F.window("sent_at", "1 day").alias("day_window"),
-                F.inline(F.arrays_zip("addresses", "weights")))
-        .groupBy("day_window", F.col("addresses").alias("address"))
-        .agg(F.sum(F.col("sign") * F.col("weights")).alias("score"), F.sum("sign").alias("n"))
-        .select(T.utc_date(F.col("day_window.start")).alias("day"), "address", "score", "n")
+        rows.groupBy(F.when(scored, T.utc_date(F.timestamp_micros("sent_us"))).alias("day"),
+                     F.col("addresses").alias("address"))
+        .agg(F.sum(F.col("sign") * F.col("weights")).alias("score"),
+             F.sum(F.when(scored, F.col("sign")).otherwise(0)).alias("n"),
+             F.max("received_us").alias("latest_us"))
     )
+
+
+def published_days(scores: DataFrame) -> DataFrame:
+    """The daily scores of days that 48 hours of arrivals have passed, from
+    the present values of :func:`running_daily_scores`.  On-time deliveries
+    read later correct them the next time."""
+    latest = scores.agg(F.timestamp_micros(F.max("latest_us") - F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("passed"))
+    return scores.where(F.col("n") > 0).crossJoin(F.broadcast(latest)).where(
+        F.date_add("day", 1) <= T.utc_date(F.col("passed"))).select("day", "address", "score")

@@ -88,6 +88,32 @@ def test_daily_scores_skip_late_rows(spark, scratch):
     assert got == {(day, "a@x.com"): 2.0, (day, "b@x.com"): 1.0, (day, "c@x.com"): 0.5, (day, "e@x.com"): 1.0}
 
 
+def test_daily_scores_count_every_on_time_row(spark, scratch):
+    """A send time in the future closes no day, and a published day is
+    corrected by on-time rows that are read later."""
+    feed_dir, out_dir = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    hour, day, future = dt.timedelta(hours=1), T0.date(), T0 + dt.timedelta(days=3650)
+    # Made-up deliveries, one micro-batch each; the last but one is late.
+    batches = [
+        [(1, "box-a", "<n1>", future, T0 + hour, "To: f@x.com\nX-ZLID: 1\n\nfrom the future"),
+         (2, "box-a", "<n2>", T0, T0 + hour, "To: a@x.com\nX-ZLID: 2\n\nfirst")],
+        [(3, "box-a", "<n3>", T0, T0 + 2 * hour, "To: b@x.com\nX-ZLID: 3\n\nsecond"),
+         (4, "box-a", "<n4>", T0, T0 + 60 * hour, "To: z@x.com\nX-ZLID: 4\n\nlate")],
+        [(5, "box-a", "<n5>", T0, T0 + 3 * hour, "To: a@x.com, c@x.com\nX-ZLID: 5\n\nthird")],
+    ]
+    sums = [{"a@x.com": 1.0}, {"a@x.com": 1.0, "b@x.com": 1.0}, {"a@x.com": 2.0, "b@x.com": 1.0, "c@x.com": 1.0}]
+    for i, (batch, want) in enumerate(zip(batches, sums)):
+        pdf = pd.DataFrame(batch, columns=["delivery_id", "mailbox", "message_key", "sent_at", "received_at", "raw"])
+        spark.createDataFrame(pdf, SCHEMA).coalesce(1).write.parquet(f"{feed_dir}/part={i}")
+        changes = S.run_changelog(spark, feed_dir, out_dir)
+        S.run_aggregate(S.running_daily_scores(S.read_changes(spark, changes)), out_dir, "daily", mode="update")
+        scores = S.latest_updates(spark, out_dir, "daily", ["day", "address"])
+        got = {(r.day, r.address): r.score for r in scores.where("n > 0").collect()}
+        assert got == {(future.date(), "f@x.com"): 1.0} | {(day, a): s for a, s in want.items()}
+        published = {(r.day, r.address): r.score for r in S.published_days(scores).collect()}
+        assert published == ({(day, a): s for a, s in want.items()} if i else {})
+
+
 def test_word_length_and_volume(spark, scratch):
     feed_dir = os.path.join(scratch, "feed")
     out_dir = os.path.join(scratch, "out")
