@@ -19,6 +19,10 @@ PART = re.compile(r"[a-z]+")
 
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "object", "math"}
+#: Those that hold no tags, and so last to the end of the page if not closed.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+#: Those that a slash at the end of their tag closes.
+DRAWN = {"svg", "math"}
 #: Elements inside a line of text; all others end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr br".split())
@@ -50,6 +54,20 @@ def names_of(tag: str, attributes: str) -> frozenset:
     return frozenset(map(slot, words))
 
 
+def ends_of(name: str, page: str, at: int) -> dict[int, int]:
+    """Where elements of a name end, by where their content begins: the one
+    that begins at ``at``, or all later ones if that is never closed."""
+    ends, opened = {}, [at]
+    while opened and (tag := MARKUP.search(page, at)):
+        at = tag.end()
+        if (tag[2] or "").lower() == name:
+            if tag[1]:
+                ends[opened.pop()] = at
+            elif name not in DRAWN or not tag[3].endswith("/>"):
+                opened.append(at)
+    return ends
+
+
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded
     and white space turned into single spaces."""
@@ -58,6 +76,8 @@ def blocks(page: str | None) -> list[Block]:
     text: list[str] = []
     in_link = linked = at = 0
     page = page or ""
+    #: Ends of elements by name, once one was found that is never closed.
+    known: dict[str, dict[int, int]] = {}
 
     def end_block():
         nonlocal linked
@@ -93,10 +113,19 @@ def blocks(page: str | None) -> list[Block]:
                     del around[k:]
                     break
             continue
-        if name in HIDDEN:
+        if name in RAW:
             close = re.compile(f"</{re.escape(name)}[^>]*>?", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
+        if name in HIDDEN:
+            if name not in DRAWN or not tag[3].endswith("/>"):
+                ends = known.get(name)
+                if ends is None:
+                    ends = ends_of(name, page, at)
+                    if at not in ends:
+                        known[name] = ends
+                at = ends.get(at, at)
+            continue
         # A paragraph, item or cell ends where the next one begins.
         if around[-1][0] == name and name in {"p", "li", "dt", "dd", "td", "th", "tr", "option"} or around[-1][0] == "p":
             around.pop()
