@@ -20,8 +20,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that of the smallest id."""
-    return near_copies.one_of_each(docs)
+    """One document of each group of near copies, that of the smallest id.
+    Copies share at least 80 per cent of their 5-word shingles."""
+    return near_copies.one_of_each(docs, size=5, percent=80)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,15 @@ def test_stages_take_odd_rows(spark, odd_tables):
             assert n <= given.count(), name
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert result.dtypes == docs.dtypes
+
+
+def test_copies_just_above_the_threshold_go(spark, small_tables):
+    """One changed word in 50 leaves 41 of 51 shingles in common, in 48 only
+    39 of 49."""
+    rows = []
+    for doc, n in ((1, 50), (3, 48)):
+        words = [f"w{n}x{i}" for i in range(n)]
+        rows += [(doc, " ".join(words)), (doc + 1, " ".join(words[:20] + ["changed"] + words[21:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, small_tables)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
