@@ -58,7 +58,7 @@ class Transducer:
         self.lookahead = max(map(len, reachable), default=1)
         self.edge = lru_cache(1 << 16)(self.edge)
         self.stable = lru_cache(1 << 16)(self.stable)
-        self.whole = lru_cache(1 << 17)(self.whole)
+        self.remembered = lru_cache(1 << 17)(self.packed)
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged
@@ -88,28 +88,12 @@ class Transducer:
             else:
                 j += 1
 
-    def whole(self, data: bytes) -> bytes:
-        """The packed ids of a pre-token no longer than the lookahead: its end is in
-        sight, so nothing can follow that changes them, and the merges are
-        applied in place, lowest rank first."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        rank = self.rank.get
-        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < NEVER:
-            i = ranks.index(least)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
-        return array("I", [self.ids[part] for part in parts]).tobytes()
+    def packed(self, data: bytes) -> bytes:
+        return array("I", self.stream(data)).tobytes()
 
     def encode(self, data: bytes) -> bytes:
-        """The packed ids of ``data``."""
-        if len(data) <= self.lookahead:
-            return self.whole(data)
-        return array("I", self.stream(data)).tobytes()
+        """The packed ids of ``data``; those of short pre-tokens are remembered."""
+        return (self.remembered if len(data) <= self.lookahead else self.packed)(data)
 
     def stream(self, data: bytes):
         """Yields the ids of ``data``, each once later bytes can't change it."""

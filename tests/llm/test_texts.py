@@ -52,6 +52,15 @@ def test_codec_is_the_library(docs, texts, library):
     assert all(r.round_trip for r in transducer.encode_texts(docs, tokenizer_file()).collect())
 
 
+def test_short_pre_tokens_are_streamed_too(monkeypatch):
+    with open(tokenizer_file(), "rb") as file:
+        codec = transducer.Codec(file.read())
+    seen, stream = [], codec.transducer.stream
+    monkeypatch.setattr(codec.transducer, "stream", lambda data: seen.append(data) or stream(data))
+    assert "".join(codec.decode(codec.encode("two words"))) == "two words"
+    assert sorted(seen) == [b" words", b"two"]
+
+
 def test_long_pre_tokens_are_emitted_before_their_end():
     with open(tokenizer_file(), "rb") as file:
         codec = transducer.Codec(file.read())
