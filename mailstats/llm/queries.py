@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailstats.llm import compression, decontaminate, language, main_text, near_copies, quality, repeats, token_counts, \
-    token_files, transducer
+from mailstats.llm import compression, decontaminate, language, lexical_search, main_text, near_copies, phrases, \
+    quality, repeats, token_counts, token_files, transducer, url_rules
 from mailstats.llm.units import tokenizer_file
 from mailstats.session import run_folder
 
+#: Hosts and paths to take pages from or to leave out: (host, path, verdict).
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
@@ -65,3 +74,18 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return transducer.encoded_digests(read(spark, tables, "documents"), tokenizer_file())
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages the url rules allow."""
+    return url_rules.judge_urls(read(spark, tables, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(read(spark, tables, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return lexical_search.search(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
