@@ -6,13 +6,15 @@ just the phrases whose two shorter parts were frequent.  A bit map of those
 parts goes to every task; where it errs, a phrase is counted in vain.
 
 A task counts in a burst trie: the first word's number leads to a hash table of
-the words that follow, and a table that grows too large bursts into one for each
-second word, and so on.  When the trie is full, its largest subtrees leave as
-sorted runs.  Runs are merged by phrase in the partition of their first words.
+phrases, and a table that grows too large bursts by what follows.  When the trie
+is full, its largest subtrees leave as sorted runs.  Runs are merged by phrase in
+the partition of their first words.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +33,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS, bytes(range(97, 123)) + b"." * len(PIECE_ENDS))
 
 #: A table of more phrases bursts; a trie of more phrases sheds subtrees.
-BURST, TRIE_PHRASES = 4_096, 400_000
+BURST, TRIE_PHRASES = 32_768, 600_000
 #: A run has subtrees of about so many phrases.
 RUN_PHRASES = 50_000
 #: Words that a task remembers.  All counts leave the trie before it forgets.
@@ -68,67 +70,61 @@ def holds(bits: np.ndarray, key: int) -> int:
 
 
 class Trie:
-    """Counts of phrases, given as rows of word numbers."""
+    """Counts of phrases, each a string of word numbers of four bytes.
+
+    The first three bytes, a stretch of 256 words, lead to a hash table of
+    phrases.  One that grows too large bursts into a table for each next byte."""
 
     def __init__(self):
-        self.root: dict = {}
-        self.size = 0
+        self.root, self.size = Inner(3), 0
 
     def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
-        firsts = phrases[:, 0].tolist()
-        # The words after the first as one bytes object each.
-        width = 4 * (phrases.shape[1] - 1)
-        rests = np.ascontiguousarray(phrases[:, 1:]).view(f"V{width}").ravel().tolist() if width else [b""] * len(firsts)
-        for first, rest, n in zip(firsts, rests, counts.tolist()):
-            level, key = self.root, first
-            table = level.get(key)
-            while isinstance(table, Inner):
-                level, key, rest = table, rest[:4], rest[4:]
-                table = level.get(key)
-            if table is None:
-                table = level[key] = {}
-            if rest in table:
-                table[rest] += n
-            else:
-                table[rest] = n
-                self.size += 1
-                if len(table) > BURST and len(rest) > 4:
-                    level[key] = burst(table)
-
-    def shed(self, keep: int) -> list[tuple[int, list[tuple[bytes, int]]]]:
-        """Removes the largest subtrees until at most ``keep`` phrases stay:
-        (first word, phrases after it with their counts)."""
+        """Adds rows of word numbers, in ascending order."""
+        keys = phrases.astype(">i4").view(f"V{4 * phrases.shape[1]}").ravel().tolist()
+        counts = counts.tolist()
+        edges = np.flatnonzero(np.diff(phrases[:, 0] >> 8, prepend=-1, append=-1)).tolist()
+        for start, end in zip(edges, edges[1:]):
+            self.put(self.root, keys[start][:3], list(zip(keys[start:end], counts[start:end])))
+
+    def put(self, above: Inner, at: bytes, found: list[tuple[bytes, int]]) -> None:
+        table = above.setdefault(at, {})
+        if isinstance(table, Inner):
+            for below, own in groupby(found, lambda entry: entry[0][:table.depth]):
+                self.put(table, below, list(own))
+            return
+        before, get = len(table), table.get
+        for key, n in found:
+            table[key] = get(key, 0) + n
+        self.size += len(table) - before
+        if len(table) > BURST and len(at) < len(found[0][0]):
+            inner = above[at] = Inner(len(at) + 1)
+            for key, n in table.items():
+                inner.setdefault(key[:inner.depth], {})[key] = n
+
+    def shed(self, keep: int) -> list[dict]:
+        """Removes the largest subtrees until at most ``keep`` phrases stay."""
         found = []
-        for size, first in sorted(((entries(t), f) for f, t in self.root.items()), reverse=True):
+        for size, at in sorted(((len(leaves(table)), at) for at, table in self.root.items()), reverse=True):
             if self.size <= keep:
                 break
-            found.append((first, list(below(self.root.pop(first)))))
+            found.append(leaves(self.root.pop(at)))
             self.size -= size
         return found
 
 
 class Inner(dict):
-    """A burst table: the next word's number leads to a table of the rest."""
-
-
-def burst(table: dict) -> Inner:
-    inner = Inner()
-    for rest, n in table.items():
-        inner.setdefault(rest[:4], {})[rest[4:]] = n
-    return inner
-
+    """A node of the trie: the first ``depth`` bytes lead on."""
 
-def entries(table: dict) -> int:
-    return sum(map(entries, table.values())) if isinstance(table, Inner) else len(table)
+    def __init__(self, depth: int):
+        super().__init__()
+        self.depth = depth
 
 
-def below(table: dict):
+def leaves(table: dict) -> dict:
+    """All phrases of a subtree."""
     if not isinstance(table, Inner):
-        yield from table.items()
-        return
-    for word, inner in table.items():
-        for rest, n in below(inner):
-            yield word + rest, n
+        return table
+    return {key: n for below in table.values() for key, n in leaves(below).items()}
 
 
 def phrase_keys(hashes: list[np.ndarray]) -> np.ndarray:
@@ -190,27 +186,28 @@ class Counter:
 
     def runs(self, keep: int):
         """Subtrees that have to go, many at a time as one sorted run."""
-        rows, counts = [], []
-        for first, rest in self.trie.shed(keep):
-            start = np.int32(first).tobytes()
-            rows += [start + following for following, _ in rest]
-            counts += [n for _, n in rest]
-            if len(rows) > RUN_PHRASES:
-                yield self.run(rows, counts)
-                rows, counts = [], []
-        if rows:
-            yield self.run(rows, counts)
-
-    def run(self, rows: list[bytes], counts: list[int]) -> pa.RecordBatch:
-        numbers = np.frombuffer(b"".join(rows), np.int32).reshape(len(rows), -1)
-        names = [(self.known[row[0]][0], b" ".join([self.known[k][1] for k in row])) for row in numbers.tolist()]
-        order = sorted(range(len(rows)), key=names.__getitem__)
-        hashes = [self.hashes[column] for column in numbers[order].T]
-        return run_batch([names[k] for k in order], np.array(counts)[order], phrase_keys(hashes), phrase_keys(hashes[:2]))
-
-
-def run_batch(names: list[tuple[str, bytes]], counts, keys: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-    langs, phrases = zip(*names)
+        found: dict[bytes, int] = {}
+        for subtree in self.trie.shed(keep):
+            found |= subtree
+            if len(found) > RUN_PHRASES:
+                yield self.run(found)
+                found = {}
+        if found:
+            yield self.run(found)
+
+    def run(self, found: dict[bytes, int]) -> pa.RecordBatch:
+        numbers = np.frombuffer(b"".join(found), ">i4").reshape(len(found), -1)
+        hashes = [self.hashes[column] for column in numbers.T]
+        keys, firsts = phrase_keys(hashes), phrase_keys(hashes[:2])
+        order = np.lexsort((keys, firsts))
+        numbers, known = numbers[order], self.known
+        langs = [known[k][0] for k in numbers[:, 0].tolist()]
+        words = [[known[k][1] for k in column] for column in numbers.T.tolist()]
+        phrases = list(map(b" ".join, zip(*words)))
+        return run_batch(langs, phrases, np.fromiter(found.values(), np.int64, len(found))[order], keys[order], firsts[order])
+
+
+def run_batch(langs: list[str], phrases: list[bytes], counts, keys: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64()),
          pa.array(keys.view(np.int64)), pa.array(firsts.view(np.int64))], names=["lang", "phrase", "n", "key", "first"])
@@ -238,7 +235,7 @@ def counted(size: int, words, parts):
     def leave(counter):
         yield from counter.runs(0)
         for lang, n in counter.totals.items():
-            yield run_batch([(lang, b"")], [n], np.zeros(1, np.uint64), np.zeros(1, np.uint64))
+            yield run_batch([lang], [b""], [n], np.zeros(1, np.uint64), np.zeros(1, np.uint64))
         counter.forget()
 
     return run
