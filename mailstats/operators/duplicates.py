@@ -33,8 +33,9 @@ MIN_TOKENS = 5
 MIN_SIMILARITY = 0.8
 
 
-def token_sets(messages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
-    """Sorted distinct non-empty letter tokens, ASCII-lower-cased.  The
+def token_sets(messages: DataFrame, min_tokens: int = MIN_TOKENS, keep: list[str] | None = None) -> DataFrame:
+    """Sorted distinct non-empty letter tokens, ASCII-lower-cased, with the
+    columns of ``keep``.  The
     tokens are extracted, joined with spaces and lower-cased as one string:
     they hold only ASCII letters and ``{ | } ?``, so ``lower`` is exactly
     ASCII lower-casing; the rest are native array functions."""
@@ -42,7 +43,7 @@ def token_sets(messages: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
     runs = F.regexp_extract_all(body, F.lit(P.LETTER_TOKEN), 0)
     words = F.split(F.lower(F.array_join(runs, " ")), " ")
     distinct = F.array_sort(F.array_distinct(F.array_remove(words, "")))
-    return messages.select("msg_id", distinct.alias("tokens")).where(F.size("tokens") >= min_tokens)
+    return messages.select("msg_id", distinct.alias("tokens"), *(keep or [])).where(F.size("tokens") >= min_tokens)
 
 
 def minhash_buckets(sets: DataFrame, bands: int, rows: int) -> DataFrame:

@@ -125,6 +125,28 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
+# Members of a group are dealt into so many shares, each with its own centre.
+STAR_SHARES = 64
+
+
+def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFrame:
+    """Edges (src, dst) that connect all nodes that share a group, about one
+    per member.  ``members`` has distinct rows of ``group_cols`` and ``node``.
+
+    Each node is joined with the smallest of its share of the group, and these
+    with the smallest of the group.  A group that holds much of the data is so
+    spread over tasks, and groups of one or two members need no join."""
+    members = members.select(*group_cols, F.col(node).alias("dst"), F.pmod(F.xxhash64(node), F.lit(STAR_SHARES)).alias("share"))
+    local = materialize(members.groupBy(*group_cols, "share").agg(
+        F.min("dst").alias("src"), F.max("dst").alias("last"), F.count(F.lit(1)).alias("n")))
+    across = local.groupBy(*group_cols).agg(F.min("src").alias("least"), F.count(F.lit(1)).alias("shares")).where("shares > 1")
+    return (
+        members.join(local.where("n > 2").select(*group_cols, "share", "src"), [*group_cols, "share"]).select("src", "dst")
+        .unionByName(local.where("n = 2").select("src", F.col("last").alias("dst")))
+        .unionByName(local.join(across, group_cols).select(F.col("least").alias("src"), F.col("src").alias("dst")))
+        .where("src < dst").distinct())
+
+
 # PageRank keeps its per-round results cached with their hash partitioning
 # and writes a reliable checkpoint every this many rounds to bound lineage.
 PAGERANK_CHECKPOINT_EVERY = 10

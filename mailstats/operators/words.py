@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from mailstats.functions import patterns as P
 from mailstats.functions import text as T
-from mailstats.operators.recipients import ranked
+from mailstats.operators.recipients import ranked, ranked_within
+from mailstats.session import materialize
 
 
 def body_of(text, marker: str = P.HEADER_END_MARKER, strip_quoted: bool = False):
@@ -242,3 +243,20 @@ def word_length_quantiles(per_message: DataFrame, accuracy: int = 10_000) -> Dat
     q = F.percentile_approx("avg_word_length", [0.5, 0.9], accuracy)
     return vals.groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q")).select(
         "mailbox", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def mailbox_keywords(messages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each mailbox apart: (mailbox, rank, word,
+    n, score).  A word scores its occurrences times ln(M / d) when it occurs in
+    ``d`` of ``M`` mailboxes, so words that all use score 0 and are left out.
+
+    Tokens are lower-cased and folded per mailbox before they are shuffled; the
+    mailboxes of a word are then counted on one row for each."""
+    tokens = letter_tokens(messages, keep=["mailbox"]).where(F.col("token") != "")
+    counts = materialize(tokens.groupBy("mailbox", F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    n_mailboxes = counts.select("mailbox").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") < n_mailboxes)
+    scored = counts.join(spread, "word").select(
+        "mailbox", F.round(F.col("n") * F.log(F.lit(n_mailboxes) / F.col("d")), 6).alias("score"), F.struct("word", "n").alias("of"))
+    return ranked_within(scored.where(F.col("score") > 0), ["mailbox"], k, key_col="of").select(
+        "mailbox", "rank", "of.word", "of.n", "score")

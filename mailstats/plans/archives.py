@@ -53,3 +53,14 @@ def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     opened = opened_archives(spark, tables_dir)
     names = read_table(spark, tables_dir, "mail_archives").select("archive_id", "path")
     return A.unreadable_archives(opened).join(names, "archive_id").select("archive_id", "path", "error")
+
+
+def verify_unpacked_archives(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Check the unpacked files of the export against their archives.  Writes
+    the full result and the list of members to unpack again."""
+    out_path = out_path or run_folder(spark, "verified_archives")
+    A.verify_unpacked(read_table(spark, tables_dir, "mail_archives"), read_table(spark, tables_dir, "export_files")).write.parquet(
+        f"{out_path}/members")
+    checked = spark.read.parquet(f"{out_path}/members")
+    checked.where("status in ('missing', 'changed')").write.parquet(f"{out_path}/unpack_again")
+    return checked

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import classify as K
 from mailstats.operators import duplicates as D
+from mailstats.operators.copy_groups import near_copy_groups as copy_groups
 from mailstats.plans.tables import messages, read_table
 from mailstats.session import run_folder
 
@@ -42,3 +43,15 @@ def personal_mail_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of messages whose word sets are nearly the same."""
     return D.near_duplicate_messages(messages(spark, tables_dir))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The group of identical and nearly identical messages that each message
+    belongs to.  Writes the groups and the corpus with one message per group."""
+    out_path = out_path or run_folder(spark, "near_copy_groups")
+    msgs = messages(spark, tables_dir)
+    copy_groups(msgs).write.parquet(f"{out_path}/groups")
+    groups = spark.read.parquet(f"{out_path}/groups")
+    others = groups.where("msg_id != group_id").select("msg_id")
+    msgs.join(others, "msg_id", "left_anti").write.parquet(f"{out_path}/messages")
+    return groups

@@ -12,6 +12,7 @@ failing the job.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import re
 import zipfile
@@ -77,18 +78,20 @@ def _unpack_batches(batches):
                                          "n_members", "n_messages", "error"])
 
 
+def selected_archives(archives: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
+    """Archives whose file name ends with ``suffix``, with the folder that each
+    unpacks to."""
+    name = T.last_segment(F.col("path"))
+    return archives.where(name.endswith(suffix)).select(
+        "archive_id", F.regexp_replace(name, r"\.zip\z", "").alias("folder"), "content")
+
+
 def open_archives(archives: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
     """Selected archives opened: one 'member' row per eligible member (raw
     bytes), one 'summary' row per readable archive, one 'error' row per
     archive or member that cannot be read."""
     ship_package(archives.sparkSession)
-    name = T.last_segment(F.col("path"))
-    selected = archives.where(name.endswith(suffix)).select(
-        "archive_id",
-        F.regexp_replace(name, r"\.zip\z", "").alias("folder"),
-        "content",
-    )
-    return selected.mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    return selected_archives(archives, suffix).mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
 
 
 def unpack_archives(opened: DataFrame) -> DataFrame:
@@ -107,3 +110,51 @@ def unreadable_archives(opened: DataFrame) -> DataFrame:
     """Archives that could not be opened, and those with damaged members, with
     one error each."""
     return opened.where(F.col("kind") == "error").select("archive_id", "folder", "error")
+
+
+MEMBER_SCHEMA = "archive_id bigint, path string, digest string, damaged boolean"
+
+
+def _member_digests(batches):
+    """One row per name in an archive; the last member of a name counts.  An
+    archive that cannot be opened has none."""
+    for pdf in batches:
+        out = []
+        for archive_id, folder, content in zip(pdf["archive_id"], pdf["folder"], pdf["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in {i.filename: i for i in zf.infolist() if not i.is_dir()}.values():
+                        digest = hashlib.sha256()
+                        try:
+                            with zf.open(info) as member:
+                                while part := member.read(1 << 20):
+                                    digest.update(part)
+                            found = digest.hexdigest()
+                        except _READ_ERRORS:
+                            found = None
+                        out.append((archive_id, f"{folder}/{info.filename}", found, found is None))
+            except _READ_ERRORS:
+                continue
+        yield pd.DataFrame(out, columns=["archive_id", "path", "digest", "damaged"])
+
+
+def archive_members(archives: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
+    """Every file member of the selected archives, whatever its name or size:
+    the path it unpacks to and the SHA-256 of its bytes, or that it is damaged.
+    Members are read piece by piece and none leaves its task."""
+    ship_package(archives.sparkSession)
+    return selected_archives(archives, suffix).mapInPandas(_member_digests, MEMBER_SCHEMA)
+
+
+def verify_unpacked(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """Compares archives with the files unpacked from them: per archive and path
+    'same', 'changed', 'missing', 'damaged' (the member can't be read) or
+    'extra' (the archive has no such member, or can't be opened or is not a text
+    export), with the newest such file's id."""
+    unpacked = files.where("archive_id is not null").groupBy("archive_id", "path").agg(
+        F.max(F.struct("modified", "file_id", F.sha2("content", 256).alias("digest"))).alias("file"))
+    status = (
+        F.when(F.col("damaged"), "damaged").when(F.col("file").isNull(), "missing").when(F.col("damaged").isNull(), "extra")
+        .when(F.col("digest") == F.col("file.digest"), "same").otherwise("changed"))
+    return archive_members(archives).join(unpacked, ["archive_id", "path"], "full_outer").select(
+        "archive_id", "path", status.alias("status"), "file.file_id")

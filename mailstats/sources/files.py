@@ -99,28 +99,30 @@ def current_files(files: DataFrame) -> DataFrame:
     return join_checked(files, superseded_ids(files), "file_id", "left_anti")
 
 
-def to_messages(files: DataFrame) -> DataFrame:
-    """Decode file rows into message rows (no filtering)."""
+def to_messages(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode file rows into message rows (no filtering), with the columns of
+    ``keep`` as they are."""
     return files.select(
         F.col("file_id").alias("msg_id"),
         T.mailbox_of(F.col("path")).alias("mailbox"),
         "path",
         "modified",
         T.decode_text(F.col("content")).alias("text"),
+        *keep,
     )
 
 
 def build_messages(files: DataFrame, extensions=P.EXTENSIONS,
-                   max_bytes: int = P.MAX_BYTES) -> DataFrame:
+                   max_bytes: int = P.MAX_BYTES, keep: tuple[str, ...] = ()) -> DataFrame:
     """The messages table: current version per path, eligible files only,
     text decoded and line ends normalised, mailbox tagged.
 
-    Columns: msg_id, mailbox, path, modified, text.  The eligibility filter
+    Columns: msg_id, mailbox, path, modified, text, and those of ``keep``.  The eligibility filter
     is applied before the version join so that it reaches the Parquet scan
     (length bounds and suffix tests appear as pushed filters)."""
     candidates = files.where(eligible(F.col("path"), F.col("length"), extensions, max_bytes))
     kept = join_checked(candidates, superseded_ids(files), "file_id", "left_anti")
-    return to_messages(kept)
+    return to_messages(kept, keep)
 
 
 def rejection_reason(superseded, path, length, extensions=P.EXTENSIONS,

@@ -6,9 +6,9 @@ import math
 import duckdb
 import pytest
 
-from mailstats.plans import corpus, graph, recipients, streams, words
+from mailstats.plans import conversations, corpus, graph, recipients, search, streams, words
 
-TABLES = ["message_files", "mail_archives", "message_feed", "mailboxes", "message_tags"]
+TABLES = ["message_files", "mail_archives", "message_feed", "mailboxes", "message_tags", "export_files"]
 
 CASES = {
     "build_messages": (corpus.build_messages, corpus.BUILD_MESSAGES_SQL),
@@ -62,6 +62,10 @@ CASES = {
     "recipient_components": (graph.recipient_components, graph.RECIPIENT_COMPONENTS_SQL),
     "top_senders": (graph.top_senders, graph.TOP_SENDERS_SQL),
     "recipient_domains": (recipients.recipient_domains, recipients.RECIPIENT_DOMAINS_SQL),
+    "message_headers": (conversations.message_headers, conversations.MESSAGE_HEADERS_SQL),
+    "reply_delays": (conversations.reply_delays, conversations.REPLY_DELAYS_SQL),
+    "search_index": (search.search_index, search.SEARCH_INDEX_SQL),
+    "mailbox_keywords": (search.mailbox_keywords, search.MAILBOX_KEYWORDS_SQL),
     "feed_ingest": (streams.feed_ingest, streams.FEED_INGEST_SQL),
     "late_deliveries": (streams.late_deliveries, streams.LATE_DELIVERIES_SQL),
     "stream_top_recipients": (streams.stream_top_recipients, streams.STREAM_TOP_RECIPIENTS_SQL),
