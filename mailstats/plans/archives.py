@@ -6,10 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import recipients as R
+from mailstats.plans.corpus import report_sections, write_report
 from mailstats.plans.tables import read_table
 from mailstats.session import run_folder
 from mailstats.sources import archives as A
 
+
 def opened_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive table opened on the executors.  Archives are large rows;
     Arrow batches into Python are bounded by bytes
@@ -64,3 +66,13 @@ def verify_unpacked_archives(spark: SparkSession, tables_dir: str, out_path: str
     checked = spark.read.parquet(f"{out_path}/members")
     checked.where("status in ('missing', 'changed')").write.parquet(f"{out_path}/unpack_again")
     return checked
+
+
+def archive_report(spark: SparkSession, tables_dir: str, out_path: str | None = None, k: int = 100) -> DataFrame:
+    """The main job on zipped mailbox exports: writes the report, the unpacked
+    messages and the list of unreadable archives and damaged members, and
+    returns the report's sections."""
+    out_path = out_path or run_folder(spark, "archive_report")
+    members = unpack_archives(spark, tables_dir, f"{out_path}/unpacked")
+    write_report(members.selectExpr("concat(archive_id, '/', member) as msg_id", "text"), out_path, k)
+    return report_sections(spark, out_path)

@@ -18,6 +18,7 @@ from mailstats.plans.tables import MESSAGE_VIEWS_SQL, message_files, messages, r
 from mailstats.session import run_folder
 from mailstats.sources import files as S
 from mailstats.sources import incremental as I
+from mailstats.sources.directory import scan_messages
 
 # Largest output file the writers produce for one mailbox; a hot mailbox is
 # split over several files instead of one huge one.
@@ -206,21 +207,17 @@ def report_lines(top: DataFrame, word_length: DataFrame, summary: DataFrame) ->
     return ranking.unionByName(length_line).unionByName(summary_lines)
 
 
-def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = None,
-                  k: int = 100) -> DataFrame:
-    """The main job: top ``k`` recipients, corpus word length and run summary.
-
-    Messages are scanned once into a narrow per-message table (the To and
-    CC list lines and the two token counts), kept on executors with
-    memory-and-disk persistence; the ranking and the word-length figure are
-    both computed from it.  Result tables are written as Parquet and the
-    printed report as one text file, and the ranking is returned as read
-    back from its Parquet output."""
-    out_path = out_path or run_folder(spark, "corpus_report")
+def write_report(msgs: DataFrame, out_path: str, k: int = 100) -> None:
+    """The main job on any messages (msg_id, text): top ``k`` recipients, corpus
+    word length and run summary, as Parquet tables and one printed report.
+
+    Messages are read once into a narrow per-message table (the To and CC list
+    lines and the two token counts), kept on executors with memory-and-disk
+    persistence; the ranking and the word-length figure both come from it."""
+    spark = msgs.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
     t0 = time.monotonic()
 
-    msgs = messages(spark, tables_dir)
     body = T.strip_headers(F.col("text"))
     narrow = msgs.select(
         "msg_id",
@@ -253,11 +250,40 @@ def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = N
         "n_messages bigint, started timestamp, ended timestamp, elapsed_ms bigint")
     word_length.write.parquet(f"{out_path}/corpus_word_length")
     summary.write.parquet(f"{out_path}/run_summary")
-    ranking = spark.read.parquet(f"{out_path}/top_recipients")
-    (report_lines(ranking, word_length, summary)
+    (report_lines(spark.read.parquet(f"{out_path}/top_recipients"), word_length, summary)
      .orderBy("part", "position").select("line")
      .coalesce(1).write.text(f"{out_path}/report"))
-    return ranking.select("position", "address", "score")
+
+
+def report_sections(spark: SparkSession, out_path: str) -> DataFrame:
+    """A written report as one table: the ranking in section 'top_recipients',
+    one row each in 'word_length' and 'messages'."""
+    def section(name, table, position, label, value):
+        return spark.read.parquet(f"{out_path}/{table}").select(
+            F.lit(name).alias("section"), position.cast("int").alias("position"), label.cast("string").alias("name"),
+            F.col(value).cast("double").alias("value"))
+
+    return (
+        section("top_recipients", "top_recipients", F.col("position"), F.col("address"), "score")
+        .unionByName(section("word_length", "corpus_word_length", F.lit(1), F.lit(None), "mean_word_length"))
+        .unionByName(section("messages", "corpus_word_length", F.lit(1), F.lit(None), "n_messages")))
+
+
+def corpus_report(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                  k: int = 100) -> DataFrame:
+    """The main job on the file table.  Writes the report and returns its
+    ranking."""
+    out_path = out_path or run_folder(spark, "corpus_report")
+    write_report(messages(spark, tables_dir), out_path, k)
+    return spark.read.parquet(f"{out_path}/top_recipients").select("position", "address", "score")
+
+
+def directory_report(spark: SparkSession, root: str, out_path: str | None = None, k: int = 100) -> DataFrame:
+    """The main job on a folder of mail files: writes the report and returns its
+    sections.  A tree without messages has no recipients and no word length."""
+    out_path = out_path or run_folder(spark, "directory_report")
+    write_report(scan_messages(spark, root), out_path, k)
+    return report_sections(spark, out_path)
 
 
 def resume_corpus_scan(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailstats.functions import patterns as P
-from mailstats.sources.files import build_messages
+from mailstats.sources.files import eligible, to_messages
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -60,9 +60,11 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None,
 def scan_messages(spark: SparkSession, root: str, extensions=P.EXTENSIONS,
                   max_bytes: int = P.MAX_BYTES) -> DataFrame:
     """Messages of a directory tree: eligible files, decoded, mailbox
-    tagged.  The extension glob and the size bound are applied at listing."""
+    tagged.  The extension glob and the size bound are applied at listing.  A
+    tree holds one version of each path, so nothing is compared or shuffled."""
     glob = "*.{" + ",".join(e.lstrip(".") for e in extensions) + "}"
-    return build_messages(scan_files(spark, root, glob, max_bytes), extensions, max_bytes)
+    files = scan_files(spark, root, glob, max_bytes)
+    return to_messages(files.where(eligible(F.col("path"), F.col("length"), extensions, max_bytes)))
 
 
 def scan_archives(spark: SparkSession, root: str, pattern: str = "*_xml.zip") -> DataFrame:

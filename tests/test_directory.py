@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 import model as M
+from mailstats.plans import archives, corpus
 from mailstats.sources import archives as A
 from mailstats.sources import directory as D
 
@@ -64,3 +65,42 @@ def test_archive_folder_matches_table(spark, scratch, small_tables):
     from_table = A.unpack_archives(A.open_archives(spark.read.parquet(f"{small_tables}/mail_archives.parquet")))
     assert sorted((r.folder, r.member, r.text) for r in from_dir.collect()) == \
         sorted((r.folder, r.member, r.text) for r in from_table.collect())
+
+
+def sections(texts):
+    """The report's rows by the plain model."""
+    msgs = [{"msg_id": k, "text": text, "mailbox": ""} for k, text in enumerate(texts)]
+    rows = [("top_recipients", p, a, s) for p, a, s in M.top(M.recipient_scores(msgs)[0], 100)]
+    lengths = []
+    for text in texts:
+        tokens = M.tokens(M.body(text))
+        lengths.append(sum(map(len, tokens)) / len(tokens) if tokens else 0.0)
+    mean = round(sum(lengths) / len(lengths), 9) if lengths else None
+    return [*rows, ("messages", 1, None, float(len(texts))), ("word_length", 1, None, mean)]
+
+
+def rows_of(report):
+    return [(r.section, r.position, r.name, r.value and round(r.value, 9)) for r in report.collect()]
+
+
+def test_report_on_a_tree(spark, scratch, small_tables):
+    root = os.path.join(scratch, "corpus")
+    files = M.read(small_tables, "message_files")
+    for f in M.newest_per_path(files).values():
+        write(root, f["path"], f["content"])
+    got = rows_of(corpus.directory_report(spark, root, os.path.join(scratch, "report")))
+    assert sorted(got, key=str) == sorted(sections([m["text"] for m in M.messages(files)]), key=str)
+    assert spark.read.text(os.path.join(scratch, "report", "report")).count() == 5 + sum(r[0] == "top_recipients" for r in got)
+
+
+def test_report_on_a_tree_without_messages(spark, scratch):
+    root = os.path.join(scratch, "corpus")
+    write(root, "a/b.pdf", b"no message")
+    assert sorted(rows_of(corpus.directory_report(spark, root))) == [("messages", 1, None, 0.0), ("word_length", 1, None, None)]
+
+
+def test_report_on_archives(spark, scratch, small_tables):
+    got = rows_of(archives.archive_report(spark, small_tables, os.path.join(scratch, "report")))
+    texts = [r.text for r in archives.unpack_archives(spark, small_tables).collect()]
+    assert sorted(got, key=str) == sorted(sections(texts), key=str)
+    assert spark.read.parquet(os.path.join(scratch, "report", "unpacked", "unreadable")).columns == ["archive_id", "folder", "error"]
