@@ -18,6 +18,7 @@ import json
 from array import array
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
@@ -54,8 +55,12 @@ class Transducer:
             left, right = map(as_bytes, merge.split(" ") if isinstance(merge, str) else merge)
             self.rank[left, right] = rank
             self.parts.setdefault(left + right, (left, right, rank))
-        reachable = {b: 1 for b in self.ids if len(b) == 1 or b in self.parts}
-        self.lookahead = max(map(len, reachable), default=1)
+        self.tokens, self.lookahead = ahocorasick.Automaton(), 1
+        for token in self.ids:
+            if len(token) == 1 or token in self.parts:
+                self.tokens.add_word(token.decode("latin-1"), (len(token), token))
+                self.lookahead = max(self.lookahead, len(token))
+        self.tokens.make_automaton()
         self.edge = lru_cache(1 << 16)(self.edge)
         self.stable = lru_cache(1 << 16)(self.stable)
         self.remembered = lru_cache(1 << 17)(self.packed)
@@ -98,25 +103,26 @@ class Transducer:
     def stream(self, data: bytes):
         """Yields the ids of ``data``, each once later bytes can't change it."""
         # last[n]: the last token of the prefix that ends n bytes after base.
-        base, last = 0, [b""]
-        for end in range(1, len(data) + 1):
-            for size in range(min(self.lookahead, end), 0, -1):
-                token = data[end - size:end]
-                if token in self.ids and (end == size or (
-                        (before := last[end - size - base]) is not None and self.stable(before, token))) and (
-                        size == 1 or token in self.parts):
-                    last.append(token)
-                    break
-            else:
+        base, last, done, limit, stable = 0, [b""], 0, 4 * self.lookahead, self.stable
+        # The tokens that end at each byte, the longest first.
+        for at, (size, token) in self.tokens.iter(data.decode("latin-1")):
+            if at < done:
+                continue
+            while done < at:
                 last.append(None)
-            if end - base >= 4 * self.lookahead:
-                done = self.agreed(last)
-                at = base
-                for token in done:
+                done += 1
+            before = last[-size]
+            if before is None or before and not stable(before, token):
+                continue
+            last.append(token)
+            done += 1
+            if done - base >= limit:
+                agreed, start = self.agreed(last), base
+                for token in agreed:
                     yield self.ids[token]
-                    at += len(token)
-                if done:
-                    last, base = [done[-1], *last[at - base + 1:]], at
+                    base += len(token)
+                if agreed:
+                    last = [agreed[-1], *last[base - start + 1:]]
         yield from (self.ids[t] for t in self.path(last, len(last) - 1))
 
     def path(self, last: list, end: int) -> list[bytes]:

@@ -42,16 +42,18 @@ def test_blocks_of_broken_markup():
 
 def test_text_after_hidden_elements_stays():
     texts = lambda page: [b.text for b in blocks(page)]
-    for tag in ("<svg class=icon />", "<math/>", "<object data=x>", "<noscript>", "<template>", "<svg>", "<object/>"):
+    for tag in ("<svg class=icon />", "<object data=x>", "<noscript>", "<template>", "<svg>", "<object/>"):
         name = tag.strip("</>").split()[0]
         assert texts(f"<p>a</p>{tag}<p>b</p>") == ["a", "b"]
         assert texts(f"<p>a</p>{tag}<p>b</p>{tag}<p>c") == ["a", "b", "c"]
         assert texts(f"<p>a</p>{tag}<p>b</p><{name}>no</{name}><p>c") == ["a", "b", "c"]
         assert texts(f"<p>a</p><{name}>no<i>no</i></{name}><p>b") == ["a", "b"]
-    assert texts("a<svg><svg/>no<svg>no</svg>no</svg>b") == ["a", "b"]
-    assert texts("a<noscript><iframe></noscript>b") == ["a", "b"]
-    assert texts("a<script src=x />no</script>b<style>no") == ["a", "b"]
-    assert texts("<object>a" * 20_000) == ["a"] * 20_000
+    assert texts("a<svg><svg/>no<svg>no</svg>no</svg>b") == ["ab"]
+    assert texts("a<noscript><iframe></noscript>b") == ["ab"]
+    assert texts("a<script src=x />no</script>b<style>no") == ["ab"]
+    assert texts("<object>a" * 20_000) == ["a" * 20_000]
+    assert texts("<p>Click <svg><path d=x></path></svg> to go on.</p>") == ["Click to go on."]
+    assert texts("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds.</p>") == ["So x=2 holds."]
 
 
 def test_all_pages_of_a_table(spark, small_tables):
