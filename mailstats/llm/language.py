@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstats.llm.texts import slices, with_results
-from mailstats.session import ship_package
+from mailstats.session import materialize, ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -64,8 +64,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, texts_per_language / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    counts = chosen.mapInArrow(word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(
-        F.sum("n").alias("n"))
+    # Written once, as each language takes its own words from it.
+    counts = materialize(chosen.mapInArrow(word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(
+        F.sum("n").alias("n")))
     model = {lang: {} for lang in sorted(totals)}
     for lang in model:
         top = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(words_per_language)
@@ -111,7 +112,8 @@ class Scorer:
 
     def score(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
-        if not words or not self.langs:
+        # Fractions and superscript numbers count as word characters, but aren't letters.
+        if not self.langs or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         if len(self.rows) - self.known > MEMO_WORDS:
             self.word = {w: i for w, i in self.word.items() if i < self.known}

@@ -18,14 +18,16 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 PART = re.compile(r"[a-z]+")
 
 #: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "object", "math"}
+HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "object",
+          "annotation", "annotation-xml"}
 #: Those that hold no tags, and so last to the end of the page if not closed.
 RAW = {"script", "style", "title", "textarea", "iframe"}
 #: Those that a slash at the end of their tag closes.
-DRAWN = {"svg", "math"}
-#: Elements inside a line of text; all others end a block.
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr br".split())
+DRAWN = {"svg"}
+#: Elements inside a line of text, formulas included; all others end a block.
+INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark output picture q rp rt "
+             "ruby s samp small source span strike strong sub sup time tt u var wbr br "
+             "math mfrac mi mn mo mover mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Hashed names of surrounding elements, and so many hashed words after them.
@@ -106,18 +108,14 @@ def blocks(page: str | None) -> list[Block]:
             if name == "br":
                 text.append(" ")
             continue
-        end_block()
-        if closing:
-            for k in range(len(around) - 1, 0, -1):
-                if around[k][0] == name:
-                    del around[k:]
-                    break
+        if closing and name in HIDDEN:
             continue
         if name in RAW:
             close = re.compile(f"</{re.escape(name)}[^>]*>?", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
         if name in HIDDEN:
+            # An icon inside a sentence doesn't end it.
             if name not in DRAWN or not tag[3].endswith("/>"):
                 ends = known.get(name)
                 if ends is None:
@@ -126,6 +124,13 @@ def blocks(page: str | None) -> list[Block]:
                         known[name] = ends
                 at = ends.get(at, at)
             continue
+        end_block()
+        if closing:
+            for k in range(len(around) - 1, 0, -1):
+                if around[k][0] == name:
+                    del around[k:]
+                    break
+            continue
         # A paragraph, item or cell ends where the next one begins.
         if around[-1][0] == name and name in {"p", "li", "dt", "dd", "td", "th", "tr", "option"} or around[-1][0] == "p":
             around.pop()
