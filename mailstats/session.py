@@ -79,6 +79,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), "runs", f"{name}-{uuid.uuid4().hex}")
 
 
+# Rows travel to Python workers and back in batches of about so many bytes.
+# Spark's default of 64 MB, held several times by a task, would take most of the
+# memory that an executor has beside its heap.
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SHIPPED: set[str] = set()
 
 
@@ -86,9 +92,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers, as
     ``spark-submit --py-files`` would: zip it once per application and add
     it with ``addPyFile``.  Needed only by jobs that run Python functions
-    on executors (archive unpacking, the stateful feed operators)."""
+    on executors (archive unpacking, the stateful feed operators).  Bounds
+    their batches too, unless the session sets another size."""
     sc = spark.sparkContext
     app = sc.applicationId
+    if sc.getConf().get(_BATCH_SETTING) is None:
+        spark.conf.set(_BATCH_SETTING, str(ARROW_BATCH_BYTES))
     if app in _SHIPPED:
         return
     import shutil
