@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterable, Iterator
 
@@ -30,6 +31,15 @@ def slices(array: pa.Array) -> Iterator[list]:
         yield array.slice(at, step).to_pylist()
 
 
+def free_memory() -> None:
+    """Gives back to the system what this process no longer uses."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def per_text(start: Callable[[], Callable[[list], Iterable[tuple]]], fields: dict[str, str],
              text: Column) -> Column:
     """A struct column of ``fields`` (name to type) computed from ``text``.
@@ -47,7 +57,7 @@ def per_text(start: Callable[[], Callable[[list], Iterable[tuple]]], fields: dic
                 [pa.array(values, f.type) for values, f in zip(columns, kind)], fields=list(kind))
         # Workers outlive their tasks; what this one remembered goes now.
         del work
-        gc.collect()
+        free_memory()
 
     return F.arrow_udf(run, ", ".join(f"{name} {of}" for name, of in fields.items()))(text)
 

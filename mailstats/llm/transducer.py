@@ -63,7 +63,7 @@ class Transducer:
         self.tokens.make_automaton()
         self.edge = lru_cache(1 << 16)(self.edge)
         self.stable = lru_cache(1 << 16)(self.stable)
-        self.remembered = lru_cache(1 << 17)(self.packed)
+        self.remembered = lru_cache(1 << 15)(self.packed)
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged
