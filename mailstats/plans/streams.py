@@ -3,8 +3,9 @@
 Each job streams the feed table into a changelog of kept deliveries (stage
 one), runs its own running aggregate over that changelog (stage two) until
 all available input is processed, and returns the final result.  Both
-stages checkpoint to a run folder in the shared checkpoint storage, so a
-stopped run resumes where it stopped when started again on the same folder.
+stages keep checkpoints in ``out_dir``, by default a new folder in the shared
+checkpoint storage.  Started again on the same folder, a job goes on where it
+stopped and reads only what is new.
 """
 
 from __future__ import annotations
@@ -44,10 +45,10 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.floor(delay_us / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
 
 
-def stream_top_recipients(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+def stream_top_recipients(spark: SparkSession, tables_dir: str, k: int = 100, out_dir: str | None = None) -> DataFrame:
     """Running scores over the feed; after every trigger the current top
     ``k`` is written.  Returns the last trigger's top ``k``."""
-    out_dir = run_folder(spark, "stream_top_recipients")
+    out_dir = out_dir or run_folder(spark, "stream_top_recipients")
     changes = _changelog(spark, tables_dir, out_dir)
 
     def top(batch: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def stream_top_recipients(spark: SparkSession, tables_dir: str, k: int = 100) ->
     return S.latest_result(spark, out_dir, "top").select("position", "address", "score")
 
 
-def stream_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_word_length(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running pooled and mean word length over the kept feed messages."""
-    out_dir = run_folder(spark, "stream_word_length")
+    out_dir = out_dir or run_folder(spark, "stream_word_length")
     changes = _changelog(spark, tables_dir, out_dir)
     S.run_aggregate(S.running_word_length(S.read_changes(spark, changes)), out_dir, "sums")
     sums = S.latest_result(spark, out_dir, "sums")
@@ -72,20 +73,21 @@ def stream_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_mailbox_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_mailbox_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kept deliveries per mailbox and UTC hour of arrival."""
-    out_dir = run_folder(spark, "stream_mailbox_volume")
+    out_dir = out_dir or run_folder(spark, "stream_mailbox_volume")
     changes = _changelog(spark, tables_dir, out_dir)
     S.run_aggregate(S.running_mailbox_volume(S.read_changes(spark, changes)), out_dir, "volume")
     return S.latest_result(spark, out_dir, "volume").where(F.col("n_messages") > 0).select(
         "mailbox", "hour", F.col("n_messages").cast("long").alias("n_messages"))
 
 
-def stream_daily_recipient_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_recipient_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recipient scores per UTC send day over on-time deliveries; late
     deliveries are written to a side output and counted nowhere here.  Days
-    that 48 hours of arrivals have passed are also written as published."""
-    out_dir = run_folder(spark, "stream_daily_recipient_scores")
+    that 48 hours of arrivals have passed are also published; a later start on
+    the same ``out_dir`` publishes them anew with what has come in since."""
+    out_dir = out_dir or run_folder(spark, "stream_daily_recipient_scores")
     changes = _changelog(spark, tables_dir, out_dir)
     late = (
         S.read_changes(spark, changes).where(F.col("late") & (F.col("sign") == 1))
@@ -97,7 +99,7 @@ def stream_daily_recipient_scores(spark: SparkSession, tables_dir: str) -> DataF
     late.awaitTermination()
     S.run_aggregate(S.running_daily_scores(S.read_changes(spark, changes)), out_dir, "daily", mode="update")
     final = S.latest_updates(spark, out_dir, "daily", ["day", "address"])
-    S.published_days(final).write.parquet(f"{out_dir}/published")
+    S.publish_days(final, out_dir, "daily")
     return final.where(F.col("n") > 0).select("day", "address", "score")
 
 

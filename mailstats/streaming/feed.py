@@ -326,3 +326,10 @@ def published_days(scores: DataFrame) -> DataFrame:
     latest = scores.agg(F.timestamp_micros(F.max("latest_us") - F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("passed"))
     return scores.where(F.col("n") > 0).crossJoin(F.broadcast(latest)).where(
         F.date_add("day", 1) <= T.utc_date(F.col("passed"))).select("day", "address", "score")
+
+
+def publish_days(scores: DataFrame, out_dir: str, name: str) -> None:
+    """Writes :func:`published_days` of the aggregate ``name`` as a version of
+    its own; :func:`latest_result` of 'published' reads the newest."""
+    last = _completed_batches(scores.sparkSession, f"{out_dir}/{name}")[-1].partition("-")[0]
+    published_days(scores).write.parquet(f"{out_dir}/published/{last}-{uuid.uuid4().hex}")

@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 
+from mailstats.plans import streams
 from mailstats.streaming import feed as S
 
 T0 = dt.datetime(2001, 5, 1, 12, 0, 0)
@@ -165,3 +166,26 @@ def test_optional_state_lifetime(spark, scratch):
         changes = S.run_changelog(spark, feed_dir, out_dir, max_files_per_trigger=1, state_ttl_ms=ttl)
         emitted = {r.delivery_id for r in spark.read.parquet(changes).where("sign = 1").collect()}
         assert (6 in emitted) == expect_six, ttl
+
+
+def test_jobs_go_on_where_they_stopped(spark, scratch):
+    feed = f"{scratch}/message_feed.parquet"
+    jobs = {"top": streams.stream_top_recipients, "length": streams.stream_word_length,
+            "volume": streams.stream_mailbox_volume, "daily": streams.stream_daily_recipient_scores}
+
+    def results(folder):
+        return {name: sorted(map(tuple, job(spark, scratch, out_dir=f"{scratch}/{folder}/{name}").collect()), key=str)
+                for name, job in jobs.items()}
+
+    write_batch(spark, feed, 0)
+    first = results("kept")
+    published = S.latest_result(spark, f"{scratch}/kept/daily", "published").count()
+    for i in (1, 2):
+        write_batch(spark, feed, i)
+    whole = results("new")
+    # Only new files are read, so the first ones may be gone.
+    for name in os.listdir(f"{feed}/part=0"):
+        os.remove(f"{feed}/part=0/{name}")
+    assert results("kept") == whole != first
+    assert published == 0 < S.latest_result(spark, f"{scratch}/kept/daily", "published").count()
+    assert results("kept") == whole
