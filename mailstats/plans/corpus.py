@@ -116,13 +116,13 @@ def upsert_message_versions(spark: SparkSession, tables_dir: str,
 
 def scan_paths(spark: SparkSession, tables_dir: str, targets: list[str] | None = None) -> DataFrame:
     """Read named parts of the corpus: ``targets`` are folders (ending in '/')
-    and file paths, relative to the root.  By default, every registered mailbox
-    folder and every file in the corpus root by its own name."""
+    and file paths, relative to the root.  By default, every top-level folder and
+    every file in the corpus root by its own name."""
     files = message_files(spark, tables_dir)
     if targets is not None:
         return S.scan_paths(files, spark.createDataFrame([(t,) for t in targets], "target string"))
-    folders = read_table(spark, tables_dir, "mailboxes").select(
-        F.concat(F.col("folder"), F.lit("/")).alias("target"))
+    folders = files.where(F.instr("path", "/") > 0).select(
+        F.concat(F.substring_index("path", "/", 1), F.lit("/")).alias("target")).distinct()
     root_files = files.where(F.instr("path", "/") == 0).select(F.col("path").alias("target"))
     return S.scan_paths(files, folders.unionByName(root_files))
 
@@ -316,7 +316,7 @@ SELECT path, v.file_id AS file_id, v.modified AS modified, v.length AS length, n
 SCAN_PATHS_SQL = MESSAGE_VIEWS_SQL.replace(
     "WHERE (suffix(path, '.txt') OR suffix(path, '.eml'))",
     "WHERE ((suffix(path, '.txt') OR suffix(path, '.eml'))"
-    " AND EXISTS (SELECT 1 FROM mailboxes b WHERE starts_with(path, b.folder || '/'))"
+    " AND strpos(path, '/') > 0"
     " OR strpos(path, '/') = 0 AND (suffix(lower(path), '.txt') OR suffix(lower(path), '.eml')))",
 ) + "SELECT msg_id, mailbox, path, text FROM messages"
 MESSAGES_FROM_TABLE_SQL = """

@@ -413,7 +413,7 @@ def test_table_sources(spark, tables, msgs):
 
 def test_scan_paths(spark, tables):
     files = M.read(tables, "message_files")
-    folders = {b["folder"] + "/" for b in M.read(tables, "mailboxes")}
+    folders = {f["path"].split("/")[0] + "/" for f in files if "/" in f["path"]}
     named = {f["path"] for f in files if "/" not in f["path"]}
     expected = []
     for f in M.newest_per_path(files).values():
