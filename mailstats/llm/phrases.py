@@ -41,7 +41,8 @@ KNOWN_WORDS = 500_000
 #: Bits of a filter for each phrase, and the most that any filter has (64 MB).
 PHRASE_BITS, MOST_BITS = 16, 1 << 29
 
-RUN = "lang string, phrase binary, n long, key long, first long"
+#: A phrase is its first two words and the rest, empty for shorter ones.
+RUN = "lang string, head binary, tail binary, n long"
 
 
 class Words(dict):
@@ -197,20 +198,32 @@ class Counter:
 
     def run(self, found: dict[bytes, int]) -> pa.RecordBatch:
         numbers = np.frombuffer(b"".join(found), ">i4").reshape(len(found), -1)
-        hashes = [self.hashes[column] for column in numbers.T]
-        keys, firsts = phrase_keys(hashes), phrase_keys(hashes[:2])
-        order = np.lexsort((keys, firsts))
-        numbers, known = numbers[order], self.known
-        langs = [known[k][0] for k in numbers[:, 0].tolist()]
-        words = [[known[k][1] for k in column] for column in numbers.T.tolist()]
-        phrases = list(map(b" ".join, zip(*words)))
-        return run_batch(langs, phrases, np.fromiter(found.values(), np.int64, len(found))[order], keys[order], firsts[order])
+        # Phrases that begin alike lie together, which also compresses well.
+        order = np.lexsort(numbers.T[::-1])
+        columns, known = numbers[order].T.tolist(), self.known
+        words = [[known[k][1] for k in column] for column in columns]
+        tails = list(map(b" ".join, zip(*words[2:]))) if len(words) > 2 else [b""] * len(order)
+        return run_batch([known[k][0] for k in columns[0]], list(map(b" ".join, zip(*words[:2]))), tails,
+                         np.fromiter(found.values(), np.int64, len(found))[order])
 
 
-def run_batch(langs: list[str], phrases: list[bytes], counts, keys: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+def run_batch(langs: list[str], heads: list[bytes], tails: list[bytes], counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64()),
-         pa.array(keys.view(np.int64)), pa.array(firsts.view(np.int64))], names=["lang", "phrase", "n", "key", "first"])
+        [pa.array(langs, pa.string()), pa.array(heads, pa.binary()), pa.array(tails, pa.binary()), pa.array(counts, pa.int64())],
+        names=["lang", "head", "tail", "n"])
+
+
+def keys_of(batches):
+    """The hash of each (lang, phrase), as :class:`Counter` looks it up."""
+    for batch in batches:
+        seeds, keys = {}, []
+        for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if lang not in seeds:
+                seeds[lang] = xxh3_64_intdigest(lang.encode("utf-8", "replace"))
+            keys.append([xxh3_64_intdigest(word, seeds[lang]) for word in phrase.split(b" ")])
+        columns = np.array(keys, np.uint64).reshape(len(keys), -1).T
+        yield pa.RecordBatch.from_arrays([pa.array(phrase_keys(list(columns)).view(np.int64) if keys else [], pa.int64())],
+                                         names=["key"])
 
 
 def counted(size: int, words, parts):
@@ -235,7 +248,7 @@ def counted(size: int, words, parts):
     def leave(counter):
         yield from counter.runs(0)
         for lang, n in counter.totals.items():
-            yield run_batch([lang], [b""], [n], np.zeros(1, np.uint64), np.zeros(1, np.uint64))
+            yield run_batch([lang], [b""], [b""], [n])
         counter.forget()
 
     return run
@@ -251,7 +264,7 @@ def text_slices(batch: pa.RecordBatch):
 
 def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, text_col: str = "text",
                      lang_col: str = "lang") -> list[DataFrame]:
-    """For each length from 1 word on, the phrases (lang, phrase, n, key) that
+    """For each length from 1 word on, the phrases (lang, phrase, n) that
     occur ``min_count`` times or more in a language.  The first frame also has
     each language's number of words, as that of the empty phrase."""
     spark = docs.sparkSession
@@ -261,16 +274,19 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
     found, words, parts = [], None, None
     for size in range(1, max_words + 1):
         runs = texts.mapInArrow(counted(size, words, parts), RUN)
-        counts = materialize(
-            runs.repartition("first").groupBy("first", "lang", "phrase").agg(F.sum("n").alias("n"), F.min("key").alias("key"))
-            .where((F.col("n") >= min_count) | (F.length("phrase") == 0))
-            .select("lang", F.col("phrase").cast("string").alias("phrase"), "n", "key"))
+        # Runs meet in the partition of their first two words.
+        merged = runs.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
+        phrase = F.when(F.length("tail") > 0, F.concat("head", F.lit(b" "), "tail")).otherwise(F.col("head"))
+        counts = materialize(merged.where((F.col("n") >= min_count) | (F.length("head") == 0)).select(
+            "lang", phrase.cast("string").alias("phrase"), "n"))
         found.append(counts)
-        n = counts.where("phrase <> ''").count()
-        if not n:
+        frequent = counts.where("phrase <> ''")
+        n = frequent.count()
+        if not n or size == max_words:
             break
+        keys = frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(keys_of, "key long")
         bits = 1 << min(max(n * PHRASE_BITS, 1 << 16).bit_length(), MOST_BITS.bit_length() - 1)
-        shared = spark.sparkContext.broadcast(hash_filter(counts.where("phrase <> ''"), "key", bits))
+        shared = spark.sparkContext.broadcast(hash_filter(keys, "key", bits))
         words, parts = words or shared, shared if size > 1 else None
     return found
 

@@ -56,7 +56,7 @@ def test_full_tries_lose_nothing(monkeypatch):
         total = collections.Counter()
         for batch in P.counted(2, None, None)(iter([table] * 3)):
             for row in batch.to_pylist():
-                total[row["lang"], row["phrase"]] += row["n"]
+                total[row["lang"], row["head"], row["tail"]] += row["n"]
         return total
 
     rows = made_up_texts(400, 2)
