@@ -1,8 +1,8 @@
 """Reading the corpus tables from a folder of Parquet files.
 
 A tables folder holds one Parquet dataset per table, named ``<table>.parquet``:
-``message_files``, ``mail_archives``, ``message_feed``, ``mailboxes`` and
-``message_tags``.  Every job reads what it needs from such a folder, so the
+``message_files``, ``mail_archives``, ``message_feed``, ``mailboxes``,
+``message_tags`` and ``export_files``.  Every job reads what it needs from such a folder, so the
 same jobs run over any snapshot of the corpus.
 """
 
