@@ -186,3 +186,10 @@ def test_reliabilities_find_the_careless_rule():
     rates, share = quality.reliabilities(votes, counts.astype(float))
     assert abs(share - 0.8) < 0.03
     assert np.abs(rates[1] - [0.97, 0.95, 0.96, 0.6]).max() < 0.04
+
+
+def test_texts_without_a_letter_have_no_language():
+    from mailstats.llm.language import Scorer
+
+    scorer = Scorer({"en": {"the": 9, "tea": 3}, "fr": {"le": 9, "thé": 3}})
+    assert [scorer.score(t)[0] for t in ("1½ ²", "12 _ !", "", None, "the ½", "le thé")] == ["und"] * 4 + ["en", "fr"]
