@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
-#: Bits of a filter: 4 MB, whatever the size of the input.
+#: Bits of a filter, unless its keys are counted: 4 MB.
 FILTER_BITS = 1 << 25
 
 
@@ -73,6 +73,12 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
+def filter_bits(n_keys: int) -> int:
+    """Bits of a filter for so many hashes: eight each or more, within 4 and
+    64 MB.  A fuller filter lets more rows travel and changes no result."""
+    return min(max(FILTER_BITS, 1 << (8 * n_keys).bit_length()), 1 << 29)
+
+
 def hash_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit map of the hashes in a long column.  Its size is fixed, so it can
     go to every task; :func:`maybe` answers no only for absent hashes."""

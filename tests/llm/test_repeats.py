@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from mailstats.llm import repeats
 
 
@@ -46,19 +48,41 @@ def test_same_as_brute_force(spark):
         assert sorted(map(tuple, got), key=str) == brute(rows, window)
 
 
-def test_common_line_travels_as_single_windows(spark, monkeypatch):
+def test_hot_minimisers_are_divided_and_then_travel_as_single_windows(spark, monkeypatch):
     monkeypatch.setattr(repeats, "MANY", 0)
     rows = made_up_rows(4)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = repeats.repeats_removed(docs, window=8, group=3).collect()
-    assert sorted(map(tuple, got), key=str) == brute(rows, 8)
+    for counted in ((1, 1 << 40), (1, 1)):
+        monkeypatch.setattr(repeats, "COUNTED", counted)
+        got = repeats.repeats_removed(docs, window=8, group=3).collect()
+        assert sorted(map(tuple, got), key=str) == brute(rows, 8)
+
+
+def test_near_copies_send_few_words(spark):
+    """Groups of made-up near copies: five of 300 words differ."""
+    sent = []
+    words = F.size(F.split(F.decode("packed", "utf-8"), " "))
+    for copies in (30, 1000):
+        rnd = random.Random(copies)
+        base = [f"w{rnd.randrange(10**6)}" for _ in range(300)]
+        rows = []
+        for i in range(copies):
+            text = list(base)
+            for at in rnd.sample(range(300), 5):
+                text[at] = f"x{rnd.randrange(10**9)}"
+            rows.append((i, " ".join(text)))
+        texts = spark.createDataFrame(rows, "doc long, text string").repartition(4)
+        levels = spark.sparkContext.broadcast(repeats.hot_levels(texts, 50, 16))
+        strings = texts.mapInArrow(repeats.strings_of(50, levels, True), "key long, digest long, doc long, packed binary")
+        sent.append(strings.select("key", "digest", "packed").distinct().agg(F.sum(words)).first()[0] / (300 * copies))
+    assert max(sent) < 4, sent
 
 
 def test_removal_keeps_columns_and_unaffected_texts(spark):
     passage = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame(
         [(1, f"first {passage} end", 5), (2, f"a\n{passage}\nb  c", 6), (3, passage, 7), (4, None, 8), (5, "", 9)],
-        "doc_id long, text string, spans int")
+        "doc_id long, text string, _spans int")
     got = {r[0]: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()}
     assert got == {1: (f"first {passage} end", 5), 2: ("a\n\nb  c", 6), 4: (None, 8), 5: ("", 9)}
 
