@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from mailstats.llm import compression, language, quality, range_coder, token_counts, token_files, transducer
 from mailstats.llm.units import tokenizer_file
 
@@ -193,3 +195,20 @@ def test_texts_without_a_letter_have_no_language():
 
     scorer = Scorer({"en": {"the": 9, "tea": 3}, "fr": {"le": 9, "thé": 3}})
     assert [scorer.score(t)[0] for t in ("1½ ²", "12 _ !", "", None, "the ½", "le thé")] == ["und"] * 4 + ["en", "fr"]
+
+
+def test_compression_limits_reject_bad_documents_and_keep_good_ones(spark, data_dir):
+    """Among documents that pass the basic rule, most that reviewers called
+    bad go, and of the good ones less than one in a hundred."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    judged = compression.compression_rules(docs).where("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.5 and kept[1] > 0.99
+
+
+def test_compression_limits_ignore_copies_and_empty_tables(spark):
+    assert compression.compression_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    rows = [(i, "one text of fifty different words " + " ".join(f"w{k}" for k in range(50))) for i in range(500)]
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    assert compression.corpus_limits(copies) == {}
+    assert compression.compression_rules(copies).where("kept").count() == 500
