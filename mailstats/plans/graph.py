@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.operators import graph as G
+from mailstats.operators import people
 from mailstats.plans.tables import MESSAGE_VIEWS_SQL, SQL_WS, messages, ranked_sql
 
 
@@ -24,6 +25,12 @@ def recipient_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.connected_components(edges, "sender", "address")
 
 
+def resolve_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which addresses belong to the same person, so that figures can count
+    people instead of addresses."""
+    return people.resolve_people(messages(spark, tables_dir))
+
+
 def top_senders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The senders with most messages, beside how many addresses they reach."""
     return G.top_senders(messages(spark, tables_dir), k)
