@@ -1,12 +1,15 @@
 """From raw documents to token ids: judge quality, keep one of each group of
 near copies, cut passages that repeat or belong to a benchmark, encode.
 
-Each stage reads what the one before wrote, so a failed run can go on from the
-last complete stage, and no plan grows over the whole pipeline.
+Each stage reads what the one before wrote, so a failed run goes on from the
+last complete stage when it is given its folder again, and no plan grows over
+the whole pipeline.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailstats.llm import decontaminate, near_copies, quality, repeats, transducer
@@ -59,13 +62,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Applies all stages to the folder's documents and returns the last one's
-    result.  Each stage's output stays in a new folder of the run, beside the
-    checkpoints."""
-    folder = run_folder(spark, "corpus-pipeline")
+    result.  Each stage's output stays in ``folder``, by default a new one
+    beside the checkpoints.
+
+    Stages that an earlier run completed there are read, not repeated.  What a
+    stopped stage left behind is neither read nor removed: the stage writes
+    beside it."""
+    folder = folder or run_folder(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        tries = (f"{folder.rstrip('/')}/{name}-{k}" for k in count())
+        path = next(p for p in tries if exists(spark, f"{p}/_SUCCESS") or not exists(spark, p))
+        if not exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
