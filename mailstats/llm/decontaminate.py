@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailstats.llm.texts import per_text
+from mailstats.llm.texts import per_text, unused_name
 from mailstats.session import materialize, ship_package
 
 WINDOW = 10
@@ -252,8 +252,9 @@ def remove_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", w
     """``docs`` with benchmark passages cut from their texts, and without the
     documents that hits cover by more than ``max_coverage``.  All columns and
     all other documents stay as they are, null and empty texts too."""
-    hits = mark_passages(docs, items, text_col, window=window, into="_hits")
-    spans = F.col("_hits.spans")
+    found, rest = unused_name(docs, "hits"), unused_name(docs, "rest")
+    hits = mark_passages(docs, items, text_col, window=window, into=found)
+    spans = F.col(f"{found}.spans")
     covered = F.aggregate(F.transform(spans, lambda n, i: F.when(i % 2 == 0, -n).otherwise(n)), F.lit(0),
                           lambda a, b: a + b)
 
@@ -262,6 +263,6 @@ def remove_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", w
 
     hit = F.when(F.size(spans) > 0, F.col(text_col))
     cut = per_text(start, {"text": "string"}, F.struct(hit.alias("text"), spans.alias("spans")))
-    kept = hits.where(covered <= F.lit(max_coverage) * F.col("_hits.n_words"))
-    return kept.withColumn("_cut", cut).withColumn(
-        text_col, F.coalesce(F.col("_cut.text"), F.col(text_col))).select(*docs.columns)
+    kept = hits.where(covered <= F.lit(max_coverage) * F.col(f"{found}.n_words"))
+    return kept.withColumn(rest, cut).withColumn(
+        text_col, F.coalesce(F.col(f"{rest}.text"), F.col(text_col))).select(*docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from mailstats.llm.texts import slices
+from mailstats.llm.texts import slices, unused_name
 from mailstats.llm.windows import Words, hash_filter, maybe
 from mailstats.operators.graph import connected_components
 from mailstats.session import materialize, ship_package
@@ -347,6 +347,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``docs`` with one row of each group of near copies: that of the
     smallest id.  Rows without text or id stay, as do all columns."""
     parts = near_copy_components(docs, id_col, text_col, size, percent)
+    copy = unused_name(docs, "copy")
     copies = materialize(parts.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("_copy")).distinct())
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+        F.col(id_col).alias(copy)).distinct())
+    return docs.join(copies, F.col(id_col) == F.col(copy), "left_anti")

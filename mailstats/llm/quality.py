@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailstats.llm.texts import per_text, with_results
+from mailstats.llm.texts import per_text, unused_name, with_results
 from mailstats.llm.windows import Words
 from mailstats.session import ship_package
 
@@ -199,5 +199,6 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
     weights = docs.sparkSession.sparkContext.broadcast(fit(docs, text_col))
-    return docs.withColumn("_judged", per_text(scorer(weights), SCORED, F.col(text_col))).where(
-        "_judged.kept").select(*docs.columns)
+    judged = unused_name(docs, "judged")
+    return docs.withColumn(judged, per_text(scorer(weights), SCORED, F.col(text_col))).where(
+        F.col(f"{judged}.kept")).select(*docs.columns)

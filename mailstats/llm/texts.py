@@ -31,6 +31,14 @@ def slices(array: pa.Array) -> Iterator[list]:
         yield array.slice(at, step).to_pylist()
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def free_memory() -> None:
     """Gives back to the system what this process no longer uses."""
     gc.collect()

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+import pytest
 
 
 def test_stages_feed_each_other(spark, small_tables):
@@ -36,3 +37,38 @@ def test_copies_just_above_the_threshold_go(spark, small_tables):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.distinct_documents(spark, docs, small_tables)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+def test_stages_keep_columns_of_any_name(spark, small_tables):
+    names = ["_judged", "judged", "_copy", "copy", "_spans", "spans", "_hits", "hits", "_cut", "rest", "row", "found", "doc"]
+    docs = spark.read.parquet(os.path.join(small_tables, "documents.parquet")).limit(80).selectExpr(
+        "*", *[f"doc_id as {name}" for name in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_tables)
+        assert kept.dtypes == docs.dtypes, name
+        assert kept.where(" or ".join(f"{name} <> doc_id" for name in names)).count() == 0
+        assert kept.count() > 0
+
+
+def test_stopped_run_goes_on(spark, small_tables, scratch, monkeypatch):
+    """The third stage fails after it wrote a part; the next run repeats
+    neither of the first two."""
+    done = []
+
+    def step(name, fails=False):
+        def stage(spark, docs, sf_dir):
+            done.append(name)
+            return docs.selectExpr("*", f"{'raise_error(doc_id)' if fails else 'doc_id'} as {name}")
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [step("a"), step("b"), step("c", fails=True)])
+    with pytest.raises(Exception):
+        corpus_pipeline.run(spark, small_tables, scratch)
+    os.makedirs(f"{scratch}/c-0", exist_ok=True)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [step("a"), step("b"), step("c")])
+    docs = spark.read.parquet(os.path.join(small_tables, "documents.parquet"))
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, small_tables, scratch)
+        assert result.columns == [*docs.columns, "a", "b", "c"] and result.count() == docs.count()
+    assert done == ["a", "b", "c", "c"]
