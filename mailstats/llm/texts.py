@@ -48,21 +48,18 @@ def free_memory() -> None:
         trim(0)
 
 
-def per_text(start: Callable[[], Callable[[list], Iterable[tuple]]], fields: dict[str, str],
-             text: Column) -> Column:
+def per_column(start: Callable[[], Callable[[pa.Array], Iterable]], fields: dict[str, str], text: Column) -> Column:
     """A struct column of ``fields`` (name to type) computed from ``text``.
 
-    ``start`` runs once per task and returns the function that maps a list of
-    texts (or None) to one tuple per text."""
+    ``start`` runs once per task and returns the function that maps an Arrow
+    array of texts to the values of each field."""
     kind = pa.struct([(name, ARROW[of]) for name, of in fields.items()])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            rows = [row for part in slices(batch) for row in work(part)]
-            columns = list(zip(*rows)) or [()] * len(fields)
             yield pa.StructArray.from_arrays(
-                [pa.array(values, f.type) for values, f in zip(columns, kind)], fields=list(kind))
+                [pa.array(values, f.type) for values, f in zip(work(batch), kind)], fields=list(kind))
         # Workers outlive their tasks; what this one remembered goes now.
         del work
         free_memory()
@@ -70,14 +67,31 @@ def per_text(start: Callable[[], Callable[[list], Iterable[tuple]]], fields: dic
     return F.arrow_udf(run, ", ".join(f"{name} {of}" for name, of in fields.items()))(text)
 
 
+def per_text(start: Callable[[], Callable[[list], Iterable[tuple]]], fields: dict[str, str],
+             text: Column) -> Column:
+    """As :func:`per_column`, but the function of ``start`` maps a list of
+    texts (or None) to one tuple per text."""
+
+    def start_columns():
+        work = start()
+
+        def columns(batch: pa.Array):
+            rows = [row for part in slices(batch) for row in work(part)]
+            return list(zip(*rows)) or [()] * len(fields)
+
+        return columns
+
+    return per_column(start_columns, fields, text)
+
+
 def with_results(docs: DataFrame, start, fields: dict[str, str], id_col: str = "doc_id",
-                 text_col: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
-    """``id_col``, the columns of ``keep`` and the ``fields`` of
-    :func:`per_text`, one row per row of ``docs``.  Other columns of ``docs``
+                 text_col: str = "text", keep: dict[str, Column] | None = None, apply=per_text) -> DataFrame:
+    """``id_col``, the columns of ``keep`` and the ``fields`` of ``apply``
+    (or :func:`per_column`), one row per row of ``docs``.  Other columns of ``docs``
     are left out, so their names cannot clash with the results."""
     ship_package(docs.sparkSession)
     keep = keep or {}
     found = docs.select(F.col(id_col), *[c.alias(f"_{name}") for name, c in keep.items()],
-                        per_text(start, fields, F.col(text_col)).alias("_found"))
+                        apply(start, fields, F.col(text_col)).alias("_found"))
     return found.select(id_col, *[F.col(f"_{name}").alias(name) for name in keep],
                         *[F.col(f"_found.{name}").alias(name) for name in fields])

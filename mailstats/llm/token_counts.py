@@ -2,32 +2,38 @@
 
 The tokens of a text are those of its pre-tokens.  Each distinct one is
 tokenised once, only its number of tokens is kept, and a document's count is
-the sum over its pre-token frequencies times those numbers.  The frequencies
-meet the counts in a bounded table inside each task: sending every document's
-frequencies through a shuffle would move more data than the texts.
+the sum of those numbers over its pre-tokens.  They meet in a bounded table
+inside each task: sending every document's pre-tokens through a shuffle would
+move more data than the texts.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from operator import mul
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mailstats.llm.texts import with_results
-from mailstats.llm.units import Units, is_byte_level
+from mailstats.llm.texts import per_column, slices, with_results
+from mailstats.llm.units import Units, is_byte_level, library_ids
 
 FIELDS = {"n_bytes": "long", "n_tokens": "long", "over_limit": "boolean"}
 
 
+def one_by_one(count):
+    """The function from a column of texts to its counts, from one for a text."""
+    return lambda texts: np.array([count(t or "") for part in slices(texts) for t in part], np.int64)
+
+
 def count_pieces(model: bytes, is_json: bool):
-    """A function from a text to its number of tokens."""
+    """A function from a column of texts to their numbers of tokens."""
     if not is_json:
         import sentencepiece
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return lambda text: len(pieces.encode(text))
+        return one_by_one(lambda text: len(pieces.encode(text)))
 
     from tokenizers import Tokenizer
 
@@ -35,17 +41,9 @@ def count_pieces(model: bytes, is_json: bool):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if not is_byte_level(spec):
-        return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
-    units = Units(spec, lambda new: [len(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
-
-    def count(text: str) -> int:
-        total = 0
-        for piece in units.pieces(text):
-            frequencies = Counter(piece)
-            total += sum(map(mul, frequencies.values(), units.results(frequencies)))
-        return total
-
-    return count
+        return one_by_one(lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids))
+    ids = library_ids(tokenizer, spec)
+    return Units(spec, lambda new: list(map(len, ids(new)))).sums
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512, id_col: str = "doc_id",
@@ -61,17 +59,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512, id_col:
     is_json = tokenizer_path.endswith(".json")
 
     def start():
-        count, known = count_pieces(model.value, is_json), {}
+        count = count_pieces(model.value, is_json)
 
-        def work(texts):
-            known.clear()
-            for text in texts:
-                text = text or ""
-                if text not in known:
-                    n = count(text)
-                    known[text] = (len(text.encode("utf-8", "replace")), n, n > limit)
-                yield known[text]
+        def columns(texts: pa.Array):
+            n = count(texts)
+            return pc.binary_length(texts).fill_null(0), n, n > limit
 
-        return work
+        return columns
 
-    return with_results(docs, start, FIELDS, id_col, text_col)
+    return with_results(docs, start, FIELDS, id_col, text_col, apply=per_column)

@@ -9,7 +9,9 @@ session's storage holds them; each can be read by itself.
 from __future__ import annotations
 
 import json
-from itertools import accumulate
+from array import array
+from itertools import accumulate, chain, groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mailstats.llm.range_coder import read_segment, write_segment
 from mailstats.llm.texts import slices
-from mailstats.llm.units import Units, is_byte_level
+from mailstats.llm.units import Units, in_parts, is_byte_level, library_ids
 from mailstats.session import ship_package
 
 #: Ids from which a segment is complete.  It holds whole documents, so a very
@@ -28,21 +30,27 @@ from mailstats.session import ship_package
 SEGMENT_IDS = 4_000_000
 
 
-def packed_ids(model: bytes):
-    """A function from a text to its ids, packed as unsigned 32-bit integers,
-    and the bits of the largest id."""
+def column_ids(model: bytes):
+    """A function from a column of texts to their ids, in the form of
+    :meth:`Units.ids`, and the bits of the largest id."""
     from tokenizers import Tokenizer
 
     tokenizer, spec = Tokenizer.from_str(model.decode()), json.loads(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     bits = max(tokenizer.get_vocab(with_added_tokens=True).values()).bit_length()
-    pack = lambda new: [np.array(e.ids, "<u4").tobytes()
-                        for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-    if not is_byte_level(spec):
-        return lambda text: pack([text])[0], bits
-    units = Units(spec, pack)
-    return lambda text: b"".join(part for piece in units.pieces(text) for part in units.results(piece)), bits
+    if is_byte_level(spec):
+        ids = library_ids(tokenizer, spec)
+        return Units(spec, lambda new: [array("I", i).tobytes() for i in ids(new)]).ids, bits
+
+    def whole(texts: pa.Array):
+        first = 0
+        for part in slices(texts):
+            found = [e.ids for e in tokenizer.encode_batch_fast([t or "" for t in part], add_special_tokens=False)]
+            yield first, np.array(list(map(len, found)), np.int64), np.array(list(chain.from_iterable(found)), np.uint32)
+            first += len(part)
+
+    return whole, bits
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id",
@@ -55,7 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def segments(batches):
-        encode, bits = packed_ids(model.value)
+        encode, bits = column_ids(model.value)
         part, number = TaskContext.get().partitionId(), 0
         held, parts, n = [], [], 0
 
@@ -67,17 +75,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids, at = batch.column(0).to_pylist(), 0
-            for texts in slices(batch.column(1)):
-                for text in texts:
-                    own = encode(text or "") + end
-                    held.append((ids[at], len(own) // 4))
-                    parts.append(own)
-                    n += len(own) // 4
-                    at += 1
-                    if n >= SEGMENT_IDS:
-                        yield complete()
-                        number, held, parts, n = number + 1, [], [], 0
+            docs = batch.column(0).to_pylist()
+            # A long text comes in several parts.
+            own = ((first + k, part) for first, sizes, ids in encode(batch.column(1))
+                   for k, part in enumerate(in_parts(ids, sizes)))
+            for k, found in groupby(own, itemgetter(0)):
+                before = len(parts)
+                parts += [*map(itemgetter(1), found), end]
+                size = sum(map(len, parts[before:])) // 4
+                held.append((docs[k], size))
+                n += size
+                if n >= SEGMENT_IDS:
+                    yield complete()
+                    number, held, parts, n = number + 1, [], [], 0
         if held:
             yield complete()
 

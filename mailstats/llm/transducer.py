@@ -17,14 +17,17 @@ import hashlib
 import json
 from array import array
 from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from mailstats.llm.texts import with_results
-from mailstats.llm.units import Units, is_byte_level
+from mailstats.llm.texts import per_column, slices, with_results
+from mailstats.llm.units import Units, byte_letters, in_parts, is_byte_level
 
 #: How byte-level vocabularies split text before merging.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -33,14 +36,6 @@ NEVER = 1 << 60
 FIELDS = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary:
-    itself where printable in Latin-1, else the next one from U+0100."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Transducer:
     """Encodes the bytes of one pre-token with a vocabulary's merge list."""
 
@@ -165,9 +160,15 @@ class Codec:
     def encode(self, text: str):
         """Yields the ids of ``text`` as packed little-endian unsigned
         32-bit integers, a bounded part at a time."""
-        for piece in self.units.pieces(text):
-            if piece:
-                yield b"".join(self.units.results(piece))
+        for parts in self.each(pa.array([text])):
+            yield from parts
+
+    def each(self, texts: pa.Array):
+        """As :meth:`encode` for each text of a column, in order."""
+        parts = ((first + k, part) for first, sizes, ids in self.units.ids(texts)
+                 for k, part in enumerate(in_parts(ids, sizes)))
+        for _, own in groupby(parts, itemgetter(0)):
+            yield (part for _, part in own)
 
     def decode(self, parts):
         """Yields the text of packed ids.  Bytes are turned into characters as
@@ -188,23 +189,26 @@ def encoded_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
     def start():
         codec = Codec(model.value)
 
-        def one(text):
-            ids, decoded, n = hashlib.sha256(), hashlib.sha256(), 0
+        def columns(texts: pa.Array):
+            found = []
+            for parts in codec.each(texts):
+                ids, decoded, n = hashlib.sha256(), hashlib.sha256(), 0
 
-            def seen():
-                nonlocal n
-                for part in codec.encode(text or ""):
-                    ids.update(part)
-                    n += len(part) // 4
-                    yield part
+                def seen():
+                    nonlocal n
+                    for part in parts:
+                        ids.update(part)
+                        n += len(part) // 4
+                        yield part
 
-            for part in codec.decode(seen()):
-                decoded.update(part.encode("utf-8"))
-            return n, ids.hexdigest(), decoded.hexdigest()
+                for part in codec.decode(seen()):
+                    decoded.update(part.encode("utf-8"))
+                found.append((n, ids.hexdigest(), decoded.hexdigest()))
+            return list(zip(*found)) or [()] * len(FIELDS)
 
-        return lambda texts: map(one, texts)
+        return columns
 
-    return with_results(docs, start, FIELDS, id_col, text_col)
+    return with_results(docs, start, FIELDS, id_col, text_col, apply=per_column)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,11 +221,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def start():
         codec = Codec(model.value)
 
-        def one(text):
-            parts = list(codec.encode(text or ""))
-            ids = b"".join(parts)
-            return len(ids) // 4, ids, "".join(codec.decode(parts)) == (text or "")
+        def columns(texts: pa.Array):
+            found = []
+            for text, parts in zip(chain.from_iterable(slices(texts)), codec.each(texts)):
+                ids = b"".join(parts)
+                found.append((len(ids) // 4, ids, "".join(codec.decode([ids])) == (text or "")))
+            return list(zip(*found)) or [()] * 3
 
-        return lambda texts: map(one, texts)
+        return columns
 
-    return with_results(docs, start, {"n_tokens": "long", "ids": "binary", "round_trip": "boolean"}, id_col, text_col)
+    return with_results(docs, start, {"n_tokens": "long", "ids": "binary", "round_trip": "boolean"}, id_col, text_col,
+                        apply=per_column)

@@ -9,12 +9,13 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
-from mailstats.llm import compression, language, quality, range_coder, token_counts, token_files, transducer
+from mailstats.llm import compression, language, quality, range_coder, token_counts, token_files, transducer, units
 from mailstats.llm.units import tokenizer_file
 
 ODD = ["", None, " ", "a", "\n\n  x\t", "<|endoftext|> a<|endoftext|>", "it's 'we'll  　\xa0 ok", "é" * 3000,
@@ -86,6 +87,32 @@ def test_counts_are_the_library(docs, texts, library):
         assert got[i] == (len((text or "").encode()), n, n > 40)
 
 
+def test_units_of_columns_are_the_library(library, monkeypatch):
+    # Made-up texts of characters that pre-tokens treat differently, also cut
+    # into windows much smaller than a text.
+    rnd = random.Random(3)
+    letters = ["a", "B", "é", "×", "÷", "ж", "ª", "本", "“", "²", "1", ".", "-", "'", "'s", " ", " ", "\n", "\t", "\x1c",
+               "\x85", "\xa0", "\u2009", "\u3000", "<|endoftext|>", "<|endof", "text|>", "word "]
+    texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 12))) for _ in range(20_000)] + [None, "ab cd " * 50, ""]
+    wanted = [e.ids for e in library.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+    with open(tokenizer_file(), "rb") as file:
+        model = file.read()
+    for window in (units.WINDOW_BYTES, 40):
+        monkeypatch.setattr(units, "WINDOW_BYTES", window)
+        column = pa.array(["skipped", *texts]).slice(1)
+        assert token_counts.count_pieces(model, True)(column).tolist() == list(map(len, wanted))
+        got = [np.frombuffer(b"".join(parts), "<u4").tolist() for parts in transducer.Codec(model).each(column)]
+        assert got == wanted
+
+
+def test_each_distinct_word_is_encoded_once():
+    seen = []
+    count = units.Units({}, lambda new: seen.extend(new) or [1] * len(new)).sums
+    assert count(pa.array(["one two, two", "two. one two"])).tolist() == [4, 4]
+    assert count(pa.array([" two two"])).tolist() == [2]
+    assert sorted(seen) == [" one", " two", ",", ".", "one", "two"]
+
+
 def test_counts_of_other_vocabularies(docs, texts):
     import sentencepiece
 
