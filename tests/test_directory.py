@@ -46,6 +46,21 @@ def test_tree_rules(spark, scratch):
     assert named == {"a/d/2.eml", "a/3.TXT", "top.txt"}
 
 
+def test_many_small_files_share_tasks(spark, scratch):
+    root = os.path.join(scratch, "corpus")
+    for k in range(40):
+        write(root, f"a/{k}.txt", b"text")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", D.NO_LOCATIONS)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        assert D.scan_files(spark, root).rdd.getNumPartitions() == 40
+        found = D.scan_messages(spark, root)
+        assert found.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism and found.count() == 40
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before["spark.sql.files.maxPartitionBytes"])
+    assert spark.conf.get(D.NO_LOCATIONS) == before[D.NO_LOCATIONS]
+
+
 def test_tree_matches_table(spark, scratch, small_tables):
     root = os.path.join(scratch, "corpus")
     files = M.read(small_tables, "message_files")
