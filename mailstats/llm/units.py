@@ -64,7 +64,7 @@ def byte_letters() -> dict[str, int]:
 
 def library_ids(tokenizer, spec: dict) -> Callable[[list[str]], list[list[int]]]:
     """The ids of each of many units by the tokenizers library.  Plain ones go
-    straight to its model, which takes a tenth of the time."""
+    straight to its model, which takes about half the time."""
     table = {byte: letter for letter, byte in byte_letters().items()}
     added = {t["content"] for t in spec.get("added_tokens", ())}
     merge, plain = tokenizer.model.tokenize, PLAIN.fullmatch
