@@ -1,9 +1,12 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Phrases are counted length by length.  A phrase can only be frequent if it is
-without its first and without its last word, so each pass over the texts counts
-just the phrases whose two shorter parts were frequent.  A bit map of those
-parts goes to every task; where it errs, a phrase is counted in vain.
+Most words and pairs are rare, and there are too many of them to send each from
+every task.  So a first pass adds up short hashes of them, and a second one counts
+only those whose hash came often enough.  Longer phrases are counted length by
+length.  One can only be frequent if it is without its first and without its last
+word, so each pass counts just the phrases whose two shorter parts were frequent.
+Bit maps of hashes and parts go to every task; where they err, a phrase is counted
+in vain.
 
 A task counts in a burst trie: the first word's number leads to a hash table of
 phrases, and a table that grows too large bursts by what follows.  When the trie
@@ -13,6 +16,7 @@ the partition of their first words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
@@ -38,6 +42,9 @@ BURST, TRIE_PHRASES = 32_768, 600_000
 RUN_PHRASES = 50_000
 #: Words that a task remembers.  All counts leave the trie before it forgets.
 KNOWN_WORDS = 500_000
+#: Hashes are added up in so many groups, each by 32 more bits.  A task sends them
+#: when it holds so many.
+HASH_GROUPS, HELD_HASHES = 4096, 4_000_000
 #: Bits of a filter for each phrase, and the most that any filter has (64 MB).
 PHRASE_BITS, MOST_BITS = 16, 1 << 29
 
@@ -45,6 +52,32 @@ PHRASE_BITS, MOST_BITS = 16, 1 << 29
 RUN = "lang string, head binary, tail binary, n long"
 
 
+def seed_of(lang: str) -> int:
+    return xxh3_64_intdigest(lang.encode("utf-8", "replace"))
+
+
+def word_key(word: bytes, seed: int) -> int:
+    """A word's hash, never 0, which stands for the ends of pieces."""
+    return xxh3_64_intdigest(word, seed) or 1
+
+
+def words_of(texts: list[bytes]) -> list[bytes]:
+    """The words of all texts, with a full stop where a piece ends."""
+    return b".".join(texts).translate(FOLDED).replace(b".", b" . ").split()
+
+
+class Keys(dict):
+    """Hashes of the words of one language."""
+
+    def __init__(self, lang: str):
+        super().__init__({b".": 0})
+        self.seed = seed_of(lang)
+
+    def __missing__(self, word: bytes) -> int:
+        key = self[word] = word_key(word, self.seed)
+        return key
+
+
 class Words(dict):
     """Numbers for the words of one language, from 1 on in a list that all
     languages of a task share.  Words that can't be frequent have number 0, as
@@ -53,10 +86,10 @@ class Words(dict):
     def __init__(self, lang: str, known: list[tuple[str, bytes, int]], frequent: np.ndarray | None):
         super().__init__({b".": 0})
         self.lang, self.known, self.frequent = lang, known, frequent
-        self.seed = xxh3_64_intdigest(lang.encode("utf-8", "replace"))
+        self.seed = seed_of(lang)
 
     def __missing__(self, word: bytes) -> int:
-        key = xxh3_64_intdigest(word, self.seed)
+        key = word_key(word, self.seed)
         number = 0
         if self.frequent is None or holds(self.frequent, key):
             number = len(self.known)
@@ -152,36 +185,41 @@ def distinct_phrases(numbers: np.ndarray, at: np.ndarray, size: int) -> tuple[np
 
 
 class Counter:
-    """Counts the phrases of one length in the texts of a task."""
+    """Counts the phrases of one length in the texts of a task, and single words
+    along with pairs.  ``likely`` has the words and pairs that may be frequent,
+    ``parts`` the phrases one word shorter."""
 
-    def __init__(self, size: int, words: np.ndarray | None, parts: np.ndarray | None):
-        self.size, self.frequent, self.parts = size, words, parts
+    def __init__(self, size: int, likely: np.ndarray | None, parts: np.ndarray | None):
+        self.size, self.frequent = size, likely
+        self.parts, self.part_size = (likely, 2) if size == 2 else (parts, size - 1)
         self.forget()
 
     def forget(self) -> None:
         self.trie, self.languages, self.totals = Trie(), {}, {}
         self.known: list[tuple[str, bytes, int]] = [("", b"", 0)]
-        self.hashes = np.zeros(1, np.uint64)
+        self.hashes, self.singles = np.zeros(1, np.uint64), np.zeros(1, np.int64)
 
     def add(self, lang: str, texts: list[bytes]) -> None:
         words = self.languages.get(lang)
         if words is None:
             words = self.languages[lang] = Words(lang, self.known, self.frequent)
-        split = b".".join(texts).translate(FOLDED).replace(b".", b" . ").split()
+        split = words_of(texts)
         numbers = np.fromiter(map(words.__getitem__, split), np.int32, len(split))
         new = np.array([key for _, _, key in self.known[len(self.hashes):]], np.uint64)
         self.hashes = np.concatenate([self.hashes, new])
-        if self.size == 1:
-            at = np.flatnonzero(numbers)
-            self.totals[lang] = self.totals.get(lang, 0) + len(at)
-        else:
-            # Phrases without a gap, whose shorter parts may both be frequent.
-            gaps = np.concatenate([[0], np.cumsum(numbers == 0)])
-            at = np.flatnonzero(gaps[self.size:] == gaps[:-self.size])
-            if self.parts is not None and len(at):
-                hashes, n = self.hashes[numbers], len(numbers) - self.size + 2
-                part = maybe(self.parts, phrase_keys([hashes[k:n + k] for k in range(self.size - 1)]))
-                at = at[part[at] & part[at + 1]]
+        if self.size == 2:
+            self.totals[lang] = self.totals.get(lang, 0) + len(split) - split.count(b".")
+            singles = np.bincount(numbers, minlength=len(self.known))
+            singles[:len(self.singles)] += self.singles
+            self.singles = singles
+        # Phrases without a gap, whose parts may all be frequent.
+        gaps = np.concatenate([[0], np.cumsum(numbers == 0)])
+        at = np.flatnonzero(gaps[self.size:] == gaps[:-self.size])
+        if self.parts is not None and len(at):
+            hashes, n = self.hashes[numbers], len(numbers) - self.part_size + 1
+            part = maybe(self.parts, phrase_keys([hashes[k:n + k] for k in range(self.part_size)]))
+            for k in range(self.size - self.part_size + 1):
+                at = at[part[at + k]]
         if len(at):
             self.trie.add(*distinct_phrases(numbers, at, self.size))
 
@@ -196,6 +234,13 @@ class Counter:
         if found:
             yield self.run(found)
 
+    def words(self) -> pa.RecordBatch:
+        """The single words, and for each language the empty phrase for all of them."""
+        at = np.flatnonzero(self.singles[1:]) + 1
+        found = [self.known[k][:2] for k in at.tolist()] + [(lang, b"") for lang in self.totals]
+        langs, words = zip(*found)
+        return run_batch(langs, words, [b""] * len(found), self.singles[at].tolist() + list(self.totals.values()))
+
     def run(self, found: dict[bytes, int]) -> pa.RecordBatch:
         numbers = np.frombuffer(b"".join(found), ">i4").reshape(len(found), -1)
         # Phrases that begin alike lie together, which also compresses well.
@@ -207,7 +252,7 @@ class Counter:
                          np.fromiter(found.values(), np.int64, len(found))[order])
 
 
-def run_batch(langs: list[str], heads: list[bytes], tails: list[bytes], counts) -> pa.RecordBatch:
+def run_batch(langs: Sequence[str], heads: Sequence[bytes], tails: Sequence[bytes], counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(langs, pa.string()), pa.array(heads, pa.binary()), pa.array(tails, pa.binary()), pa.array(counts, pa.int64())],
         names=["lang", "head", "tail", "n"])
@@ -219,26 +264,22 @@ def keys_of(batches):
         seeds, keys = {}, []
         for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if lang not in seeds:
-                seeds[lang] = xxh3_64_intdigest(lang.encode("utf-8", "replace"))
-            keys.append([xxh3_64_intdigest(word, seeds[lang]) for word in phrase.split(b" ")])
+                seeds[lang] = seed_of(lang)
+            keys.append([word_key(word, seeds[lang]) for word in phrase.split(b" ")])
         columns = np.array(keys, np.uint64).reshape(len(keys), -1).T
         yield pa.RecordBatch.from_arrays([pa.array(phrase_keys(list(columns)).view(np.int64) if keys else [], pa.int64())],
                                          names=["key"])
 
 
-def counted(size: int, words, parts):
+def counted(size: int, likely, parts):
     """Rows of :data:`RUN` for (lang, text): phrases of ``size`` words.  With
-    single words, the empty phrase counts all of a language."""
+    pairs come single words, and the empty phrase counts all of a language."""
 
     def run(batches):
-        counter = Counter(size, words and words.value, parts and parts.value)
+        counter = Counter(size, likely and likely.value, parts and parts.value)
         for batch in batches:
-            for langs, texts in text_slices(batch):
-                by_lang: dict[str, list[bytes]] = {}
-                for lang, text in zip(langs, texts):
-                    by_lang.setdefault(lang, []).append(text)
-                for lang, own in by_lang.items():
-                    counter.add(lang, own)
+            for lang, texts in by_language(batch):
+                counter.add(lang, texts)
                 if counter.trie.size > TRIE_PHRASES:
                     yield from counter.runs(TRIE_PHRASES // 2)
                 if sum(map(len, counter.languages.values())) > KNOWN_WORDS:
@@ -247,19 +288,67 @@ def counted(size: int, words, parts):
 
     def leave(counter):
         yield from counter.runs(0)
-        for lang, n in counter.totals.items():
-            yield run_batch([lang], [b""], [b""], [n])
+        if counter.totals:
+            yield counter.words()
         counter.forget()
 
     return run
 
 
-def text_slices(batch: pa.RecordBatch):
-    """Languages and texts of a batch, a few MB at a time."""
+def by_language(batch: pa.RecordBatch):
+    """Each language and its texts in a batch, a few MB at a time."""
     step = max(1, int(batch.num_rows * 4 * SLICE_BYTES / max(batch.nbytes, 1)))
     for at in range(0, batch.num_rows, step):
-        part = batch.slice(at, step)
-        yield part.column(0).to_pylist(), part.column(1).to_pylist()
+        part, found = batch.slice(at, step), {}
+        for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+            found.setdefault(lang, []).append(text)
+        yield from found.items()
+
+
+def hash_counts(batches):
+    """How often the hashes of words and pairs occur in (lang, text), by group."""
+    known, held, n = {}, [], 0
+    for batch in batches:
+        for lang, texts in by_language(batch):
+            split = words_of(texts)
+            keys = np.fromiter(map(known.setdefault(lang, Keys(lang)).__getitem__, split), np.uint64, len(split))
+            word = keys != 0
+            held += [keys[word], phrase_keys([keys[:-1], keys[1:]])[word[:-1] & word[1:]]]
+            n += len(held[-2]) + len(held[-1])
+            if n > HELD_HASHES:
+                yield grouped_hashes(held)
+                held, n = [], 0
+            if sum(map(len, known.values())) > KNOWN_WORDS:
+                known = {}
+    if n:
+        yield grouped_hashes(held)
+
+
+def grouped_hashes(held: list[np.ndarray]) -> pa.RecordBatch:
+    keys = np.concatenate(held) & np.uint64((HASH_GROUPS << 32) - 1)
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    counts, keys = np.diff(first, append=len(keys)).astype("<u4").tobytes(), keys[first]
+    edges = 4 * np.searchsorted(keys, np.arange(HASH_GROUPS + 1, dtype=np.uint64) << np.uint64(32))
+    keys, groups = keys.astype("<u4").tobytes(), np.flatnonzero(np.diff(edges))
+    spans = list(zip(edges[groups].tolist(), edges[groups + 1].tolist()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(groups, pa.int32()), pa.array([keys[a:b] for a, b in spans], pa.binary()),
+         pa.array([counts[a:b] for a, b in spans], pa.binary())], names=["part", "hashes", "counts"])
+
+
+def likely_hashes(texts: DataFrame, min_count: int) -> DataFrame:
+    """The hashes (key) of words and pairs of (lang, text) that together occur
+    ``min_count`` times or more.  Those of all frequent ones are among them."""
+
+    def often(group: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(group[name].to_pylist()), "<u4") for name in ("hashes", "counts"))
+        found, at = np.unique(hashes, return_inverse=True)
+        found = found[np.bincount(at, counts) >= min_count].astype(np.int64)
+        return pa.table({"key": found + (group["part"][0].as_py() << 32)})
+
+    return texts.mapInArrow(hash_counts, "part int, hashes binary, counts binary").groupBy("part").applyInArrow(
+        often, "key long")
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, text_col: str = "text",
@@ -271,24 +360,27 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    found, words, parts = [], None, None
-    for size in range(1, max_words + 1):
-        runs = texts.mapInArrow(counted(size, words, parts), RUN)
+
+    def shared_filter(keys: DataFrame, n: int):
+        bits = 1 << min(max(n * PHRASE_BITS, 1 << 16).bit_length(), MOST_BITS.bit_length() - 1)
+        return spark.sparkContext.broadcast(hash_filter(keys, "key", bits))
+
+    keys = materialize(likely_hashes(texts, min_count))
+    likely, parts, found = shared_filter(keys, keys.count()), None, []
+    for size in range(2, max(max_words, 2) + 1):
+        runs = texts.mapInArrow(counted(size, likely, parts), RUN)
         # Runs meet in the partition of their first two words.
         merged = runs.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
         phrase = F.when(F.length("tail") > 0, F.concat("head", F.lit(b" "), "tail")).otherwise(F.col("head"))
         counts = materialize(merged.where((F.col("n") >= min_count) | (F.length("head") == 0)).select(
             "lang", phrase.cast("string").alias("phrase"), "n"))
-        found.append(counts)
-        frequent = counts.where("phrase <> ''")
+        frequent = counts.where("phrase like '% %'")
+        found += [counts.where("phrase not like '% %'"), frequent] if size == 2 else [frequent]
         n = frequent.count()
-        if not n or size == max_words:
+        if not n or size >= max_words:
             break
-        keys = frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(keys_of, "key long")
-        bits = 1 << min(max(n * PHRASE_BITS, 1 << 16).bit_length(), MOST_BITS.bit_length() - 1)
-        shared = spark.sparkContext.broadcast(hash_filter(keys, "key", bits))
-        words, parts = words or shared, shared if size > 1 else None
-    return found
+        parts = shared_filter(frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(keys_of, "key long"), n)
+    return found[:max_words]
 
 
 def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, k: int = PER_LANGUAGE,

@@ -68,6 +68,18 @@ def test_full_tries_lose_nothing(monkeypatch):
     assert counts() == whole
 
 
+def test_rare_pairs_of_frequent_words_stay_in_their_task(spark):
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(200)]
+    rows = [("en", " ".join(rng.choices(words, k=99)) + ". new york") for _ in range(100)]
+    texts = spark.createDataFrame(rows, "lang string, text string").selectExpr("lang", "cast(text as binary) as text")
+    likely = spark.sparkContext.broadcast(P.hash_filter(P.likely_hashes(texts.repartition(3), 20), "key"))
+    table = pa.record_batch({"lang": [g for g, _ in rows], "text": [t.encode() for _, t in rows]})
+    sent = {row["head"]: row["n"] for batch in P.counted(2, likely, None)(iter([table])) for row in batch.to_pylist()}
+    assert sent[b"new york"] == sent[b"new"] == 100 and sent[b""] == 100 * 101
+    assert {w.encode() for w in words} < set(sent) and sum(b" " in head for head in sent) < 10
+
+
 def test_scores_beyond_64_bits(spark):
     score = spark.sql("select (1000 * cast(4000000000000 as decimal(19,0)) * cast(9000000000000 as decimal(19,0))) div "
                       "(cast(5000000000000 as decimal(19,0)) * cast(7000000000000 as decimal(19,0))) as s").first()[0]
