@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from time import process_time
 from zlib import crc32
 
 import numpy as np
@@ -147,6 +148,25 @@ def test_damaged_blocks_are_noticed():
         range_coder.read_segment(data[:-600] + bytes(600))
 
 
+def test_blocks_of_any_size_and_ids_are_read_back():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 511, 513, 5000):
+        for bits in (1, 16, 20):
+            ids = random.integers(0, 1 << bits, size).astype(np.uint32)
+            assert (range_coder.read_segment(range_coder.write_segment([(None, size)], ids, bits))[1] == ids).all()
+
+
+def test_a_million_ids_take_seconds():
+    ids = np.minimum(np.random.default_rng(5).zipf(1.3, 1_000_000), 50_000).astype(np.uint32)
+    began = process_time()
+    data = range_coder.write_segment([(1, len(ids))], ids, 16)
+    assert (range_coder.read_segment(data)[1] == ids).all()
+    assert process_time() - began < 4
+    # No order to find: what remains is how often each id comes.
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * len(data) < 1.15 * len(ids) * -(share * np.log2(share)).sum()
+
+
 def test_compression_counts(docs, texts):
     got = {r.doc_id: r for r in compression.compression_rules(docs).collect()}
     for i, text in enumerate(texts):
