@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from functools import lru_cache
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
 from zlib import crc32
@@ -30,9 +31,11 @@ from mailstats.session import ship_package
 SEGMENT_IDS = 4_000_000
 
 
+@lru_cache(maxsize=1)
 def column_ids(model: bytes):
     """A function from a column of texts to their ids, in the form of
-    :meth:`Units.ids`, and the bits of the largest id."""
+    :meth:`Units.ids`, and the bits of the largest id.  A worker keeps it, with
+    the units that it remembers, for its next tasks."""
     from tokenizers import Tokenizer
 
     tokenizer, spec = Tokenizer.from_str(model.decode()), json.loads(model)

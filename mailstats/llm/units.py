@@ -36,7 +36,7 @@ SAFE_CUT = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 #: Texts are worked on in windows of about so many bytes.
 WINDOW_BYTES = 4 << 20
 #: Results are remembered for so many units of at most so many characters.
-MEMO_UNITS, MEMO_CHARS = 500_000, 64
+MEMO_UNITS, MEMO_CHARS = 1_000_000, 64
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -168,7 +168,7 @@ class Units:
         kind = pa.string() if bounds.dtype == np.int32 else pa.large_string()
         units = pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(raw)]).dictionary_encode()
         return (np.diff(np.searchsorted(starts, edges)), units.indices.to_numpy(),
-                self.results(units.dictionary.to_pylist()))
+                self.results(units.dictionary.to_numpy(zero_copy_only=False).tolist()))
 
     def sums(self, texts: pa.Array) -> np.ndarray:
         """For each text the sum of its units' results, which are numbers."""
@@ -192,12 +192,12 @@ class Units:
 
     def results(self, units: list[str]) -> list:
         """The result of each of ``units``, which are all different."""
-        if len(self.memo) > MEMO_UNITS:
-            self.memo = {}
         found = list(map(self.memo.get, units))
         new = [k for k, result in enumerate(found) if result is None]
         for k, result in zip(new, self.encode([units[k] for k in new]) if new else ()):
             found[k] = result
-            if len(units[k]) <= MEMO_CHARS:
-                self.memo[units[k]] = result
+        if len(self.memo) + len(new) > MEMO_UNITS:
+            # The units at hand are the likeliest to come again.
+            self.memo, new = {}, range(len(units))
+        self.memo.update((units[k], found[k]) for k in new if len(units[k]) <= MEMO_CHARS)
         return found

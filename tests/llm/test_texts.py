@@ -114,6 +114,21 @@ def test_each_distinct_word_is_encoded_once():
     assert sorted(seen) == [" one", " two", ",", ".", "one", "two"]
 
 
+def test_words_at_hand_stay_known_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(units, "MEMO_UNITS", 2)
+    seen = []
+    count = units.Units({}, lambda new: seen.extend(new) or [1] * len(new)).sums
+    for _ in range(3):
+        assert count(pa.array(["one two three"])).tolist() == [3]
+    assert sorted(seen) == [" three", " two", "one"]
+
+
+def test_a_worker_keeps_its_tokenizer_between_tasks():
+    with open(tokenizer_file(), "rb") as file:
+        model = file.read()
+    assert token_files.column_ids(model) is token_files.column_ids(bytes(bytearray(model)))
+
+
 def test_counts_of_other_vocabularies(docs, texts):
     import sentencepiece
 
